@@ -47,6 +47,10 @@ def work_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        # The folder given to SparkContext.setCheckpointDir holds a per-application subfolder.
+        current = spark.sparkContext.getCheckpointDir()
+        value = current.rsplit("/", 1)[0] if current else None
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
     return value.rstrip("/")

@@ -1,0 +1,54 @@
+"""Bounded-memory summaries computed inside Spark tasks.
+
+``heavy_hitters`` keeps a weighted Misra-Gries summary of at most ``capacity``
+items per task (mergeable summaries: Agarwal et al., "Mergeable Summaries",
+PODS 2012).  Each task's estimate of an item undercounts by at most the task's
+weight / (capacity + 1); the per-task summaries are then summed by an ordinary
+grouped aggregation, so the total undercount is at most N / (capacity + 1)
+and no task ever holds more than ``capacity`` items plus one Arrow batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _misra_gries(capacity: int, item: str, weight: str):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        null_weight = 0
+        for pdf in batches:
+            null_weight += int(pdf.loc[pdf[item].isna(), weight].sum())
+            counts = pdf.loc[pdf[item].notna()].groupby(item, sort=False)[weight].sum()
+            summary = summary.add(counts, fill_value=0)
+            if len(summary) > capacity:
+                # Subtract the (capacity+1)-th largest count from all and drop what falls to zero.
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        out = pd.DataFrame({item: summary.index.astype(object), "estimate": summary.values.astype("int64")})
+        if null_weight:
+            out = pd.concat([out, pd.DataFrame({item: [None], "estimate": [null_weight]})], ignore_index=True)
+        yield out
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, item: str, weight: str | None = None, capacity: int = 2000) -> DataFrame:
+    """Estimated total weight per frequent item (NULL is one item, counted exactly).
+
+    Estimates never exceed the true weight and fall short of it by at most
+    (total weight) / (capacity + 1).  Items absent from every task summary do
+    not appear.
+    """
+    w = "__weight"
+    rows = df.select(F.col(item), (F.col(weight) if weight else F.lit(1)).cast("long").alias(w))
+    item_type = df.schema[item].dataType
+    schema = StructType([StructField(item, item_type, True), StructField("estimate", LongType(), False)])
+    partial = rows.mapInPandas(_misra_gries(capacity, item, w), schema)
+    return partial.groupBy(item).agg(F.sum("estimate").cast("long").alias("estimate"))
