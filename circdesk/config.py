@@ -61,14 +61,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/circdesk/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def checkpointed(df, label: str = "stage"):
+    """Materialise ``df`` as a parquet table in the shared work folder and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed it;
-    later stages read the stored files instead of recomputing the plan.
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    once (an RDD checkpoint of an unpersisted plan computes it twice) and
+    stores compact, column-pruned parquet.  A lost executor afterwards costs a
+    re-read of the stored files, never a recomputation of the plan.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{work_dir(spark)}/circdesk-rdd")
-    return df.checkpoint(eager=True)
+    path = new_run_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -22,14 +22,21 @@ def dense_keys(
     tiebreak: str | None = None,
     ranges: int | None = None,
     relative_error: float = 0.001,
+    single_task_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``key_name`` = 1..N numbering rows by ``order_col`` (then ``tiebreak``).
 
     ``order_col`` must be numeric and non-NULL.  Keys are dense and unique, and
-    equal to a global ``row_number`` over the same order.
+    equal to a global ``row_number`` over the same order.  Inputs of at most
+    ``single_task_rows`` rows (counted first) are numbered in one task; larger
+    ones are cut into ``ranges`` ranges (default: the shuffle width).
     """
     spark = df.sparkSession
+    order = [F.col(order_col)] + ([F.col(tiebreak)] if tiebreak else [])
     if ranges is None:
+        if df.count() <= single_task_rows:
+            # Small enough for one task: number the rows with one ordered window.
+            return df.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("long"))
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     cuts: list[float] = []
     if ranges > 1:
@@ -43,7 +50,6 @@ def dense_keys(
     else:
         ranged = df.withColumn(rng, F.lit(0))
 
-    order = [F.col(order_col)] + ([F.col(tiebreak)] if tiebreak else [])
     numbered = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy(rng).orderBy(*order)))
     counts = ranged.groupBy(rng).agg(F.count(F.lit(1)).alias("__n"))
     # One row per range: a bounded, single-partition running total.

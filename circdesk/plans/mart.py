@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circdesk.config import DEFAULT_AS_OF, checkpointed
+from circdesk.config import DEFAULT_AS_OF, new_run_dir
 from circdesk.plans import cleaning, marts, reports, star, staging
 from circdesk.sources.tables import RawExtracts, read_raw
 
@@ -47,11 +47,25 @@ class LibraryMart:
     def loans_clean(self) -> DataFrame:
         return cleaning.clean_loans(self.raw.loans, self.books_clean, self.patrons_clean, self.hot)
 
+    @cached_property
+    def _store(self) -> str:
+        return new_run_dir(self.spark, "mart")
+
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a layer to this run's folder in the shared work area and read it back.
+
+        Later layers then read compact parquet instead of recomputing the plan,
+        and a lost executor costs only the layer being built.
+        """
+        path = f"{self._store}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def staging(self) -> DataFrame:
-        """Repaired staging, checkpointed: every later layer reads it, so it is computed once."""
+        """Repaired staging, stored: every later layer reads it, so it is computed once."""
         built = staging.repaired_staging(self.loans_clean, self.books_clean, self.patrons_clean, self.as_of, self.hot)
-        return checkpointed(built)
+        return self._stored(built, "staging_data")
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -59,11 +73,11 @@ class LibraryMart:
 
     @cached_property
     def dim_book(self) -> DataFrame:
-        return star.build_dim_book(self.staging)
+        return self._stored(star.build_dim_book(self.staging), "Dim_Book")
 
     @cached_property
     def dim_patron(self) -> DataFrame:
-        return star.build_dim_patron(self.staging)
+        return self._stored(star.build_dim_patron(self.staging), "Dim_Patron")
 
     @cached_property
     def fact(self) -> DataFrame:

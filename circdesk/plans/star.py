@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circdesk.config import as_of_midnight, today
+from circdesk.config import as_of_midnight, checkpointed, today
 from circdesk.functions.dates import date_key, elapsed_days, midnight, parse_iso_date
 from circdesk.operators.calendar import calendar_days, unknown_day
 from circdesk.operators.joins import skew_join
@@ -58,6 +58,8 @@ def _dimension(staging: DataFrame, id_col: str, attrs: dict[str, Column], key_na
     first = rows.groupBy(id_col).agg(
         F.min_by(F.struct("__order", "__first_loan", *attrs), F.struct("__order", "__first_loan")).alias("__f")
     ).select(id_col, "__f.*")
+    # One row per id: numbering samples it and then ranks it, so compute it once.
+    first = checkpointed(first)
     keyed = dense_keys(first, "__order", key_name, tiebreak="__first_loan")
     return keyed.select(key_name, id_col, *attrs)
 
