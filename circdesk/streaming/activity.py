@@ -28,8 +28,12 @@ def _stream_path(path: str) -> str:
 
 
 def read_activity_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The activity feed at ``path`` (a parquet file or folder) as a stream with the declared schema."""
-    reader = spark.readStream.schema(LOAN_ACTIVITY)
+    """The activity feed at ``path`` (a parquet file, or a folder of files at any depth) as a stream.
+
+    The schema is declared, never inferred.  New files under the folder are
+    picked up by later micro-batches.
+    """
+    reader = spark.readStream.schema(LOAN_ACTIVITY).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_stream_path(path))
