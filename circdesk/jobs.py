@@ -279,3 +279,19 @@ def stream_loan_state(spark: SparkSession, base: str) -> DataFrame:
     streams.start_loan_state(stream, f"{run}/state", f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/state").select(*streams.LOAN_STATE_COLUMNS)
 
+
+
+# -- learned reports -------------------------------------------------------------------
+
+def overdue_risk_scores(spark: SparkSession, base: str) -> DataFrame:
+    from circdesk.plans import models
+
+    m = _mart(spark, base)
+    return models.overdue_risk_scores(m.staging, m.fact, m.as_of, {"book_id": m.hot.book_id,
+                                                                    "patron_id": m.hot.patron_id})
+
+
+def monthly_loan_forecast(spark: SparkSession, base: str) -> DataFrame:
+    from circdesk.plans import models
+
+    return models.monthly_loan_forecast(_mart(spark, base).kpi)
