@@ -295,3 +295,20 @@ def monthly_loan_forecast(spark: SparkSession, base: str) -> DataFrame:
     from circdesk.plans import models
 
     return models.monthly_loan_forecast(_mart(spark, base).kpi)
+
+
+def incremental_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, parts: int = 3) -> DataFrame:
+    """Lands the extracts in ``parts`` batches in insertion order, folding each into the stored mart.
+
+    The second batch is offered twice to show that a processed batch is
+    skipped.  Returns the reconciliation of the stored mart after the last batch.
+    """
+    from circdesk.plans.incremental import IncrementalRefresh, split_in_landing_order
+
+    refresh_job = IncrementalRefresh(spark, new_run_dir(spark, "incremental"), as_of)
+    batches = split_in_landing_order(read_raw(spark, base), parts)
+    for i, batch in enumerate(batches, start=1):
+        refresh_job.process(f"batch-{i}", batch)
+    if parts > 1:
+        refresh_job.process("batch-2", batches[1])
+    return refresh_job.reconcile()
