@@ -64,7 +64,9 @@ class LibraryMart:
     @cached_property
     def staging(self) -> DataFrame:
         """Repaired staging, stored: every later layer reads it, so it is computed once."""
-        built = staging.repaired_staging(self.loans_clean, self.books_clean, self.patrons_clean, self.as_of, self.hot)
+        step3 = cleaning.loans_before_key_check(self.raw.loans)
+        built = staging.repaired_staging(step3, self.books_clean, self.patrons_clean, self.as_of, self.hot,
+                                         keys_checked=False)
         return self._stored(built, "staging_data")
 
     @cached_property
