@@ -47,9 +47,30 @@ def parse_loan_timestamp_strict(col: Column | str, what: str = "loan_timestamp")
     ).otherwise(F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c)).cast("timestamp_ntz"))
 
 
+_EPOCH = "1970-01-01"
+
+
+def wall_micros(col: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-free timestamp, counted on the wall clock.
+
+    Differences of these values never pass through the session time zone, so a
+    daylight-saving change cannot add or remove an hour.
+    """
+    ts = _c(col)
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH).cast("date")).cast("long")
+    seconds = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long")
+    micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return days * _MICROS_PER_DAY + seconds * 1_000_000 + micros
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds, on the wall clock."""
+    return wall_micros(end) - wall_micros(start)
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (a same-day earlier end gives -1)."""
-    micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    micros = micros_between(start, end)
     return F.floor(micros / F.lit(float(_MICROS_PER_DAY))).cast("long")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from circdesk.config import checkpointed, today
+from circdesk.functions.dates import micros_between
 from circdesk.sources.sinks import overwrite_partitions
 
 LOAN_COLUMNS = ("loan_id", "book_id", "patron_id", "loan_timestamp", "due_date", "return_date", "status")
@@ -25,7 +26,7 @@ def late_event_audit(activity: DataFrame, max_delay_seconds: int = 3600) -> Data
 
     The delay filter runs before the de-duplication, so only late rows are shuffled.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
+    micros = micros_between("event_time", "received_at")
     late = activity.filter(micros > F.lit(int(max_delay_seconds) * 1_000_000))
     return distinct_events(late).select(
         "event_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circdesk.config import today
+from circdesk.config import checkpointed, today
 from circdesk.functions.numeric import ratio_or_zero, round_half_away
 
 
@@ -124,12 +124,12 @@ def weekend_utilization_actual(fact: DataFrame, dim_date: DataFrame) -> DataFram
         F.col("date_key").alias("loan_date_key"), "full_date", "is_weekend"
     )
     per_day = fact.groupBy("loan_date_key").agg(F.sum("loan_count").cast("long").alias("__loans"))
-    used = per_day.join(F.broadcast(cal), "loan_date_key")
-    first = used.select(F.min("full_date")).scalar()
-    last = used.select(F.max("full_date")).scalar()
+    # One row per loan day: stored once, so the fact is read by one aggregation only.
+    used = checkpointed(per_day.join(F.broadcast(cal), "loan_date_key"), "loan-days")
+    span = used.select(F.struct(F.min("full_date").alias("first"), F.max("full_date").alias("last"))).scalar()
     loans = used.groupBy("is_weekend").agg(F.sum("__loans").cast("long").alias("total_loans"))
     days = (
-        cal.filter((F.col("full_date") >= first) & (F.col("full_date") <= last))
+        cal.filter((F.col("full_date") >= span.getField("first")) & (F.col("full_date") <= span.getField("last")))
         .groupBy("is_weekend")
         .agg(F.count(F.lit(1)).alias("days"))
     )

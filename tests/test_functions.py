@@ -75,3 +75,18 @@ def test_date_key_and_rounding(spark):
     assert rows[0]["k"] == 20240309 and rows[1]["k"] == -1
     assert rows[0]["r1"] == 6.8 and rows[1]["r2"] == 1.01
     assert rows[0]["q"] == 0.125 and rows[1]["q"] == 0.0
+
+
+def test_day_counts_ignore_the_session_time_zone(spark):
+    rows = [("2024-03-09 00:00:00", "2024-03-11 00:00:00", 2), ("2024-11-02 23:30:00", "2024-11-03 23:30:00", 1),
+            ("2024-03-31 01:30:00.250000", "2024-03-31 03:30:00", 0)]
+    df = spark.createDataFrame(rows, "a string, b string, want int").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"), "want")
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            for r in df.select(elapsed_days("a", "b").alias("got"), "want").collect():
+                assert r["got"] == r["want"], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
