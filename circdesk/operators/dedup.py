@@ -31,3 +31,21 @@ def first_by(df: DataFrame, key: str, order: Column, values: Sequence[str], orde
     return df.groupBy(key).agg(picked.alias("__first"), F.min(order).alias(order_alias)).select(
         key, *[F.col(f"__first.{v}").alias(v) for v in values], order_alias
     )
+
+
+def replicate(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
+    """Repeat each row ``count_col`` times (rows with a count below 1 vanish).
+
+    Counts are first cut into chunks of at most ``chunk`` copies and the chunks
+    spread over tasks, so a row repeated a third of a table's size is
+    regenerated by many tasks, not one.
+    """
+    n = F.col(count_col)
+    chunks = df.filter(n > 0).withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk)).cast("long")))
+    )
+    spread = chunks.repartition("__chunk", *[c for c in df.columns if c != count_col])
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("__chunk") * chunk)
+    return spread.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
+        "__chunk", "__copy", count_col
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from circdesk.functions.dates import parse_iso_date, parse_loan_timestamp
 from circdesk.functions.text import strip_outer_whitespace
-from circdesk.operators.dedup import keep_first
+from circdesk.operators.dedup import keep_first, replicate
 from circdesk.operators.joins import frequent_keys, skew_join
 from circdesk.sources.schemas import ROW_ORDER
 
@@ -112,19 +112,26 @@ def quarantine_rejected_loans(
     Reasons: ``duplicate_key`` (not the first row of its id, exact copies
     included), ``missing_required``, ``unknown_book``, ``unknown_patron``.
     Raw rows = cleaned rows + quarantined rows.
-    """
-    from pyspark.sql import Window
 
+    Exact copies are counted by an aggregation over all columns (map-side, so
+    a row landed many times costs one row per task), the first insertion
+    number of each id comes from a second small aggregation, and the repeated
+    copies are regenerated in parallel chunks.
+    """
     hot = hot or loan_hot_keys(loans)
-    ranked = loans.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("loan_id").orderBy(F.col(ROW_ORDER)))
-    )
+    raw_cols = loans.columns
+    copies = loans.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("__copies"))
+    firsts = copies.groupBy("loan_id").agg(F.min(ROW_ORDER).alias("__first_rowid"))
+    hot_ids = frequent_keys(copies, ["loan_id"])["loan_id"]
+    ranked = skew_join(copies, firsts, "loan_id", "left", hot=hot_ids, null_safe=True, right_unique=True)
+    is_first = F.col(ROW_ORDER).eqNullSafe(F.col("__first_rowid"))
+    first_rows = ranked.filter(is_first).drop("__first_rowid", "__copies")
+
     missing = F.lit(False)
     for c in LOAN_REQUIRED:
         missing = missing | F.col(c).isNull()
-    first = ranked.filter(F.col("__rank") == 1).drop("__rank")
     book_known = skew_join(
-        first, books_clean.select("book_id").withColumn("__book_known", F.lit(True)), "book_id", "left",
+        first_rows, books_clean.select("book_id").withColumn("__book_known", F.lit(True)), "book_id", "left",
         hot=hot.book_id, right_unique=True,
     )
     flagged = skew_join(
@@ -136,7 +143,10 @@ def quarantine_rejected_loans(
         .when(F.col("__book_known").isNull(), "unknown_book")
         .when(F.col("__patron_known").isNull(), "unknown_patron")
     )
-    raw_cols = loans.columns
-    firsts = flagged.select(*raw_cols, reason.alias("reason")).filter(F.col("reason").isNotNull())
-    repeats = ranked.filter(F.col("__rank") > 1).select(*raw_cols, F.lit("duplicate_key").alias("reason"))
-    return firsts.unionByName(repeats)
+    rejected_firsts = flagged.select(*raw_cols, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    # Every copy beyond the first of the first row, and every copy of a later row.
+    repeats = ranked.withColumn(
+        "__repeat", F.when(is_first, F.col("__copies") - 1).otherwise(F.col("__copies"))
+    ).select(*raw_cols, "__repeat")
+    repeated = replicate(repeats, "__repeat").withColumn("reason", F.lit("duplicate_key"))
+    return rejected_firsts.unionByName(repeated.select(*raw_cols, "reason"))

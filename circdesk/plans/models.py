@@ -66,9 +66,7 @@ def risk_features(staging: DataFrame, fact: DataFrame, as_of=None, hot: dict | N
         hist = _history(labelled, key, prefix, global_rate)
         feats = skew_join(feats, hist, key, "left", hot=hot.get(key), right_unique=True)
     genre_hist = labelled.groupBy("genre").agg(F.count(F.lit(1)).alias("__genre_n"), F.sum("label").alias("__genre_over"))
-    feats = feats.join(F.broadcast(genre_hist), feats["genre"].eqNullSafe(genre_hist["genre"]), "left").drop(
-        genre_hist["genre"]
-    )
+    feats = feats.join(genre_hist, feats["genre"].eqNullSafe(genre_hist["genre"]), "left").drop(genre_hist["genre"])
     own = F.coalesce(F.col("label"), F.lit(0.0))
     own_n = F.when(F.col("label").isNotNull(), 1.0).otherwise(0.0)
 

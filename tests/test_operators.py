@@ -124,3 +124,11 @@ def test_heavy_hitters_bound(spark):
         assert e <= exact[item]
         assert exact[item] - e <= n / (capacity + 1)
     assert est["big"] >= 3000 - n / (capacity + 1) and est[None] == 300
+
+
+def test_replicate_spreads_large_counts(spark):
+    from circdesk.operators.dedup import replicate
+
+    df = spark.createDataFrame([("a", 2500), ("b", 1), ("c", 0), (None, 3)], "k string, n long")
+    got = collections.Counter(r["k"] for r in replicate(df, "n", chunk=1000).collect())
+    assert got == {"a": 2500, "b": 1, None: 3}
