@@ -312,3 +312,8 @@ def incremental_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, par
     if parts > 1:
         refresh_job.process("batch-2", batches[1])
     return refresh_job.reconcile()
+
+
+def book_availability(spark: SparkSession, base: str) -> DataFrame:
+    m = _mart(spark, base)
+    return reports.book_availability(m.staging, m.books_clean)

@@ -460,3 +460,12 @@ SELECT e.loan_id, e.b_book, e.b_patron, e.b_time, e.new_due, e.ret,
        CASE WHEN e.ret IS NOT NULL THEN 'Returned' WHEN e.new_due > {TODAY} THEN 'On Loan' ELSE 'Overdue' END
 FROM per_loan e WHERE e.b_time IS NOT NULL AND e.loan_id NOT IN (SELECT loan_id FROM clean_loans)""",
 )
+
+BOOK_AVAILABILITY_SQL = _with(
+    ",".join([_CLEAN, STAGING_CTE]),
+    """SELECT b.book_id, b.title, b.total_copies, CAST(COALESCE(o.n, 0) AS BIGINT) AS on_loan,
+       CAST(b.total_copies - COALESCE(o.n, 0) AS BIGINT) AS available,
+       COALESCE(b.total_copies - COALESCE(o.n, 0) <= 0, false) AS fully_loaned
+FROM clean_books b LEFT JOIN (SELECT book_id, count(*) AS n FROM staging WHERE return_date IS NULL GROUP BY book_id) o
+  ON b.book_id = o.book_id""",
+)

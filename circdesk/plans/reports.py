@@ -252,3 +252,28 @@ def approx_monthly_active_patrons(loans_clean: DataFrame, rsd: float = 0.01) ->
         F.least(F.col("__p"), F.col("loans")).cast("long").alias("active_patrons"),
         F.least(F.col("__b"), F.col("loans")).cast("long").alias("active_books"),
     )
+
+
+def book_availability(staging: DataFrame, books_clean: DataFrame) -> DataFrame:
+    """Copies on the shelf per book on the run date: stated copies minus loans still out.
+
+    A loan is out while it has no return date.  Open loans are counted per
+    book first (a hot book is one row per task), then joined to the cleaned
+    books, so every book appears, loaned or not.  ``available`` may be
+    negative when the stated copies are fewer than the loans out, and is NULL
+    when the copies are unknown.
+    """
+    out = staging.filter(F.col("return_date").isNull()).groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("on_loan")
+    )
+    joined = books_clean.select("book_id", "title", "total_copies").join(out, "book_id", "left")
+    on_loan = F.coalesce(F.col("on_loan"), F.lit(0)).cast("long")
+    available = (F.col("total_copies") - on_loan).cast("long")
+    return joined.select(
+        "book_id",
+        "title",
+        "total_copies",
+        on_loan.alias("on_loan"),
+        available.alias("available"),
+        F.coalesce(available <= 0, F.lit(False)).alias("fully_loaned"),
+    )

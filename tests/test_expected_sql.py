@@ -69,6 +69,8 @@ CASES = {
     "merge_activity": (lambda m, s, b: activity.merge_activity(
         m.loans_clean, s.read.parquet(f"{b}/loan_activity.parquet"), m.as_of), sql.UPSERT_LOANS_FROM_ACTIVITY_SQL),
     "summary_report": (lambda m, s, b: marts.summary_report(m.fact, m.as_of), sql.SUMMARY_REPORT_SQL),
+    "book_availability": (lambda m, s, b: reports.book_availability(m.staging, m.books_clean),
+                          sql.BOOK_AVAILABILITY_SQL),
 }
 
 _MARTS: dict = {}
