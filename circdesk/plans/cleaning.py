@@ -53,11 +53,17 @@ def clean_patrons(patrons: DataFrame) -> DataFrame:
 
 
 def loans_before_key_check(loans: DataFrame, keep_row_order: bool = False) -> DataFrame:
-    """Steps 1-3 of loan cleaning: first row per id, required fields, parsed dates."""
-    first = keep_first(loans, ["loan_id"], [F.col(ROW_ORDER)])
-    present = first.dropna(subset=list(LOAN_REQUIRED))
-    extra = [ROW_ORDER] if keep_row_order else []
-    return present.select(
+    """Steps 1-3 of loan cleaning: first row per id, required fields, parsed dates.
+
+    The dates are parsed and the required-field test is taken on the raw text
+    before the rows are shuffled by ``loan_id`` (parsed values are narrower
+    than text); the test is applied after the first row is chosen, so the
+    steps keep their order.
+    """
+    present = F.lit(True)
+    for c in LOAN_REQUIRED:
+        present = present & F.col(c).isNotNull()
+    parsed = loans.select(
         "loan_id",
         "book_id",
         "patron_id",
@@ -65,8 +71,12 @@ def loans_before_key_check(loans: DataFrame, keep_row_order: bool = False) -> Da
         parse_iso_date("due_date").alias("due_date"),
         parse_iso_date("return_date").alias("return_date"),
         "status",
-        *extra,
+        ROW_ORDER,
+        present.alias("__present"),
     )
+    first = keep_first(parsed, ["loan_id"], [F.col(ROW_ORDER)])
+    extra = [ROW_ORDER] if keep_row_order else []
+    return first.filter(F.col("__present")).select(*CLEAN_LOAN_COLUMNS, *extra)
 
 
 class LoanHotKeys(NamedTuple):
