@@ -142,8 +142,7 @@ class IncrementalRefresh:
     def _restage(self, loan_buckets: DataFrame, changed_books: DataFrame, changed_patrons: DataFrame) -> DataFrame:
         """Re-stage the loan buckets touched by the batch or holding a loan of a changed book or patron."""
         step3 = self._read("loans_step3")
-        by_book = step3.join(changed_books, "book_id", "left_semi").select("bucket")
-        by_patron = step3.join(changed_patrons, "patron_id", "left_semi").select("bucket")
+        by_book, by_patron = self._buckets_naming(step3, changed_books, changed_patrons)
         buckets = checkpointed(loan_buckets.unionByName(by_book).unionByName(by_patron).distinct(), "buckets")
         loans = self._read_buckets("loans_step3", buckets).drop("bucket")
         books = self._read("cleaned/books").drop("bucket")
@@ -157,6 +156,15 @@ class IncrementalRefresh:
             rows.withColumn("bucket", bucket_of("loan_id", self.buckets)), "staging"))
         return buckets
 
+    @staticmethod
+    def _buckets_naming(loans: DataFrame, books: DataFrame, patrons: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Loan buckets holding a loan of one of ``books`` or ``patrons`` (skew-aware semi joins)."""
+        narrow = loans.select("book_id", "patron_id", "bucket")
+        hot = cleaning.loan_hot_keys(narrow)
+        by_book = skew_join(narrow, books, "book_id", "left_semi", hot=hot.book_id).select("bucket").distinct()
+        by_patron = skew_join(narrow, patrons, "patron_id", "left_semi", hot=hot.patron_id).select("bucket").distinct()
+        return by_book, by_patron
+
     def _staging(self) -> DataFrame:
         return self._read("staging_data").drop("bucket")
 
@@ -173,8 +181,7 @@ class IncrementalRefresh:
 
     def _refact(self, staged_buckets, rekeyed_books, rekeyed_patrons, dim_book, dim_patron, dim_date) -> DataFrame:
         stage = self._read("staging_data")
-        by_book = stage.join(rekeyed_books, "book_id", "left_semi").select("bucket")
-        by_patron = stage.join(rekeyed_patrons, "patron_id", "left_semi").select("bucket")
+        by_book, by_patron = self._buckets_naming(stage, rekeyed_books, rekeyed_patrons)
         buckets = checkpointed(staged_buckets.unionByName(by_book).unionByName(by_patron).distinct(), "buckets")
         rows = self._read_buckets("staging_data", buckets).drop("bucket")
         hot = cleaning.loan_hot_keys(rows)
