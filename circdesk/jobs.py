@@ -114,7 +114,7 @@ def summary_report(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataF
     m = _mart(spark, base, as_of)
     report = marts.summary_report(m.fact, as_of)
     out = new_run_dir(spark, "summary")
-    refresh._store_dated(report, out)
+    refresh.store_dated(report, out)
     run_date = report.select("run_date").first()[0]
     stored = spark.read.parquet(out).filter(F.col("run_date") == F.lit(run_date))
     return stored.select(*report.columns)

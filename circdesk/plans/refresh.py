@@ -63,7 +63,7 @@ def build_star(spark: SparkSession, stage: DataFrame, out: str, as_of, hot: clea
     return tables
 
 
-def _store_dated(df: DataFrame, path: str) -> None:
+def store_dated(df: DataFrame, path: str) -> None:
     """Keep one record per run date; a rerun for the same date replaces only that date."""
     overwrite_partitions(df, path, ["run_date"])
 
@@ -91,11 +91,11 @@ def daily_full_refresh(raw: RawExtracts, out: str, as_of=DEFAULT_AS_OF) -> DataF
 
     run_date = _run_date(as_of)
     summary = marts.summary_report(tables["Fact_Loan_Transactions"], as_of)
-    _store_dated(summary, f"{out}/reports/summary")
+    store_dated(summary, f"{out}/reports/summary")
     counts = {name: spark.read.parquet(f"{out}/{name}").count() for name in
               ("Dim_Book", "Dim_Patron", "Dim_Date", "Fact_Loan_Transactions")}
     record = marts.reconcile_counts(spark, counts, stage.count())
-    _store_dated(record.withColumn("run_date", F.lit(run_date)), f"{out}/validation/reconciliation")
+    store_dated(record.withColumn("run_date", F.lit(run_date)), f"{out}/validation/reconciliation")
     return record
 
 
