@@ -69,3 +69,31 @@ def test_daily_refresh_rerun_gives_identical_tables(spark, scratch):
         assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out/{t}").collect()), key=str) == rows, t
     summary = spark.read.parquet(f"{scratch}/out/reports/summary").collect()
     assert len(summary) == 1 and summary[0]["total_records_fact"] == 2
+
+
+def test_activity_merge_in_place_is_idempotent(spark, scratch):
+    import datetime as dt
+
+    from circdesk.plans import activity, cleaning
+    from circdesk.sources.schemas import LOAN_ACTIVITY
+
+    r = raw(spark)
+    loans = cleaning.clean_loans(r.loans, cleaning.clean_books(r.books), cleaning.clean_patrons(r.patrons))
+    t = dt.datetime(2024, 2, 5, 9, 0)
+    events = spark.createDataFrame([
+        (1, "L000002", "B00002", "P00001", "renew", t, t, dt.date(2024, 2, 24)),
+        (2, "L000002", "B00002", "P00001", "return", t + dt.timedelta(days=3), t + dt.timedelta(days=3), None),
+        (2, "L000002", "B00002", "P00001", "return", t + dt.timedelta(days=3), t + dt.timedelta(days=3), None),
+        (3, "L000009", "B00001", "P00001", "borrow", t, t, dt.date(2024, 3, 10)),
+    ], LOAN_ACTIVITY)
+    path = f"{scratch}/loans"
+    activity.store_loans(loans, path)
+    activity.upsert_stored_loans(path, events, "2024-03-01 12:00:00")
+    once = sorted(map(tuple, activity.read_stored_loans(spark, path).collect()))
+    activity.upsert_stored_loans(path, events, "2024-03-01 12:00:00")
+    twice = sorted(map(tuple, activity.read_stored_loans(spark, path).collect()))
+    assert once == twice
+    got = {row[0]: row for row in once}
+    assert got["L000002"][4:] == (dt.date(2024, 2, 24), dt.date(2024, 2, 8), "Returned")
+    assert got["L000009"][1:] == ("B00001", "P00001", t, dt.date(2024, 3, 10), None, "On Loan")
+    assert got["L000001"][6] == "Returned"
