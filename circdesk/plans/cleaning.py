@@ -79,6 +79,21 @@ def loans_before_key_check(loans: DataFrame, keep_row_order: bool = False) -> Da
     return first.filter(F.col("__present")).select(*CLEAN_LOAN_COLUMNS, *extra)
 
 
+def loan_ids_before_key_check(loans: DataFrame) -> DataFrame:
+    """``(loan_id, book_id, patron_id)`` of the loans that pass steps 1-3.
+
+    The same first row per id and the same required-field test as
+    ``loans_before_key_check``, on five narrow columns, for steps that only
+    need the ids.
+    """
+    present = F.lit(True)
+    for c in LOAN_REQUIRED:
+        present = present & F.col(c).isNotNull()
+    narrow = loans.select("loan_id", "book_id", "patron_id", ROW_ORDER, present.alias("__present"))
+    first = keep_first(narrow, ["loan_id"], [F.col(ROW_ORDER)])
+    return first.filter(F.col("__present")).select("loan_id", "book_id", "patron_id")
+
+
 class LoanHotKeys(NamedTuple):
     """Book and patron ids that may hold a large share of loans."""
 

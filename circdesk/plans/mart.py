@@ -10,8 +10,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from circdesk.config import DEFAULT_AS_OF, new_run_dir
+from circdesk.operators.joins import skew_join
 from circdesk.plans import cleaning, marts, reports, star, staging
 from circdesk.sources.tables import RawExtracts, read_raw
 
@@ -61,13 +63,52 @@ class LibraryMart:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def loans_step3(self) -> DataFrame:
+        """Loans after de-duplication, required fields and date parsing (cleaning steps 1-3)."""
+        return cleaning.loans_before_key_check(self.raw.loans)
+
+    @cached_property
+    def _clean_loan_ids(self) -> DataFrame:
+        """``(loan_id, book_id, patron_id)`` of the cleaned loans, found on narrow columns only."""
+        ids = cleaning.loan_ids_before_key_check(self.raw.loans)
+        known = skew_join(ids, self.books_clean.select("book_id"), "book_id", "left_semi", hot=self.hot.book_id)
+        known = skew_join(known, self.patrons_clean.select("patron_id"), "patron_id", "left_semi",
+                          hot=self.hot.patron_id)
+        # Both dimensions read these ids: store the three columns once.
+        return self._stored(known, "clean_loan_ids")
+
+    @cached_property
+    def _book_lookup(self) -> DataFrame:
+        """Loaned books with their key and every attribute staging needs; one row per book."""
+        keys = star.first_loan_keys(self._clean_loan_ids.select("loan_id", "book_id"), "book_id", "book_key")
+        attrs = self.books_clean.select("book_id", "title", "genre", "author")
+        return self._stored(keys.join(attrs, "book_id"), "book_lookup")
+
+    @cached_property
+    def _patron_lookup(self) -> DataFrame:
+        keys = star.first_loan_keys(self._clean_loan_ids.select("loan_id", "patron_id"), "patron_id", "patron_key")
+        attrs = self.patrons_clean.select("patron_id", "name", "membership_date")
+        return self._stored(keys.join(attrs, "patron_id"), "patron_lookup")
+
+    @cached_property
+    def keyed_staging(self) -> DataFrame:
+        """Repaired staging with both surrogate keys, stored.
+
+        Inner joins of the cleaned loans (steps 1-3) to the keyed lookups do the
+        key check and attach attributes and keys at once, so the fact is a
+        projection of this table rather than two more joins of every loan.
+        """
+        with_book = skew_join(self.loans_step3, self._book_lookup, "book_id", "inner", hot=self.hot.book_id,
+                              right_unique=True)
+        joined = skew_join(with_book, self._patron_lookup, "patron_id", "inner", hot=self.hot.patron_id,
+                           right_unique=True)
+        return self._stored(staging.repaired_staging_columns(joined, self.as_of), "keyed_staging")
+
     @cached_property
     def staging(self) -> DataFrame:
-        """Repaired staging, stored: every later layer reads it, so it is computed once."""
-        step3 = cleaning.loans_before_key_check(self.raw.loans)
-        built = staging.repaired_staging(step3, self.books_clean, self.patrons_clean, self.as_of, self.hot,
-                                         keys_checked=False)
-        return self._stored(built, "staging_data")
+        """Repaired staging: one row per cleaned loan."""
+        return self.keyed_staging.select(*staging.STAGING_COLUMNS)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -75,17 +116,16 @@ class LibraryMart:
 
     @cached_property
     def dim_book(self) -> DataFrame:
-        return self._stored(star.build_dim_book(self.staging), "Dim_Book")
+        return self._book_lookup.select("book_key", "book_id", F.col("title").alias("book_title"), "genre")
 
     @cached_property
     def dim_patron(self) -> DataFrame:
-        return self._stored(star.build_dim_patron(self.staging), "Dim_Patron")
+        return self._patron_lookup.select("patron_key", "patron_id", F.col("name").alias("patron_name"),
+                                          "membership_date")
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.build_fact_loans(
-            self.staging, self.dim_book, self.dim_patron, self.as_of, self.hot.book_id, self.hot.patron_id
-        )
+        return star.fact_columns(self.keyed_staging, self.as_of)
 
     @cached_property
     def performance_mart(self) -> DataFrame:

@@ -44,7 +44,7 @@ def _loan_measures(as_of) -> list[Column]:
     ]
 
 
-def _staging_select(joined: DataFrame, as_of, membership: Column) -> DataFrame:
+def _staging_select(joined: DataFrame, as_of, membership: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     return joined.select(
         "loan_id",
         "book_id",
@@ -59,6 +59,7 @@ def _staging_select(joined: DataFrame, as_of, membership: Column) -> DataFrame:
         "return_date",
         "status",
         *_loan_measures(as_of),
+        *extra,
     )
 
 
@@ -116,6 +117,12 @@ def repaired_staging(
     return _staging_select(joined, as_of, F.col("membership_date"))
 
 
+def repaired_staging_columns(joined: DataFrame, as_of=None) -> DataFrame:
+    """Staging columns, then ``book_key`` and ``patron_key``, from loans already joined to their book
+    (title, genre, author, book_key) and patron (name, membership date, patron_key)."""
+    return _staging_select(joined, as_of, F.col("membership_date"), ("book_key", "patron_key"))
+
+
 def require_rows(df: DataFrame, what: str = "staging") -> DataFrame:
     """Fail when ``df`` is empty (a one-row probe, not a count)."""
     if df.isEmpty():

@@ -96,11 +96,29 @@ def build_fact_loans(
                           hot=hot_books, right_unique=True)
     joined = skew_join(with_book, dim_patron.select("patron_id", "patron_key"), "patron_id", "left",
                        hot=hot_patrons, right_unique=True)
+    return fact_columns(joined, as_of)
+
+
+def first_loan_keys(clean_loan_ids: DataFrame, id_col: str, key_name: str) -> DataFrame:
+    """Dense keys 1..N for the ids of cleaned loans, in order of each id's first loan.
+
+    Reads only ``(loan_id, id_col)``: the order of first loans does not need
+    any other column, so the key assignment shuffles two narrow columns.
+    """
+    first = clean_loan_ids.groupBy(id_col).agg(
+        F.min(F.struct(loan_order().alias("o"), F.col("loan_id").alias("l"))).alias("__f")
+    ).select(id_col, F.col("__f.o").alias("__order"), F.col("__f.l").alias("__first_loan"))
+    first = checkpointed(first)
+    return dense_keys(first, "__order", key_name, tiebreak="__first_loan").select(key_name, id_col)
+
+
+def fact_columns(keyed_staging: DataFrame, as_of=None) -> DataFrame:
+    """The fact's columns from staging rows that already carry their surrogate keys."""
     end = F.coalesce(midnight("return_date"), as_of_midnight(as_of))
     overdue = (F.col("status") == "Overdue") | (
         (F.col("status") == "Returned") & (F.col("return_date") > F.col("due_date"))
     )
-    return joined.select(
+    return keyed_staging.select(
         "loan_id",
         "book_key",
         "patron_key",
