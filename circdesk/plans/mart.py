@@ -21,9 +21,12 @@ from circdesk.sources.tables import RawExtracts, read_raw
 class LibraryMart:
     """Cleaned tables, repaired staging, star schema and marts for one run date."""
 
-    def __init__(self, raw: RawExtracts, as_of=DEFAULT_AS_OF):
+    def __init__(self, raw: RawExtracts, as_of=DEFAULT_AS_OF, store: str | None = None):
+        """``store`` is the folder for the intermediate tables; a fresh folder under the shared work
+        area by default."""
         self.raw = raw
         self.as_of = as_of
+        self._store_root = store
 
     @classmethod
     def from_path(cls, spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> "LibraryMart":
@@ -51,7 +54,7 @@ class LibraryMart:
 
     @cached_property
     def _store(self) -> str:
-        return new_run_dir(self.spark, "mart")
+        return self._store_root or new_run_dir(self.spark, "mart")
 
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         """Write a layer to this run's folder in the shared work area and read it back.

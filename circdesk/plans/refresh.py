@@ -75,22 +75,37 @@ def daily_full_refresh(raw: RawExtracts, out: str, as_of=DEFAULT_AS_OF) -> DataF
     tables, the quarantined loans, the post-clean quality report, staging, the
     star schema, both marts, the dated summary report and the dated
     reconciliation record.  Returns the reconciliation rows.
+
+    Surrogate keys are assigned from the narrow ids of the cleaned loans
+    first, so one pair of joins yields staging rows that already carry their
+    keys and the fact is a projection of them (``LibraryMart``).
     """
+    from circdesk.plans.mart import LibraryMart
+
     spark = raw.books.sparkSession
     checks.validate_extraction(raw)
-    hot = cleaning.loan_hot_keys(raw.loans)
-    books_c = _stored(spark, cleaning.clean_books(raw.books), f"{out}/cleaned/books")
-    patrons_c = _stored(spark, cleaning.clean_patrons(raw.patrons), f"{out}/cleaned/patrons")
-    loans_c = _stored(spark, cleaning.clean_loans(raw.loans, books_c, patrons_c, hot), f"{out}/cleaned/loans")
-    write_table(cleaning.quarantine_rejected_loans(raw.loans, books_c, patrons_c, hot), f"{out}/cleaned/loans_rejected")
+    mart = LibraryMart(raw, as_of, store=f"{out}/_work")
+    books_c = _stored(spark, mart.books_clean, f"{out}/cleaned/books")
+    patrons_c = _stored(spark, mart.patrons_clean, f"{out}/cleaned/patrons")
+    loans_c = _stored(spark, cleaning.clean_loans(raw.loans, books_c, patrons_c, mart.hot), f"{out}/cleaned/loans")
+    write_table(cleaning.quarantine_rejected_loans(raw.loans, books_c, patrons_c, mart.hot),
+                f"{out}/cleaned/loans_rejected")
     write_table(checks.post_clean_quality_report(books_c, patrons_c, loans_c), f"{out}/quality/post_clean")
 
-    stage = _stored(spark, staging.repaired_staging(loans_c, books_c, patrons_c, as_of, hot), f"{out}/staging_data")
+    stage = _stored(spark, mart.staging, f"{out}/staging_data")
     staging.require_rows(stage)
-    tables = build_star(spark, stage, out, as_of, hot)
+    tables = {
+        "Dim_Date": _stored(spark, star.build_dim_date(stage, as_of), f"{out}/Dim_Date"),
+        "Dim_Book": _stored(spark, mart.dim_book, f"{out}/Dim_Book"),
+        "Dim_Patron": _stored(spark, mart.dim_patron, f"{out}/Dim_Patron"),
+        "Fact_Loan_Transactions": _stored(spark, mart.fact, f"{out}/Fact_Loan_Transactions"),
+    }
+    f, d = tables["Fact_Loan_Transactions"], tables["Dim_Date"]
+    write_table(marts.loan_performance_mart(f, d), f"{out}/Loan_Performance_Mart")
+    write_table(marts.monthly_kpi_summary(f, d), f"{out}/Monthly_KPI_Summary")
 
     run_date = _run_date(as_of)
-    summary = marts.summary_report(tables["Fact_Loan_Transactions"], as_of)
+    summary = marts.summary_report(f, as_of)
     store_dated(summary, f"{out}/reports/summary")
     counts = {name: spark.read.parquet(f"{out}/{name}").count() for name in
               ("Dim_Book", "Dim_Patron", "Dim_Date", "Fact_Loan_Transactions")}
