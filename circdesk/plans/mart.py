@@ -113,9 +113,35 @@ class LibraryMart:
         """Repaired staging: one row per cleaned loan."""
         return self.keyed_staging.select(*staging.STAGING_COLUMNS)
 
+    @cached_property
+    def _clean_loans_keyless(self) -> DataFrame:
+        """Cleaned loans without parent attributes: cleaning steps 1-3 restricted to the stored clean ids.
+
+        Steps 1-3 leave the rows partitioned by ``loan_id``, so the join to the
+        narrow id list shuffles only the ids.
+        """
+        return self.loans_step3.join(self._clean_loan_ids.select("loan_id"), "loan_id", "left_semi")
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.build_dim_date(self.staging, self.as_of)
+        """Calendar from the earliest loan, due, return or borrower membership date; no dimension needed."""
+        loans = self._clean_loans_keyless.agg(
+            F.least(F.min(F.to_date("loan_timestamp")), F.min("due_date"), F.min("return_date")).alias("__l")
+        )
+        borrowers = self._clean_loan_ids.select("patron_id").distinct()
+        members = self.patrons_clean.join(borrowers, "patron_id", "left_semi").agg(
+            F.min("membership_date").alias("__m")
+        )
+        first = loans.select(F.least(F.col("__l"), members.select("__m").scalar()).alias("first_date"))
+        return star.calendar_from_first_date(first, self.as_of)
+
+    @cached_property
+    def _fact_without_keys(self) -> DataFrame:
+        """Fact measures of every cleaned loan, keys left NULL: enough for library-wide monthly figures."""
+        rows = self._clean_loans_keyless.withColumns(
+            {"book_key": F.lit(None).cast("long"), "patron_key": F.lit(None).cast("long")}
+        )
+        return star.fact_columns(rows, self.as_of)
 
     @cached_property
     def dim_book(self) -> DataFrame:
@@ -136,7 +162,8 @@ class LibraryMart:
 
     @cached_property
     def kpi(self) -> DataFrame:
-        return marts.monthly_kpi_summary(self.fact, self.dim_date)
+        """Monthly figures need no surrogate keys, so they skip the dimensions and keyed staging."""
+        return marts.monthly_kpi_summary(self._fact_without_keys, self.dim_date)
 
     def top_books(self) -> DataFrame:
         return reports.top_books(self.dim_book, self.performance_mart)

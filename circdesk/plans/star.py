@@ -43,10 +43,15 @@ def build_dim_date(staging: DataFrame, as_of=None) -> DataFrame:
             F.min(_as_date("membership_date", staging)),
         ).alias("first_date")
     )
+    return calendar_from_first_date(bounds, as_of)
+
+
+def calendar_from_first_date(bounds: DataFrame, as_of=None) -> DataFrame:
+    """The calendar for a one-row frame holding ``first_date`` (NULL when there is no date)."""
     start = F.coalesce(F.col("first_date"), F.lit(DEFAULT_CALENDAR_START).cast("date"))
     end = F.add_months(today(as_of), 12)
     days = calendar_days(bounds, start, end)
-    return unknown_day(staging.sparkSession).unionByName(days)
+    return unknown_day(bounds.sparkSession).unionByName(days)
 
 
 def _dimension(staging: DataFrame, id_col: str, attrs: dict[str, Column], key_name: str) -> DataFrame:
