@@ -161,7 +161,7 @@ def weekend_utilization(spark: SparkSession, base: str) -> DataFrame:
 
 def weekend_utilization_actual(spark: SparkSession, base: str) -> DataFrame:
     m = _mart(spark, base)
-    return reports.weekend_utilization_actual(m.fact, m.dim_date)
+    return reports.weekend_utilization_actual(m.fact_measures, m.dim_date)
 
 
 def patron_loan_summary(spark: SparkSession, base: str) -> DataFrame:

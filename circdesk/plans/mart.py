@@ -136,8 +136,8 @@ class LibraryMart:
         return star.calendar_from_first_date(first, self.as_of)
 
     @cached_property
-    def _fact_without_keys(self) -> DataFrame:
-        """Fact measures of every cleaned loan, keys left NULL: enough for library-wide monthly figures."""
+    def fact_measures(self) -> DataFrame:
+        """Fact rows with the keys left NULL: enough for library-wide figures by date."""
         rows = self._clean_loans_keyless.withColumns(
             {"book_key": F.lit(None).cast("long"), "patron_key": F.lit(None).cast("long")}
         )
@@ -163,7 +163,7 @@ class LibraryMart:
     @cached_property
     def kpi(self) -> DataFrame:
         """Monthly figures need no surrogate keys, so they skip the dimensions and keyed staging."""
-        return marts.monthly_kpi_summary(self._fact_without_keys, self.dim_date)
+        return marts.monthly_kpi_summary(self.fact_measures, self.dim_date)
 
     def top_books(self) -> DataFrame:
         return reports.top_books(self.dim_book, self.performance_mart)
