@@ -317,3 +317,13 @@ def incremental_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, par
 def book_availability(spark: SparkSession, base: str) -> DataFrame:
     m = _mart(spark, base)
     return reports.book_availability(m.staging, m.books_clean)
+
+
+def patron_return_punctuality(spark: SparkSession, base: str) -> DataFrame:
+    m = _mart(spark, base)
+    return reports.patron_return_punctuality(m.loans_clean, m.patrons_clean, DEFAULT_AS_OF)
+
+
+def peak_copies_on_loan(spark: SparkSession, base: str) -> DataFrame:
+    m = _mart(spark, base)
+    return reports.peak_copies_on_loan(m.loans_clean, m.books_clean, DEFAULT_AS_OF)

@@ -31,12 +31,12 @@ _JOIN_TYPES = {"left", "inner", "left_semi", "left_anti"}
 def hot_key_support(df: DataFrame) -> float:
     """Share of rows at which one key would overload a task of the shuffle.
 
-    A key holding more than a quarter of one task's fair share (``1/(4P)`` of
-    the rows for ``P`` shuffle partitions) is salted; the share is kept within
-    0.05% .. 5%, so at most about 2,000 keys are ever hot.
+    A key holding more than one task's fair share (``1/P`` of the rows for
+    ``P`` shuffle partitions, 5% at most) is salted, so at most about ``P``
+    keys are hot, however wide the cluster.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return min(0.05, max(0.0005, 1.0 / (4 * max(1, n))))
+    return min(0.05, 1.0 / max(1, n))
 
 
 def frequent_keys(df: DataFrame, cols: Sequence[str], support: float | None = None) -> dict[str, list]:
@@ -60,9 +60,9 @@ def _member(col: Column, values: Iterable) -> Column:
 
 
 def default_salt_buckets(df: DataFrame) -> int:
-    """Sub-keys per hot key: the shuffle width, within 8..512."""
+    """Sub-keys per hot key: the shuffle width, 8 at least."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, min(512, n))
+    return max(8, n)
 
 
 def skew_join(

@@ -10,10 +10,25 @@ range counts has one row per range, so its running total is cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _cuts_below(cuts: list[float], value: Column) -> Column:
+    """How many of the sorted cut points are below a value: first by every n-th, then within one stretch of n."""
+    step = math.isqrt(len(cuts)) + 1
+
+    def below(points: Column) -> Column:
+        return F.size(F.filter(points, lambda c: c < value))
+
+    every = F.array(*map(F.lit, cuts))
+    coarse = cuts[step - 1 :: step]
+    at = below(F.array(*map(F.lit, coarse))) * step if coarse else F.lit(0)
+    return at + below(F.slice(every, at + 1, F.lit(step)))
+
+
 def dense_keys(
     df: DataFrame,
     order_col: str,
@@ -21,32 +36,25 @@ def dense_keys(
     *,
     tiebreak: str | None = None,
     ranges: int | None = None,
-    relative_error: float = 0.001,
-    single_task_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``key_name`` = 1..N numbering rows by ``order_col`` (then ``tiebreak``).
 
     ``order_col`` must be numeric and non-NULL.  Keys are dense and unique, and
-    equal to a global ``row_number`` over the same order.  Inputs of at most
-    ``single_task_rows`` rows (counted first) are numbered in one task; larger
-    ones are cut into ``ranges`` ranges (default: the shuffle width).
+    equal to a global ``row_number`` over the same order.  Rows are numbered in
+    ``ranges`` ranges (default: the shuffle width), whatever their number.
     """
     spark = df.sparkSession
     order = [F.col(order_col)] + ([F.col(tiebreak)] if tiebreak else [])
     if ranges is None:
-        if df.count() <= single_task_rows:
-            # Small enough for one task: number the rows with one ordered window.
-            return df.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("long"))
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     cuts: list[float] = []
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
-        cuts = sorted(set(df.stat.approxQuantile(order_col, probs, relative_error)))
+        cuts = sorted(set(df.stat.approxQuantile(order_col, probs, min(0.001, 0.25 / ranges))))
     rng = "__range"
     if cuts:
-        bounds = F.array(*[F.lit(float(c)) for c in cuts])
         # number of cut points strictly below the value: ranges are (c[i-1], c[i]]
-        ranged = df.withColumn(rng, F.size(F.filter(bounds, lambda b: b < F.col(order_col).cast("double"))))
+        ranged = df.withColumn(rng, _cuts_below(cuts, F.col(order_col).cast("double")))
     else:
         ranged = df.withColumn(rng, F.lit(0))
 

@@ -466,6 +466,30 @@ BOOK_AVAILABILITY_SQL = _with(
     """SELECT b.book_id, b.title, b.total_copies, CAST(COALESCE(o.n, 0) AS BIGINT) AS on_loan,
        CAST(b.total_copies - COALESCE(o.n, 0) AS BIGINT) AS available,
        COALESCE(b.total_copies - COALESCE(o.n, 0) <= 0, false) AS fully_loaned
-FROM clean_books b LEFT JOIN (SELECT book_id, count(*) AS n FROM staging WHERE return_date IS NULL GROUP BY book_id) o
+FROM clean_books b LEFT JOIN (SELECT book_id, count(*) AS n FROM staging
+  WHERE return_date IS NULL AND COALESCE(lower(trim(status, ' ')) <> 'returned', true) GROUP BY book_id) o
   ON b.book_id = o.book_id""",
 )
+
+PATRON_RETURN_PUNCTUALITY_SQL = _with(
+    _CLEAN,
+    """SELECT l.patron_id, p.name AS patron_name, count(*) AS returned_loans,
+       count(*) FILTER (WHERE l.return_date > l.due_date) AS late_returns,
+       count(*) FILTER (WHERE l.return_date > l.due_date) / count(*) AS late_share
+FROM clean_loans l JOIN clean_patrons p ON l.patron_id = p.patron_id
+WHERE l.return_date > DATE '2024-07-01' AND l.return_date <= DATE '2025-07-01'
+GROUP BY l.patron_id, p.name""",
+)
+
+PEAK_COPIES_ON_LOAN_SQL = _with(
+    _CLEAN,
+    """, loan_days AS (
+  SELECT book_id, unnest(generate_series(CAST(loan_timestamp AS DATE),
+    least(COALESCE(return_date, DATE '2025-07-02'), DATE '2025-07-02') - 1, INTERVAL 1 DAY))::DATE AS day
+  FROM clean_loans WHERE loan_timestamp IS NOT NULL AND (return_date IS NOT NULL OR COALESCE(status <> 'Returned', true))
+), levels AS (SELECT book_id, day, count(*) AS n FROM loan_days GROUP BY book_id, day)
+SELECT b.book_id, b.title, b.total_copies, max(n) AS peak_on_loan, min(day) FILTER (WHERE n = peak) AS peak_date,
+       CASE WHEN b.total_copies IS NOT NULL THEN count(*) FILTER (WHERE n > b.total_copies) END AS days_short
+FROM (SELECT *, max(n) OVER (PARTITION BY book_id) AS peak FROM levels) l JOIN clean_books b ON l.book_id = b.book_id
+GROUP BY b.book_id, b.title, b.total_copies""".lstrip(),
+).replace("\n, loan_days", ", loan_days")

@@ -18,6 +18,13 @@ last; a batch already recorded is skipped, so processing it twice changes
 nothing.  After the last batch the tables equal those of a full refresh over
 all rows together.
 
+What a batch changes is stored under the batch's name before the tables it is
+derived from are overwritten.  A restart reads it back, so it goes on from any
+point with the same loans, keys and months still to be updated.
+
+Every rewritten bucket holds one row without an id.  It replaces the files of a
+bucket that has become empty, and readers leave it out.
+
 Each step reads the affected partitions into a stored intermediate before it
 overwrites them, so no write replaces files its own plan still reads.
 """
@@ -35,6 +42,10 @@ from circdesk.sources.tables import RawExtracts
 
 BUCKETS = 64
 _KEYS = {"books": "book_id", "patrons": "patron_id", "loans": "loan_id"}
+_ROW_IDS = {
+    "cleaned/books": "book_id", "cleaned/patrons": "patron_id", "loans_step3": "loan_id",
+    "staging_data": "loan_id", "Fact_Loan_Transactions": "loan_id",
+}
 
 
 def bucket_of(col: str, buckets: int = BUCKETS) -> Column:
@@ -65,7 +76,18 @@ class IncrementalRefresh:
             raise
 
     def _read(self, name: str) -> DataFrame | None:
-        return self.spark.read.parquet(self._path(name)) if self._exists(name) else None
+        if not self._exists(name):
+            return None
+        table = self.spark.read.parquet(self._path(name))
+        return table.filter(F.col(_ROW_IDS[name]).isNotNull()) if name in _ROW_IDS else table
+
+    def _once(self, batch_id: str, name: str, rows: DataFrame) -> DataFrame:
+        """Store what a batch changes, or read back what an earlier attempt stored."""
+        path, complete = f"_progress/{batch_id}/{name}", f"_progress/{batch_id}/{name}.complete"
+        if not self._exists(complete):
+            write_table(rows, self._path(path), "replace")
+            write_table(self.spark.createDataFrame([(name,)], "step string"), self._path(complete), "replace")
+        return self.spark.read.schema(rows.schema).parquet(self._path(path))
 
     def _read_buckets(self, name: str, buckets: DataFrame) -> DataFrame | None:
         """Rows of the affected buckets of a bucketed table (partition pruning through a broadcast of at most
@@ -75,8 +97,11 @@ class IncrementalRefresh:
             return None
         return table.join(F.broadcast(buckets), "bucket", "left_semi")
 
-    def _replace_buckets(self, name: str, rows: DataFrame) -> None:
-        overwrite_partitions(rows, self._path(name), ["bucket"])
+    def _replace_buckets(self, name: str, rows: DataFrame, buckets: DataFrame | None = None) -> None:
+        """Replace ``buckets`` (default: those of ``rows``), also where no row is left."""
+        if buckets is not None:
+            rows = rows.unionByName(buckets.select("bucket"), allowMissingColumns=True)
+        overwrite_partitions(rows.repartition("bucket"), self._path(name), ["bucket"])
 
     def processed_batches(self) -> set[str]:
         done = self._read("_batches")
@@ -89,20 +114,24 @@ class IncrementalRefresh:
         if batch_id in self.processed_batches():
             return False
         touched = {name: self._land(batch_id, name, getattr(batch, name)) for name in ("books", "patrons", "loans")}
-        changed_books = self._reclean(touched["books"], "books", cleaning.clean_books, "book_id")
-        changed_patrons = self._reclean(touched["patrons"], "patrons", cleaning.clean_patrons, "patron_id")
+        changed_books = self._reclean(batch_id, touched["books"], "books", cleaning.clean_books)
+        changed_patrons = self._reclean(batch_id, touched["patrons"], "patrons", cleaning.clean_patrons)
         loan_buckets = self._restep_loans(touched["loans"])
         staged_buckets = self._restage(loan_buckets, changed_books, changed_patrons)
-        old_book, old_patron = self._read("Dim_Book"), self._read("Dim_Patron")
-        old_book = checkpointed(old_book, "old-dim") if old_book is not None else None
-        old_patron = checkpointed(old_patron, "old-dim") if old_patron is not None else None
         stage = self._staging()
-        dim_date = self._store("Dim_Date", star.build_dim_date(stage, self.as_of))
-        dim_book = self._store("Dim_Book", star.build_dim_book(stage))
-        dim_patron = self._store("Dim_Patron", star.build_dim_patron(stage))
-        rekeyed_books = self._changed_ids(old_book, dim_book, "book_id")
-        rekeyed_patrons = self._changed_ids(old_patron, dim_patron, "patron_id")
-        self._refact(staged_buckets, rekeyed_books, rekeyed_patrons, dim_book, dim_patron, dim_date)
+        dims = {
+            "Dim_Date": checkpointed(star.build_dim_date(stage, self.as_of), "dim"),
+            "Dim_Book": checkpointed(star.build_dim_book(stage), "dim"),
+            "Dim_Patron": checkpointed(star.build_dim_patron(stage), "dim"),
+        }
+        rekeyed = [
+            self._once(batch_id, f"rekeyed_{key}", self._changed_ids(self._read(name), dims[name], key))
+            for name, key in (("Dim_Book", "book_id"), ("Dim_Patron", "patron_id"))
+        ]
+        for name, dim in dims.items():
+            write_table(dim, self._path(name), "replace")
+        months = self._refact(batch_id, staged_buckets, *rekeyed, dims["Dim_Book"], dims["Dim_Patron"], dims["Dim_Date"])
+        self._remart(months, dims["Dim_Date"])
         write_table(self.spark.createDataFrame([(batch_id,)], "batch_id string"), self._path("_batches"), "append")
         return True
 
@@ -120,23 +149,25 @@ class IncrementalRefresh:
             self._replace_buckets(f"landed/{name}", new)
         return buckets
 
-    def _reclean(self, buckets: DataFrame, name: str, clean, key: str) -> DataFrame:
-        """Re-clean the touched buckets; return the ids whose cleaned row is new or different."""
+    def _reclean(self, batch_id: str, buckets: DataFrame, name: str, clean) -> DataFrame:
+        """Re-clean the touched buckets; return the ids whose cleaned row is new, different or gone."""
+        key = _KEYS[name]
         landed = self._read_buckets(f"landed/{name}", buckets).drop("bucket", "batch_id")
         fresh = checkpointed(clean(landed).withColumn("bucket", bucket_of(key, self.buckets)), "clean")
         old = self._read_buckets(f"cleaned/{name}", buckets)
         if old is None:
             changed = fresh.select(key)
         else:
-            changed = fresh.exceptAll(old.select(*fresh.columns)).select(key)
-        changed = checkpointed(changed.distinct(), "changed")
-        self._replace_buckets(f"cleaned/{name}", fresh)
+            old = old.select(*fresh.columns)
+            changed = fresh.exceptAll(old).select(key).unionByName(old.exceptAll(fresh).select(key))
+        changed = self._once(batch_id, f"changed_{name}", changed.distinct())
+        self._replace_buckets(f"cleaned/{name}", fresh, buckets)
         return changed
 
     def _restep_loans(self, buckets: DataFrame) -> DataFrame:
         landed = self._read_buckets("landed/loans", buckets).drop("bucket", "batch_id")
         stepped = cleaning.loans_before_key_check(landed).withColumn("bucket", bucket_of("loan_id", self.buckets))
-        self._replace_buckets("loans_step3", checkpointed(stepped, "step3"))
+        self._replace_buckets("loans_step3", checkpointed(stepped, "step3"), buckets)
         return buckets
 
     def _restage(self, loan_buckets: DataFrame, changed_books: DataFrame, changed_patrons: DataFrame) -> DataFrame:
@@ -153,7 +184,7 @@ class IncrementalRefresh:
                                      hot=hot.patron_id)
         rows = staging.repaired_staging(present, books, patrons, self.as_of, hot)
         self._replace_buckets("staging_data", checkpointed(
-            rows.withColumn("bucket", bucket_of("loan_id", self.buckets)), "staging"))
+            rows.withColumn("bucket", bucket_of("loan_id", self.buckets)), "staging"), buckets)
         return buckets
 
     @staticmethod
@@ -168,18 +199,15 @@ class IncrementalRefresh:
     def _staging(self) -> DataFrame:
         return self._read("staging_data").drop("bucket")
 
-    def _store(self, name: str, df: DataFrame) -> DataFrame:
-        stored = checkpointed(df, name)
-        write_table(stored, self._path(name), "replace")
-        return self.spark.read.parquet(self._path(name))
-
     @staticmethod
     def _changed_ids(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
+        """Ids with a new, different or no longer any row."""
         if old is None:
             return new.select(key)
-        return new.exceptAll(old.select(*new.columns)).select(key).distinct()
+        old = old.select(*new.columns)
+        return new.exceptAll(old).select(key).unionByName(old.exceptAll(new).select(key)).distinct()
 
-    def _refact(self, staged_buckets, rekeyed_books, rekeyed_patrons, dim_book, dim_patron, dim_date) -> DataFrame:
+    def _refact(self, batch_id, staged_buckets, rekeyed_books, rekeyed_patrons, dim_book, dim_patron, dim_date) -> DataFrame:
         stage = self._read("staging_data")
         by_book, by_patron = self._buckets_naming(stage, rekeyed_books, rekeyed_patrons)
         buckets = checkpointed(staged_buckets.unionByName(by_book).unionByName(by_patron).distinct(), "buckets")
@@ -192,15 +220,14 @@ class IncrementalRefresh:
         keys = new_fact.select("loan_date_key")
         if old_fact is not None:
             keys = keys.unionByName(old_fact.select("loan_date_key"))
-        months = checkpointed(
+        months = self._once(
+            batch_id, "months",
             keys.distinct().join(F.broadcast(dim_date.select(F.col("date_key").alias("loan_date_key"), "year",
                                                               "month")), "loan_date_key")
             .select("year", "month").filter(F.col("year").isNotNull()).distinct(),
-            "months",
         )
-        self._replace_buckets("Fact_Loan_Transactions", new_fact)
-        self._remart(months, dim_date)
-        return buckets
+        self._replace_buckets("Fact_Loan_Transactions", new_fact, buckets)
+        return months
 
     def _remart(self, months: DataFrame, dim_date: DataFrame) -> None:
         fact = self._read("Fact_Loan_Transactions").drop("bucket")

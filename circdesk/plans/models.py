@@ -20,7 +20,7 @@ from circdesk.config import checkpointed, today
 from circdesk.operators.joins import skew_join
 
 RISK_FEATURES = (
-    "loan_period_days", "due_known", "loan_hour", "loan_on_weekend", "tenure_days", "tenure_known",
+    "loan_period_days", "days_out_share", "due_known", "loan_hour", "loan_on_weekend", "tenure_days", "tenure_known",
     "patron_prior_loans", "patron_prior_rate", "book_prior_loans", "book_prior_rate", "genre_rate",
 )
 # Pseudo-counts that pull the overdue rate of a patron, book or genre with few
@@ -42,21 +42,34 @@ def risk_features(staging: DataFrame, fact: DataFrame, as_of=None, hot: dict | N
     (prior loans and a smoothed overdue rate of the patron, the book and the
     genre) leave the loan's own label out, so training rows do not see their
     answer.
+
+    ``days_out_share`` is how much of the loan period has passed.  An open loan
+    has it as of the run date; a closed one is looked at on a day of its period
+    chosen by a hash of its id, and labelled only if it was still out then, so
+    the model learns from loans in the state it later scores.
     """
     hot = hot or {}
+    returned = F.coalesce(F.lower(F.trim("status")) == "returned", F.lit(False))
+    loan_date = F.to_date("loan_timestamp")
+    period = F.greatest(F.coalesce(F.datediff("due_date", loan_date), F.lit(0)), F.lit(1))
+    look = F.when(F.col("return_date").isNull(), F.datediff(today(as_of), loan_date)).otherwise(
+        F.pmod(F.xxhash64("loan_id"), period)
+    )
+    was_out = F.datediff("return_date", loan_date) > look
     base = staging.join(fact.select("loan_id", "is_overdue"), "loan_id").select(
         "loan_id", "book_id", "patron_id", "genre", "status", "due_date", "return_date",
         F.coalesce(F.datediff("due_date", F.to_date("loan_timestamp")).cast("double"), F.lit(0.0))
         .alias("loan_period_days"),
+        F.coalesce(F.least(look / period, F.lit(1.0)), F.lit(0.0)).alias("days_out_share"),
         F.when(F.col("due_date").isNotNull(), 1.0).otherwise(0.0).alias("due_known"),
         F.coalesce(F.hour("loan_timestamp").cast("double"), F.lit(0.0)).alias("loan_hour"),
         F.when(F.weekday("loan_timestamp") >= 5, 1.0).otherwise(0.0).alias("loan_on_weekend"),
         F.coalesce(F.datediff(F.to_date("loan_timestamp"), F.col("membership_date")).cast("double"), F.lit(0.0))
         .alias("tenure_days"),
         F.when(F.col("membership_date").isNotNull(), 1.0).otherwise(0.0).alias("tenure_known"),
-        F.when(F.col("return_date").isNotNull() & (F.col("status") == "Returned"), F.col("is_overdue"))
+        F.when(was_out & returned, F.col("is_overdue"))
         .cast("double").alias("label"),
-        F.col("return_date").isNull().alias("is_open"),
+        (F.col("return_date").isNull() & ~returned).alias("is_open"),
     )
     labelled = base.filter(F.col("label").isNotNull())
     global_rate = labelled.select(F.avg("label")).scalar()
@@ -107,7 +120,7 @@ def score(model, features: DataFrame) -> DataFrame:
 
 
 def overdue_risk_scores(staging: DataFrame, fact: DataFrame, as_of=None, hot: dict | None = None) -> DataFrame:
-    """Each open loan with its learned probability of becoming (or being) overdue, highest first.
+    """Each open loan with its probability of becoming overdue; a loan past its due date is certain.
 
     Features are stored once before training, so the optimiser's passes read
     them instead of recomputing the joins.
@@ -116,12 +129,14 @@ def overdue_risk_scores(staging: DataFrame, fact: DataFrame, as_of=None, hot: di
     model = train_risk_model(feats)
     t = today(as_of)
     scored = score(model, feats.filter(F.col("is_open")))
-    band = F.when(F.col("risk_score") >= 0.5, "high").when(F.col("risk_score") >= 0.2, "medium").otherwise("low")
+    late = F.coalesce(F.col("due_date") < t, F.lit(False))
+    scored = scored.withColumn("risk_score", F.when(late, 1.0).otherwise(F.col("risk_score")))
+    band = F.when(late, "overdue").when(F.col("risk_score") >= 0.5, "high").when(F.col("risk_score") >= 0.2, "medium").otherwise("low")
     return scored.select(
         "loan_id", "book_id", "patron_id", "status", "due_date",
         F.greatest(F.datediff(t, F.col("due_date")), F.lit(0)).cast("int").alias("days_past_due"),
         "risk_score", band.alias("risk_band"),
-    ).orderBy(F.desc("risk_score"), "loan_id")
+    )
 
 
 # -- forecast -----------------------------------------------------------------------

@@ -7,7 +7,7 @@ any shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from circdesk.config import checkpointed, today
@@ -257,13 +257,16 @@ def approx_monthly_active_patrons(loans_clean: DataFrame, rsd: float = 0.01) ->
 def book_availability(staging: DataFrame, books_clean: DataFrame) -> DataFrame:
     """Copies on the shelf per book on the run date: stated copies minus loans still out.
 
-    A loan is out while it has no return date.  Open loans are counted per
+    A loan is out while it has no return date, unless its status says Returned
+    (its date is then missing or unreadable); a lost copy counts as out, as it
+    isn't on the shelf.  Open loans are counted per
     book first (a hot book is one row per task), then joined to the cleaned
     books, so every book appears, loaned or not.  ``available`` may be
     negative when the stated copies are fewer than the loans out, and is NULL
     when the copies are unknown.
     """
-    out = staging.filter(F.col("return_date").isNull()).groupBy("book_id").agg(
+    returned = F.coalesce(F.lower(F.trim("status")) == "returned", F.lit(False))
+    out = staging.filter(F.col("return_date").isNull() & ~returned).groupBy("book_id").agg(
         F.count(F.lit(1)).alias("on_loan")
     )
     joined = books_clean.select("book_id", "title", "total_copies").join(out, "book_id", "left")
@@ -277,3 +280,58 @@ def book_availability(staging: DataFrame, books_clean: DataFrame) -> DataFrame:
         available.alias("available"),
         F.coalesce(available <= 0, F.lit(False)).alias("fully_loaned"),
     )
+
+
+def patron_return_punctuality(loans_clean: DataFrame, patrons_clean: DataFrame, as_of=None) -> DataFrame:
+    """Per patron, the share of loans returned over the trailing year that came back after the due date.
+
+    Loans are counted per patron first, so a patron with very many loans is a
+    few rows when the names are joined.  Returned on the due date is on time,
+    and so is a loan without a due date.
+    """
+    t = today(as_of)
+    in_year = (F.col("return_date") > F.add_months(t, -12)) & (F.col("return_date") <= t)
+    late = F.coalesce(F.col("return_date") > F.col("due_date"), F.lit(False))
+    counts = loans_clean.filter(in_year).groupBy("patron_id").agg(
+        F.count(F.lit(1)).alias("returned_loans"), F.count_if(late).alias("late_returns")
+    )
+    return counts.join(patrons_clean.select("patron_id", F.col("name").alias("patron_name")), "patron_id").select(
+        "patron_id", "patron_name", "returned_loans", "late_returns",
+        (F.col("late_returns") / F.col("returned_loans")).alias("late_share"),
+    )
+
+
+def peak_copies_on_loan(loans_clean: DataFrame, books_clean: DataFrame, as_of=None) -> DataFrame:
+    """Per book, the most copies out on one day and the days with more out than the library owns.
+
+    A loan is out from its loan date up to the day before its return, or
+    through the run date while it hasn't come back; one marked Returned without
+    a date is left out.  Loans become a +1 and a -1 that are summed per book
+    and day first, so the running total has at most one row for each day of
+    the calendar, however often a book is borrowed.
+    """
+    t = today(as_of)
+    start = F.to_date("loan_timestamp")
+    end = F.least(F.coalesce("return_date", F.date_add(t, 1)), F.date_add(t, 1))
+    known = F.col("return_date").isNotNull() | ~F.coalesce(F.col("status") == "Returned", F.lit(False))
+    out = loans_clean.filter(known & (start < end))
+    steps = out.select("book_id", F.explode(F.array(
+        F.struct(start.alias("day"), F.lit(1).alias("step")), F.struct(end.alias("day"), F.lit(-1).alias("step"))
+    )).alias("s")).groupBy("book_id", F.col("s.day").alias("day")).agg(F.sum("s.step").alias("step"))
+    by_day = Window.partitionBy("book_id").orderBy("day")
+    levels = steps.select(
+        "book_id", "day", F.sum("step").over(by_day).alias("on_loan"),
+        F.datediff(F.lead("day").over(by_day), "day").alias("days"),
+    )
+    short = (F.col("on_loan") > 0) & (F.col("on_loan") > F.col("total_copies"))
+    return (
+        levels.join(books_clean.select("book_id", "title", "total_copies"), "book_id")
+        .groupBy("book_id", "title", "total_copies")
+        .agg(
+            F.max("on_loan").alias("peak_on_loan"),
+            F.max_by("day", F.struct("on_loan", -F.datediff("day", F.lit("1970-01-01")))).alias("peak_date"),
+            F.sum(F.when(short, F.col("days")).otherwise(0)).alias("__short"),
+        )
+        .select("book_id", "title", "total_copies", "peak_on_loan", "peak_date",
+                F.when(F.col("total_copies").isNotNull(), F.col("__short")).alias("days_short"))
+    )

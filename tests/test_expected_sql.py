@@ -71,6 +71,11 @@ CASES = {
     "summary_report": (lambda m, s, b: marts.summary_report(m.fact, m.as_of), sql.SUMMARY_REPORT_SQL),
     "book_availability": (lambda m, s, b: reports.book_availability(m.staging, m.books_clean),
                           sql.BOOK_AVAILABILITY_SQL),
+    "patron_return_punctuality": (
+        lambda m, s, b: reports.patron_return_punctuality(m.loans_clean, m.patrons_clean, m.as_of),
+        sql.PATRON_RETURN_PUNCTUALITY_SQL),
+    "peak_copies_on_loan": (lambda m, s, b: reports.peak_copies_on_loan(m.loans_clean, m.books_clean, m.as_of),
+                            sql.PEAK_COPIES_ON_LOAN_SQL),
 }
 
 _MARTS: dict = {}

@@ -3,9 +3,12 @@
 import collections
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from circdesk.plans.incremental import IncrementalRefresh, split_in_landing_order
 from circdesk.plans.mart import LibraryMart
-from circdesk.sources.tables import read_raw
+from circdesk.sources.tables import RawExtracts, read_raw
 
 TABLES = {
     "staging_data": "staging",
@@ -24,18 +27,43 @@ def _bag(df, cols):
     )
 
 
-def test_batches_in_reverse_order_with_a_restart(spark, data_dir, scratch):
-    raw = read_raw(spark, os.path.join(data_dir, "sf0.001"))
-    full = LibraryMart(raw)
-    job = IncrementalRefresh(spark, f"{scratch}/mart")
-    batches = split_in_landing_order(raw, 3)
-    # The newest rows land first, so earlier loans arrive later and keys renumber.
-    assert job.process("c", batches[2])
-    # A stop after landing part of batch "b": the restart replaces that attempt.
-    job._land("b", "loans", batches[1].loans)
-    assert job.process("b", batches[1])
-    assert job.process("a", batches[0])
-    assert not job.process("b", batches[1])
+def _same_as_full(job, full):
     for name, attr in TABLES.items():
         expected = getattr(full, attr)
         assert _bag(job.table(name), expected.columns) == _bag(expected, expected.columns), name
+
+
+def test_a_stop_before_any_step_is_made_good(spark, data_dir, scratch, monkeypatch):
+    """The newest rows land first, so keys renumber; the second batch stops three times on its way."""
+    raw = read_raw(spark, os.path.join(data_dir, "sf0.001"))
+    job = IncrementalRefresh(spark, f"{scratch}/mart", buckets=8)
+    first, second = split_in_landing_order(raw, 2)
+    assert job.process("b", second)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    for step in ("_restage", "_refact", "_remart"):
+        with monkeypatch.context() as patched:
+            patched.setattr(job, step, stop)
+            with pytest.raises(InterruptedError):
+                job.process("a", first)
+    assert job.process("a", first)
+    assert not job.process("b", second)
+    _same_as_full(job, LibraryMart(raw))
+
+
+def test_a_book_that_arrives_late_and_a_loan_that_goes(spark, data_dir, scratch):
+    """One batch brings only a missing book; another an earlier copy of a loan without a book, which removes the loan."""
+    raw = read_raw(spark, os.path.join(data_dir, "sf0.001"))
+    loans = raw.loans.filter("book_id is not null and src_rowid > 5").orderBy("src_rowid").limit(12)
+    loans = spark.createDataFrame(loans.collect(), raw.loans.schema)
+    one = loans.first()
+    gone = spark.createDataFrame([{**one.asDict(), "book_id": None, "src_rowid": 0}], raw.loans.schema)
+    late = raw.books.filter(F.col("book_id") == loans.collect()[7]["book_id"])
+    rest = raw.books.exceptAll(late)
+    job = IncrementalRefresh(spark, f"{scratch}/mart", buckets=16)
+    job.process("1", RawExtracts(rest, raw.patrons, loans))
+    job.process("2", RawExtracts(late, raw.patrons.limit(0), loans.limit(0)))
+    job.process("3", RawExtracts(late.limit(0), raw.patrons.limit(0), gone))
+    _same_as_full(job, LibraryMart(RawExtracts(raw.books, raw.patrons, loans.unionByName(gone))))
