@@ -137,9 +137,10 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort one range of suffixes and keep the runs that are repeated or need a closer look."""
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
+    held = list(batches)
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     suffix, around = (table[c].to_numpy() for c in ("suffix", "around"))
     order = multikey_quicksort([suffix, around])
     twice, look = _settled(suffix[order], around[order])
