@@ -22,9 +22,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from circdesk.llm.hashing import slices
 
 _PHRASE = re.compile(r"[^ .,;:!?|]{0,12} ?[^ .,;:!?|]{0,12}[ .,;:!?|]*")
 _CODE = 4  # characters of a phrase's hash: 24 bits
@@ -117,19 +120,25 @@ def likeness(a: str, b: str) -> float:
     return (same + 2 * _in_common(*rest)) / total
 
 
-@partial(F.pandas_udf, returnType=StringType())
-def _fingerprints(texts: pd.Series) -> pd.Series:
-    return texts.map(fingerprint)
-
-
 @partial(F.pandas_udf, returnType=DoubleType())
 def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([likeness(x or fingerprint(""), y or fingerprint("")) for x, y in zip(a, b)], dtype="float64")
 
 
-def fingerprint_column(text: str | Column) -> Column:
-    """Fingerprint of a text column; a null text has that of the empty text."""
-    return _fingerprints(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """Replace text columns by fingerprints; ``texts`` maps each fingerprint's name to its text column.
+
+    A null text has the fingerprint of the empty text.  Other columns stay.
+    """
+    kept = [f for f in rows.schema if f.name not in texts.values()]
+    schema = StructType([*kept, *(StructField(name, StringType()) for name in texts)])
+
+    def run(batches: Iterator[pa.RecordBatch]):
+        for part in slices(batches):
+            marks = [pa.array(map(fingerprint, part[text].to_pylist()), pa.string()) for text in texts.values()]
+            yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), *marks], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
 
 
 def likeness_column(a: str | Column, b: str | Column) -> Column:
