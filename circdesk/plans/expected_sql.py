@@ -491,5 +491,5 @@ PEAK_COPIES_ON_LOAN_SQL = _with(
 SELECT b.book_id, b.title, b.total_copies, max(n) AS peak_on_loan, min(day) FILTER (WHERE n = peak) AS peak_date,
        CASE WHEN b.total_copies IS NOT NULL THEN count(*) FILTER (WHERE n > b.total_copies) END AS days_short
 FROM (SELECT *, max(n) OVER (PARTITION BY book_id) AS peak FROM levels) l JOIN clean_books b ON l.book_id = b.book_id
-GROUP BY b.book_id, b.title, b.total_copies""".lstrip(),
-).replace("\n, loan_days", ", loan_days")
+GROUP BY b.book_id, b.title, b.total_copies""",
+)
