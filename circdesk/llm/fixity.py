@@ -9,6 +9,8 @@ down only the branches that differ and ends at the damaged records.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,15 +18,14 @@ from circdesk.config import checkpointed
 
 # Bytes of the smallest range, and the ranges that one range of the next level holds.
 LEAF_BYTES, FANOUT = 1 << 16, 16
+# Copies of one record that are placed together.
+COPIES = 1000
 
 
-def warc_records(pages: DataFrame, archives: int) -> DataFrame:
-    """Write pages (``page_id, url, html``) as WARC resource records: ``archive, offset, record_id, record``.
+def warc_records(pages: DataFrame) -> DataFrame:
+    """Write pages (``page_id, url, html``) as WARC resource records: ``record_id, record``, with the record's bytes.
 
-    ``record`` holds the record's bytes and ``offset`` its place in the
-    archive's file.  Pages are dealt over ``archives`` files by their content;
-    choose the number so that a file stays near 1 GB.  Null urls and pages
-    count as empty; repeated rows are records of their own.
+    Null urls and pages count as empty; repeated rows are records of their own.
     """
     body = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
@@ -35,12 +36,32 @@ def warc_records(pages: DataFrame, archives: int) -> DataFrame:
         F.lit(">\r\nWARC-Payload-Digest: sha256:"), F.sha2("body", 256),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length("body").cast("string"), F.lit("\r\n\r\n"),
     )
-    records = pages.select(
-        F.pmod(F.xxhash64("record_id", "url"), F.lit(archives)).cast("int").alias("archive"), "record_id",
-        F.concat(F.encode(head, "UTF-8"), "body", F.encode(F.lit("\r\n\r\n"), "UTF-8")).alias("record"),
+    return pages.select("record_id", F.concat(F.encode(head, "UTF-8"), "body", F.encode(F.lit("\r\n\r\n"), "UTF-8")).alias("record"))
+
+
+def archive_index(records: DataFrame, file_bytes: int = 1 << 30) -> DataFrame:
+    """Place records in archive files of about ``file_bytes``: adds ``archive`` and ``offset``.
+
+    Takes ``record_id, size, sha256`` and any further columns, but not the
+    records' bytes, so only short rows are shuffled.  Copies of a row are
+    counted first and dealt out in runs of ``COPIES`` at most, so a record that
+    makes up much of the archive still spreads over its files.
+    """
+    columns = records.columns
+    counted = checkpointed(records.groupBy(*columns).agg(F.count("*").alias("n")), "fixity")
+    files = max(1, math.ceil((counted.agg(F.sum(F.col("size") * F.col("n"))).first()[0] or 0) / file_bytes))
+    runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / COPIES))))
+    runs = runs.withColumns({
+        "copies": F.least(F.lit(COPIES), F.col("n") - F.col("run") * COPIES),
+        "archive": F.pmod(F.xxhash64("record_id", "sha256", "run"), F.lit(files)).cast("int"),
+    })
+    before = Window.partitionBy("archive").orderBy("record_id", "sha256", "run").rowsBetween(Window.unboundedPreceding, -1)
+    placed = runs.withColumn("first", F.coalesce(F.sum(F.col("size") * F.col("copies")).over(before), F.lit(0)))
+    return checkpointed(
+        placed.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
+        .select(*columns, "archive", (F.col("first") + F.col("copy") * F.col("size")).alias("offset")),
+        "fixity",
     )
-    before = Window.partitionBy("archive").orderBy("record_id", F.sha2("record", 256)).rowsBetween(Window.unboundedPreceding, -1)
-    return records.withColumn("offset", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)))
 
 
 def _nodes(children: DataFrame, node: Column) -> DataFrame:
@@ -57,7 +78,7 @@ def hash_tree(records: DataFrame, levels: int) -> list[DataFrame]:
     A range begins at most ``LEAF_BYTES`` records, so no node gathers an
     unbounded list.  Records at the same offset of an archive hash together.
     """
-    at = records.select("archive", F.col("offset").alias("node"), F.sha2(F.col("record"), 256).alias("hash"))
+    at = records.select("archive", F.col("offset").alias("node"), F.col("sha256").alias("hash"))
     tree = [checkpointed(at, "fixity")]
     tree.append(checkpointed(_nodes(tree[0], F.floor(F.col("node") / LEAF_BYTES)), "fixity"))
     for _ in range(levels - 1):
@@ -68,9 +89,9 @@ def hash_tree(records: DataFrame, levels: int) -> list[DataFrame]:
 def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records at which two replicas differ: ``archive, offset, problem, expected, found``.
 
-    Both have ``archive, offset, record``.  ``problem`` is ``changed``,
+    Both have ``archive, offset, sha256``, the hash of the record there.  ``problem`` is ``changed``,
     ``missing`` (from the replica) or ``added``; ``expected`` and ``found`` are
-    SHA-256 hashes.  A null record differs from any other.  Equal replicas,
+    the hashes.  A null hash differs from any other.  Equal replicas,
     empty ones included, give no rows.
     """
     largest = max(d.agg(F.max("offset")).first()[0] or 0 for d in (original, replica))
