@@ -127,7 +127,7 @@ def approx_summary_report(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_datamart(spark: SparkSession, base: str) -> DataFrame:
     """Counts the mart tables against staging and stores the record; returns it."""
     m = _mart(spark, base)
-    record = marts.reconcile_datamart(m.staging, m.dim_book, m.dim_patron, m.dim_date, m.fact)
+    record = marts.reconcile_datamart(m.staging, m.dim_book, m.dim_patron, m.dim_date, m.fact_beside_staging)
     out = new_run_dir(spark, "validation")
     record.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -207,7 +207,7 @@ def sql_over_mart(spark: SparkSession, base: str, name: str = "overdue_by_genre_
     m = _mart(spark, base)
     tables = {
         "staging_data": m.staging, "Dim_Date": m.dim_date, "Dim_Book": m.dim_book, "Dim_Patron": m.dim_patron,
-        "Fact_Loan_Transactions": m.fact, "Loan_Performance_Mart": m.performance_mart,
+        "Fact_Loan_Transactions": m.fact_beside_staging, "Loan_Performance_Mart": m.performance_mart,
         "Monthly_KPI_Summary": m.kpi,
     }
     return run_named_sql(spark, tables, name, args)
@@ -287,7 +287,7 @@ def overdue_risk_scores(spark: SparkSession, base: str) -> DataFrame:
     from circdesk.plans import models
 
     m = _mart(spark, base)
-    return models.overdue_risk_scores(m.staging, m.fact, m.as_of, {"book_id": m.hot.book_id,
+    return models.overdue_risk_scores(m.staging, m.fact_beside_staging, m.as_of, {"book_id": m.hot.book_id,
                                                                     "patron_id": m.hot.patron_id})
 
 

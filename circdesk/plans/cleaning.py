@@ -52,7 +52,7 @@ def clean_patrons(patrons: DataFrame) -> DataFrame:
     )
 
 
-def loans_before_key_check(loans: DataFrame, keep_row_order: bool = False) -> DataFrame:
+def loans_before_key_check(loans: DataFrame) -> DataFrame:
     """Steps 1-3 of loan cleaning: first row per id, required fields, parsed dates.
 
     The dates are parsed and the required-field test is taken on the raw text
@@ -75,8 +75,7 @@ def loans_before_key_check(loans: DataFrame, keep_row_order: bool = False) -> Da
         present.alias("__present"),
     )
     first = keep_first(parsed, ["loan_id"], [F.col(ROW_ORDER)])
-    extra = [ROW_ORDER] if keep_row_order else []
-    return first.filter(F.col("__present")).select(*CLEAN_LOAN_COLUMNS, *extra)
+    return first.filter(F.col("__present")).select(*CLEAN_LOAN_COLUMNS)
 
 
 def loan_ids_before_key_check(loans: DataFrame) -> DataFrame:
@@ -121,12 +120,15 @@ def orphan_count(loans: DataFrame, books_clean: DataFrame, patrons_clean: DataFr
                  hot: LoanHotKeys | None = None) -> DataFrame:
     """Loans removed by the key check (step 4), each counted once even if both ids are unknown.
 
-    The rows after step 3 minus the rows that survive step 4, computed as two
-    global counts in one job.
+    Only the ids of the loans after step 3 are joined, each to the ids known.
     """
-    before = loans_before_key_check(loans).agg(F.count(F.lit(1)).alias("n"))
-    after = clean_loans(loans, books_clean, patrons_clean, hot).select(F.count(F.lit(1))).scalar()
-    return before.select((F.col("n") - after).cast("long").alias("orphan_loans"))
+    hot = hot or loan_hot_keys(loans)
+    known = loan_ids_before_key_check(loans)
+    for parent, key in ((books_clean, "book_id"), (patrons_clean, "patron_id")):
+        ids = parent.select(key, F.lit(True).alias(f"__known_{key}"))
+        known = skew_join(known, ids, key, "left", hot=getattr(hot, key), right_unique=True)
+    unknown = F.col("__known_book_id").isNull() | F.col("__known_patron_id").isNull()
+    return known.agg(F.count_if(unknown).alias("orphan_loans"))
 
 
 def quarantine_rejected_loans(

@@ -67,45 +67,38 @@ class LibraryMart:
         return self.spark.read.parquet(path)
 
     @cached_property
-    def loans_step3(self) -> DataFrame:
-        """Loans after de-duplication, required fields and date parsing (cleaning steps 1-3)."""
-        return cleaning.loans_before_key_check(self.raw.loans)
-
-    @cached_property
-    def _clean_loan_ids(self) -> DataFrame:
-        """``(loan_id, book_id, patron_id)`` of the cleaned loans, found on narrow columns only."""
-        ids = cleaning.loan_ids_before_key_check(self.raw.loans)
-        known = skew_join(ids, self.books_clean.select("book_id"), "book_id", "left_semi", hot=self.hot.book_id)
-        known = skew_join(known, self.patrons_clean.select("patron_id"), "patron_id", "left_semi",
-                          hot=self.hot.patron_id)
-        # Both dimensions read these ids: store the three columns once.
-        return self._stored(known, "clean_loan_ids")
+    def stored_loans(self) -> DataFrame:
+        """The cleaned loans, stored: keys, figures, the fact and staging all start from this table."""
+        return self._stored(self.loans_clean, "cleaned/loans")
 
     @cached_property
     def _book_lookup(self) -> DataFrame:
         """Loaned books with their key and every attribute staging needs; one row per book."""
-        keys = star.first_loan_keys(self._clean_loan_ids.select("loan_id", "book_id"), "book_id", "book_key")
+        keys = star.first_loan_keys(self.stored_loans, "book_id", "book_key")
         attrs = self.books_clean.select("book_id", "title", "genre", "author")
         return self._stored(keys.join(attrs, "book_id"), "book_lookup")
 
     @cached_property
     def _patron_lookup(self) -> DataFrame:
-        keys = star.first_loan_keys(self._clean_loan_ids.select("loan_id", "patron_id"), "patron_id", "patron_key")
+        keys = star.first_loan_keys(self.stored_loans, "patron_id", "patron_key")
         attrs = self.patrons_clean.select("patron_id", "name", "membership_date")
         return self._stored(keys.join(attrs, "patron_id"), "patron_lookup")
 
+    def _with_lookups(self, book_columns: list[str], patron_columns: list[str]) -> DataFrame:
+        """The cleaned loans with columns of their book's and patron's lookup."""
+        with_book = skew_join(self.stored_loans, self._book_lookup.select("book_id", *book_columns), "book_id", "inner",
+                              hot=self.hot.book_id, right_unique=True)
+        return skew_join(with_book, self._patron_lookup.select("patron_id", *patron_columns), "patron_id", "inner",
+                         hot=self.hot.patron_id, right_unique=True)
+
     @cached_property
     def keyed_staging(self) -> DataFrame:
         """Repaired staging with both surrogate keys, stored.
 
-        Inner joins of the cleaned loans (steps 1-3) to the keyed lookups do the
-        key check and attach attributes and keys at once, so the fact is a
-        projection of this table rather than two more joins of every loan.
+        One pair of joins attaches attributes and keys at once, so a fact built
+        beside staging is a projection of this table.
         """
-        with_book = skew_join(self.loans_step3, self._book_lookup, "book_id", "inner", hot=self.hot.book_id,
-                              right_unique=True)
-        joined = skew_join(with_book, self._patron_lookup, "patron_id", "inner", hot=self.hot.patron_id,
-                           right_unique=True)
+        joined = self._with_lookups(["title", "genre", "author", "book_key"], ["name", "membership_date", "patron_key"])
         return self._stored(staging.repaired_staging_columns(joined, self.as_of), "keyed_staging")
 
     @cached_property
@@ -113,22 +106,13 @@ class LibraryMart:
         """Repaired staging: one row per cleaned loan."""
         return self.keyed_staging.select(*staging.STAGING_COLUMNS)
 
-    @cached_property
-    def _clean_loans_keyless(self) -> DataFrame:
-        """Cleaned loans without parent attributes: cleaning steps 1-3 restricted to the stored clean ids.
-
-        Steps 1-3 leave the rows partitioned by ``loan_id``, so the join to the
-        narrow id list shuffles only the ids.
-        """
-        return self.loans_step3.join(self._clean_loan_ids.select("loan_id"), "loan_id", "left_semi")
-
     @cached_property
     def dim_date(self) -> DataFrame:
         """Calendar from the earliest loan, due, return or borrower membership date; no dimension needed."""
-        loans = self._clean_loans_keyless.agg(
+        loans = self.stored_loans.agg(
             F.least(F.min(F.to_date("loan_timestamp")), F.min("due_date"), F.min("return_date")).alias("__l")
         )
-        borrowers = self._clean_loan_ids.select("patron_id").distinct()
+        borrowers = self.stored_loans.select("patron_id").distinct()
         members = self.patrons_clean.join(borrowers, "patron_id", "left_semi").agg(
             F.min("membership_date").alias("__m")
         )
@@ -138,7 +122,7 @@ class LibraryMart:
     @cached_property
     def fact_measures(self) -> DataFrame:
         """Fact rows with the keys left NULL: enough for library-wide figures by date."""
-        rows = self._clean_loans_keyless.withColumns(
+        rows = self.stored_loans.withColumns(
             {"book_key": F.lit(None).cast("long"), "patron_key": F.lit(None).cast("long")}
         )
         return star.fact_columns(rows, self.as_of)
@@ -154,6 +138,12 @@ class LibraryMart:
 
     @cached_property
     def fact(self) -> DataFrame:
+        """The fact for reports that don't read staging: loans joined to their keys alone."""
+        return star.fact_columns(self._with_lookups(["book_key"], ["patron_key"]), self.as_of)
+
+    @cached_property
+    def fact_beside_staging(self) -> DataFrame:
+        """The same fact as a projection of the stored staging, for jobs that need both."""
         return star.fact_columns(self.keyed_staging, self.as_of)
 
     @cached_property

@@ -76,18 +76,19 @@ def daily_full_refresh(raw: RawExtracts, out: str, as_of=DEFAULT_AS_OF) -> DataF
     star schema, both marts, the dated summary report and the dated
     reconciliation record.  Returns the reconciliation rows.
 
-    Surrogate keys are assigned from the narrow ids of the cleaned loans
-    first, so one pair of joins yields staging rows that already carry their
-    keys and the fact is a projection of them (``LibraryMart``).
+    The loans are cleaned once.  Surrogate keys are assigned first, so one pair
+    of joins yields staging rows that already carry their keys and the fact is
+    a projection of them (``LibraryMart``).
     """
     from circdesk.plans.mart import LibraryMart
 
     spark = raw.books.sparkSession
     checks.validate_extraction(raw)
-    mart = LibraryMart(raw, as_of, store=f"{out}/_work")
-    books_c = _stored(spark, mart.books_clean, f"{out}/cleaned/books")
-    patrons_c = _stored(spark, mart.patrons_clean, f"{out}/cleaned/patrons")
-    loans_c = _stored(spark, cleaning.clean_loans(raw.loans, books_c, patrons_c, mart.hot), f"{out}/cleaned/loans")
+    mart = LibraryMart(raw, as_of, store=out)
+    # All later layers start from the stored tables.
+    books_c = mart.books_clean = _stored(spark, mart.books_clean, f"{out}/cleaned/books")
+    patrons_c = mart.patrons_clean = _stored(spark, mart.patrons_clean, f"{out}/cleaned/patrons")
+    loans_c = mart.stored_loans
     write_table(cleaning.quarantine_rejected_loans(raw.loans, books_c, patrons_c, mart.hot),
                 f"{out}/cleaned/loans_rejected")
     write_table(checks.post_clean_quality_report(books_c, patrons_c, loans_c), f"{out}/quality/post_clean")
@@ -98,7 +99,7 @@ def daily_full_refresh(raw: RawExtracts, out: str, as_of=DEFAULT_AS_OF) -> DataF
         "Dim_Date": _stored(spark, star.build_dim_date(stage, as_of), f"{out}/Dim_Date"),
         "Dim_Book": _stored(spark, mart.dim_book, f"{out}/Dim_Book"),
         "Dim_Patron": _stored(spark, mart.dim_patron, f"{out}/Dim_Patron"),
-        "Fact_Loan_Transactions": _stored(spark, mart.fact, f"{out}/Fact_Loan_Transactions"),
+        "Fact_Loan_Transactions": _stored(spark, mart.fact_beside_staging, f"{out}/Fact_Loan_Transactions"),
     }
     f, d = tables["Fact_Loan_Transactions"], tables["Dim_Date"]
     write_table(marts.loan_performance_mart(f, d), f"{out}/Loan_Performance_Mart")

@@ -82,11 +82,8 @@ def daily_desk_counts(stream: DataFrame) -> DataFrame:
     the day they happened.
     """
     ev = stream.withColumn("activity_date", F.to_date("event_time"))
-    tags = [("event", F.col("event_id").cast("string")), ("loan", F.col("loan_id")), ("book", F.col("book_id"))]
-    tagged = None
-    for tag, ident in tags:
-        part = ev.select("activity_date", "event_type", F.lit(tag).alias("tag"), ident.alias("ident"))
-        tagged = part if tagged is None else tagged.unionByName(part)
+    tags = [F.struct(F.lit(t).alias("tag"), F.col(f"{t}_id").cast("string").alias("ident")) for t in ("event", "loan", "book")]
+    tagged = ev.select("activity_date", "event_type", F.inline(F.array(*tags)))
     return (
         tagged.dropDuplicates(["activity_date", "event_type", "tag", "ident"])
         .groupBy("activity_date", "event_type")
