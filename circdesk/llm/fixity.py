@@ -64,6 +64,12 @@ def archive_index(records: DataFrame, file_bytes: int = 1 << 30) -> DataFrame:
     )
 
 
+def stored_records(records: DataFrame, index: DataFrame) -> DataFrame:
+    """``record_id, archive, offset, record``: the bytes at each place of ``index``, which has the records' ``sha256``."""
+    different = records.select(F.sha2("record", 256).alias("sha256"), "record").dropDuplicates(["sha256"])
+    return checkpointed(index.join(different, "sha256").select("record_id", "archive", "offset", "record"), "fixity")
+
+
 def _nodes(children: DataFrame, node: Column) -> DataFrame:
     """Join nodes into those of the next level, in the order of their offsets."""
     ordered = F.array_sort(F.collect_list(F.struct("node", "hash")))
@@ -89,11 +95,16 @@ def hash_tree(records: DataFrame, levels: int) -> list[DataFrame]:
 def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records at which two replicas differ: ``archive, offset, problem, expected, found``.
 
-    Both have ``archive, offset, sha256``, the hash of the record there.  ``problem`` is ``changed``,
+    Both have ``archive, offset`` and ``record``, the bytes there, which are hashed here; a side known only by
+    an earlier list of hashes has ``sha256`` in place of ``record``.  ``problem`` is ``changed``,
     ``missing`` (from the replica) or ``added``; ``expected`` and ``found`` are
     the hashes.  A null hash differs from any other.  Equal replicas,
     empty ones included, give no rows.
     """
+    original, replica = (
+        checkpointed(d.select("archive", "offset", F.sha2("record", 256).alias("sha256")), "fixity") if "record" in d.columns else d
+        for d in (original, replica)
+    )
     largest = max(d.agg(F.max("offset")).first()[0] or 0 for d in (original, replica))
     levels = 1
     while largest // (LEAF_BYTES * FANOUT ** (levels - 1)):
