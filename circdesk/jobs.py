@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circdesk.config import DEFAULT_AS_OF, new_run_dir
-from circdesk.plans import activity, checks, cleaning, estimates, marts, refresh, reports, staging
+from circdesk.operators.quality import QualityGateError
+from circdesk.plans import activity, checks, cleaning, estimates, marts, publishing, refresh, reports, staging
 from circdesk.plans.mart import LibraryMart
 from circdesk.plans.sql_reports import run_named_sql
 from circdesk.plans.synth import seed_loans as _seed_loans
-from circdesk.sources.tables import read_raw, read_source, source_path
+from circdesk.plans.versions import MartVersions
+from circdesk.sources.catalog import register_table
+from circdesk.sources.tables import RawExtracts, read_raw, read_source, source_path
 from circdesk.streaming import activity as streams
 
 
@@ -58,8 +61,10 @@ def validate_extraction(spark: SparkSession, base: str) -> DataFrame:
     return checks.validate_extraction(read_raw(spark, base))
 
 
-def check_row_count(spark: SparkSession, base: str, expected: int = 0) -> DataFrame:
-    return checks.check_row_count(read_source(spark, base, "loans"), "loans", expected)
+def check_row_count(spark: SparkSession, base: str, expected: int = 0, enforce: bool = False) -> DataFrame:
+    """Compares the loans with an expected count; with ``enforce``, another count ends the run with an error."""
+    check = checks.enforce_row_count if enforce else checks.check_row_count
+    return check(read_source(spark, base, "loans"), "loans", expected)
 
 
 def quality_gate(spark: SparkSession, base: str) -> DataFrame:
@@ -220,8 +225,28 @@ def daily_full_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def strict_full_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Raises ``QualityGateError`` when a raw table fails the gate (books do on repeated ids)."""
-    return refresh.strict_full_refresh(read_raw(spark, base), new_run_dir(spark, "strict"), as_of)
+    """Runs the strict job until it succeeds or its quality gate ends it; returns the gate's stored rows."""
+    out = new_run_dir(spark, "strict")
+    try:
+        return refresh.strict_full_refresh(read_raw(spark, base), out, as_of)
+    except QualityGateError:
+        return spark.read.parquet(f"{out}/{refresh.GATE_ROWS}")
+
+
+def atomic_refresh(spark: SparkSession, base: str, previous_as_of="2025-06-30 12:00:00", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refreshes the mart for two run times, each as one version, and counts what the second changed."""
+    versions = MartVersions(spark, new_run_dir(spark, "versions"))
+    raw = read_raw(spark, base)
+    before = versions.refresh(raw, previous_as_of)
+    return versions.changes(before, versions.refresh(raw, as_of))
+
+
+def publish_mart_tables(spark: SparkSession, base: str, source: str = "library_source", target: str = "library_mart",
+                        as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Registers the extracts by name in ``source``, then publishes the mart's tables in ``target``."""
+    for name in RawExtracts._fields:
+        register_table(spark, source, name, source_path(base, name))
+    return publishing.publish_mart_tables(spark, source, target, new_run_dir(spark, "published"), as_of)
 
 
 def extract_snapshots(spark: SparkSession, base: str) -> DataFrame:

@@ -10,18 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circdesk.config import DEFAULT_AS_OF, as_of_text
 from circdesk.plans import checks, cleaning, marts, star, staging
+from circdesk.plans.mart import LibraryMart
 from circdesk.sources.csv import read_csv_snapshot, write_csv_snapshot
-from circdesk.sources.schemas import BOOKS, LOANS, PATRONS
-from circdesk.sources.sinks import overwrite_partitions, write_table
+from circdesk.sources.schemas import PATRONS
+from circdesk.sources.sinks import overwrite_partitions, write_counted, write_table
 from circdesk.sources.tables import RawExtracts
 
 MART_TABLES = ("Dim_Date", "Dim_Book", "Dim_Patron", "Fact_Loan_Transactions", "Loan_Performance_Mart",
                "Monthly_KPI_Summary")
+# Where a strict run keeps the rows of its quality gate.
+GATE_ROWS = "quality/gate"
 
 
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -36,16 +40,11 @@ def _run_date(as_of) -> dt.date:
 def extract_snapshots(raw: RawExtracts, out: str) -> DataFrame:
     """Land each raw table as a headed CSV snapshot under ``<out>/<table>``, replacing the previous one.
 
-    Returns one row per table with the number of rows written (read back from
-    the snapshot).
+    Returns one row per table with the number of rows written, counted while
+    they are written.
     """
     spark = raw.books.sparkSession
-    rows = []
-    for name, df, schema in (("books", raw.books, BOOKS), ("patrons", raw.patrons, PATRONS),
-                             ("loans", raw.loans, LOANS)):
-        path = f"{out}/{name}"
-        write_csv_snapshot(df, path)
-        rows.append((name, read_csv_snapshot(spark, path, schema).count()))
+    rows = [(name, write_csv_snapshot(getattr(raw, name), f"{out}/{name}")) for name in ("books", "patrons", "loans")]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -68,6 +67,29 @@ def store_dated(df: DataFrame, path: str) -> None:
     overwrite_partitions(df, path, ["run_date"])
 
 
+def write_mart_tables(mart: LibraryMart, out: str) -> dict[str, int]:
+    """Write staging, the star schema and both marts to ``<out>/<table>``; return each table's rows.
+
+    Rows are counted while they are written.  The marts start from the stored
+    fact and calendar.
+    """
+    spark = mart.spark
+    layers = {
+        "staging_data": lambda: mart.staging,
+        "Dim_Date": lambda: mart.dim_date,
+        "Dim_Book": lambda: mart.dim_book,
+        "Dim_Patron": lambda: mart.dim_patron,
+        "Fact_Loan_Transactions": lambda: mart.fact_beside_staging,
+        "Loan_Performance_Mart": lambda: marts.loan_performance_mart(stored("Fact_Loan_Transactions"), stored("Dim_Date")),
+        "Monthly_KPI_Summary": lambda: marts.monthly_kpi_summary(stored("Fact_Loan_Transactions"), stored("Dim_Date")),
+    }
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(f"{out}/{name}")
+
+    return {name: write_counted(layer(), f"{out}/{name}") for name, layer in layers.items()}
+
+
 def daily_full_refresh(raw: RawExtracts, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The daily job in repair mode: clean the extracts, rebuild every layer, reconcile, report.
 
@@ -80,8 +102,6 @@ def daily_full_refresh(raw: RawExtracts, out: str, as_of=DEFAULT_AS_OF) -> DataF
     of joins yields staging rows that already carry their keys and the fact is
     a projection of them (``LibraryMart``).
     """
-    from circdesk.plans.mart import LibraryMart
-
     spark = raw.books.sparkSession
     checks.validate_extraction(raw)
     mart = LibraryMart(raw, as_of, store=out)
@@ -93,25 +113,14 @@ def daily_full_refresh(raw: RawExtracts, out: str, as_of=DEFAULT_AS_OF) -> DataF
                 f"{out}/cleaned/loans_rejected")
     write_table(checks.post_clean_quality_report(books_c, patrons_c, loans_c), f"{out}/quality/post_clean")
 
-    stage = _stored(spark, mart.staging, f"{out}/staging_data")
-    staging.require_rows(stage)
-    tables = {
-        "Dim_Date": _stored(spark, star.build_dim_date(stage, as_of), f"{out}/Dim_Date"),
-        "Dim_Book": _stored(spark, mart.dim_book, f"{out}/Dim_Book"),
-        "Dim_Patron": _stored(spark, mart.dim_patron, f"{out}/Dim_Patron"),
-        "Fact_Loan_Transactions": _stored(spark, mart.fact_beside_staging, f"{out}/Fact_Loan_Transactions"),
-    }
-    f, d = tables["Fact_Loan_Transactions"], tables["Dim_Date"]
-    write_table(marts.loan_performance_mart(f, d), f"{out}/Loan_Performance_Mart")
-    write_table(marts.monthly_kpi_summary(f, d), f"{out}/Monthly_KPI_Summary")
-
-    run_date = _run_date(as_of)
-    summary = marts.summary_report(f, as_of)
-    store_dated(summary, f"{out}/reports/summary")
-    counts = {name: spark.read.parquet(f"{out}/{name}").count() for name in
-              ("Dim_Book", "Dim_Patron", "Dim_Date", "Fact_Loan_Transactions")}
-    record = marts.reconcile_counts(spark, counts, stage.count())
-    store_dated(record.withColumn("run_date", F.lit(run_date)), f"{out}/validation/reconciliation")
+    counts = write_mart_tables(mart, out)
+    if not counts["staging_data"]:
+        raise staging.StagingEmptyError("staging is empty")
+
+    fact = spark.read.parquet(f"{out}/Fact_Loan_Transactions")
+    store_dated(marts.summary_report(fact, as_of), f"{out}/reports/summary")
+    record = marts.reconcile_counts(spark, counts, counts["staging_data"])
+    store_dated(record.withColumn("run_date", F.lit(_run_date(as_of))), f"{out}/validation/reconciliation")
     return record
 
 
@@ -119,16 +128,17 @@ def strict_full_refresh(raw: RawExtracts, out: str, as_of=DEFAULT_AS_OF) -> Data
     """The daily job in the source's strict order.
 
     Validates the extracts, writes staging from the *uncleaned* extracts, then
-    runs the quality gate, which raises ``QualityGateError`` with the number
-    of failed rules of the first failing table.  Only if every rule passes are
-    the star schema and marts built from that staging.  Returns the gate rows.
+    runs the quality gate and stores its rows.  A failed rule ends the job with
+    ``QualityGateError``, which names the table and its number of failed rules;
+    only if every rule passes are the star schema and marts built from that
+    staging.  Returns the stored gate rows.
     """
     spark = raw.books.sparkSession
     checks.validate_extraction(raw)
     hot = cleaning.loan_hot_keys(raw.loans)
     stage = _stored(spark, staging.load_staging(raw.loans, raw.books, raw.patrons, as_of, hot), f"{out}/staging_data")
     staging.require_rows(stage)
-    gate = checks.enforce_quality_gate(raw)
+    gate = checks.enforce_quality_gate(raw, f"{out}/{GATE_ROWS}")
     build_star(spark, stage, out, as_of, hot)
     return gate
 
@@ -144,15 +154,15 @@ def csv_round_trip(patrons: DataFrame, path: str) -> DataFrame:
 def write_twice(df: DataFrame, target: str, mode: str) -> DataFrame:
     """Write ``df`` twice to an empty ``target`` in ``mode`` and read the target back.
 
-    In ``fail`` mode the second write raises; the error is re-raised after
-    checking that the target still holds the first write.
+    In ``fail`` mode the second write must be refused, which leaves the first
+    one as it is; any other error is raised.
     """
     spark = df.sparkSession
     write_table(df, target, mode)
     try:
         write_table(df, target, mode)
-    except Exception:
-        if mode != "fail":
+    except AnalysisException as error:
+        if mode != "fail" or error.getCondition() != "PATH_ALREADY_EXISTS":
             raise
         return spark.read.parquet(target)
     if mode == "fail":

@@ -47,6 +47,8 @@ def test_gate_raises_with_failed_rule_count_and_writes_no_mart(spark, scratch):
     with pytest.raises(QualityGateError, match="books: 2 failed rules") as err:
         refresh.strict_full_refresh(raw(spark, books=dup), f"{scratch}/out", "2024-03-01 12:00:00")
     assert {r["table_name"] for r in err.value.rows} == {"books"}
+    stored = spark.read.parquet(f"{scratch}/out/{refresh.GATE_ROWS}")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, err.value.rows))
     # Staging is written from the raw extracts before the gate: the repeated book id doubles its loan.
     assert spark.read.parquet(f"{scratch}/out/staging_data").count() == 3
     import os
