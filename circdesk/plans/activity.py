@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from circdesk.config import checkpointed, today
 from circdesk.functions.dates import micros_between
+from circdesk.operators.ranges import RANGE_WIDTH, number_range
 from circdesk.sources.sinks import overwrite_partitions
 
 LOAN_COLUMNS = ("loan_id", "book_id", "patron_id", "loan_timestamp", "due_date", "return_date", "status")
@@ -86,37 +87,26 @@ def merge_activity(loans: DataFrame, activity: DataFrame, as_of=None) -> DataFra
     return merged
 
 
-LOAN_BUCKETS = 64
+def store_loans(loans: DataFrame, path: str, width: int = RANGE_WIDTH) -> None:
+    """Write a loans table by ranges of loan numbers, replacing it."""
+    loans.withColumn("part", number_range("loan_id", width)).write.mode("overwrite").partitionBy("part").parquet(path)
 
 
-def loan_bucket(col: str = "loan_id", buckets: int = LOAN_BUCKETS) -> Column:
-    """Storage bucket of a loan id, so a merge rewrites only the buckets it touches."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def store_loans(loans: DataFrame, path: str, buckets: int = LOAN_BUCKETS) -> None:
-    """Write a loans table partitioned by loan bucket, replacing it."""
-    loans.withColumn("loan_bucket", loan_bucket(buckets=buckets)).write.mode("overwrite").partitionBy(
-        "loan_bucket"
-    ).parquet(path)
-
-
-def upsert_stored_loans(path: str, activity: DataFrame, as_of=None, buckets: int = LOAN_BUCKETS) -> None:
+def upsert_stored_loans(path: str, activity: DataFrame, as_of=None, width: int = RANGE_WIDTH) -> None:
     """Merge the activity feed into the stored loans table at ``path`` in place.
 
-    Only the buckets holding a loan named by an event are read, merged,
-    materialised in the shared checkpoint folder (the table is never
-    overwritten by a plan that still reads it) and rewritten; the rest of the
-    table is untouched.  Re-running with the same events rewrites the same rows.
+    Only the ranges holding a loan named by an event are read, merged and
+    rewritten, so events of recent loans leave older ones alone.  The merged
+    rows are stored in the shared checkpoint folder first: the table is never
+    overwritten by a plan that still reads it.  Re-running with the same events
+    rewrites the same rows.
     """
-    spark = activity.sparkSession
-    touched = activity.select(loan_bucket(buckets=buckets).alias("loan_bucket")).distinct()
-    stored = spark.read.parquet(path)
-    affected = stored.join(F.broadcast(touched), "loan_bucket", "left_semi").drop("loan_bucket")
-    bucket_events = activity.withColumn("loan_bucket", loan_bucket(buckets=buckets))
-    merged = merge_activity(affected, bucket_events.drop("loan_bucket"), as_of)
-    ready = checkpointed(merged.withColumn("loan_bucket", loan_bucket(buckets=buckets)))
-    overwrite_partitions(ready, path, ["loan_bucket"])
+    touched = activity.select(number_range("loan_id", width).alias("part")).distinct()
+    stored = activity.sparkSession.read.parquet(path)
+    affected = stored.join(F.broadcast(touched), "part", "left_semi").drop("part")
+    merged = merge_activity(affected, activity, as_of)
+    ready = checkpointed(merged.withColumn("part", number_range("loan_id", width)))
+    overwrite_partitions(ready, path, ["part"])
 
 
 def read_stored_loans(spark, path: str) -> DataFrame:

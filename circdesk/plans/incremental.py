@@ -1,107 +1,104 @@
 """Incremental refresh: fold newly landed extract rows into the stored mart.
 
-Every stored table is partitioned so a batch rewrites only what it touches:
-
-* landed raw rows, cleaned books and patrons: by a hash bucket of their id;
-* loans after steps 1-3 of cleaning, staging and the fact: by a hash bucket of
-  ``loan_id``;
-* both marts: by loan month.
-
-For each batch the job lands its rows (replacing any earlier attempt of the
-same batch, so a restart after a stop mid-batch gives the same result),
-re-cleans the buckets holding its ids, re-stages the loans whose own rows or
-whose book or patron changed, rebuilds the (small) dimensions -- surrogate
-keys may renumber when a newly landed loan comes first -- rewrites the fact
-buckets whose rows or keys changed, and recomputes the marts for the months of
-the old and new versions of those fact rows.  A processed batch is recorded
-last; a batch already recorded is skipped, so processing it twice changes
-nothing.  After the last batch the tables equal those of a full refresh over
-all rows together.
-
-What a batch changes is stored under the batch's name before the tables it is
-derived from are overwritten.  A restart reads it back, so it goes on from any
-point with the same loans, keys and months still to be updated.
-
-Every rewritten bucket holds one row without an id.  It replaces the files of a
-bucket that has become empty, and readers leave it out.
-
-Each step reads the affected partitions into a stored intermediate before it
-overwrites them, so no write replaces files its own plan still reads.
+Tables with a row for each loan, book or patron are stored by ranges of the
+numbers in their ids (``operators.ranges``).  For each batch the job
+
+1. lands its rows, replacing any earlier attempt of the same batch;
+2. cleans the ranges holding its ids again, and stages the loan ranges whose
+   own rows changed or that name a changed book or patron;
+3. numbers books and patrons by their first loans.  Each loan range keeps the
+   first loan of every id in it, so no loan is read for this;
+4. rewrites the fact of the ranges whose rows or surrogate keys changed;
+5. derives the marts.  Each loan range keeps its loans, days and overdue loans
+   added up per book and month; a month's figures are the sums over the ranges,
+   so the rows that a batch replaces leave them and its new rows join them
+   without a scan of the fact.
+
+A batch of recent loans so rewrites the last ranges and their months only,
+unless it renumbers earlier keys.  Batches may hold any split of the rows and
+come in any order; after the last one the tables equal those of a full refresh.
+
+A processed batch is recorded last; a batch already recorded is skipped.  What
+a batch changes is stored under its name before the tables it is derived from
+are overwritten, so a restart goes on from any point with the same ids and
+months still to be updated.  All else can be repeated.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circdesk.config import DEFAULT_AS_OF, checkpointed
-from circdesk.plans import cleaning, marts, star, staging
+from circdesk.functions.numeric import ratio_or_zero
 from circdesk.operators.joins import skew_join
-from circdesk.sources.sinks import overwrite_partitions, write_table
+from circdesk.operators.keys import dense_keys
+from circdesk.operators.ranges import RANGE_WIDTH, number_range, replace_ranges
+from circdesk.plans import cleaning, marts, star, staging
+from circdesk.sources.sinks import write_table
 from circdesk.sources.tables import RawExtracts
 
-BUCKETS = 64
 _KEYS = {"books": "book_id", "patrons": "patron_id", "loans": "loan_id"}
-_ROW_IDS = {
-    "cleaned/books": "book_id", "cleaned/patrons": "patron_id", "loans_step3": "loan_id",
+# A column that every row of a table stored by ranges has, for leaving out the rows that only mark a range.
+_FILLED = {
+    "landed/books": "batch_id", "landed/patrons": "batch_id", "landed/loans": "batch_id",
+    "cleaned/books": "book_id", "cleaned/patrons": "patron_id", "cleaned/loans": "loan_id",
     "staging_data": "loan_id", "Fact_Loan_Transactions": "loan_id",
+    "named/book_id": "id", "named/patron_id": "id", "first/book_id": "id", "first/patron_id": "id",
+    "sums": "book_id", "Loan_Performance_Mart": "book_key",
 }
+_SUMS = ("loans", "days", "dated", "overdue")
 
 
-def bucket_of(col: str, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _month(year: str = "year", month: str = "month") -> Column:
+    return (F.col(year) * 12 + F.col(month) - 1).cast("long").alias("at_month")
 
 
 class IncrementalRefresh:
     """Stored mart under ``root`` kept current batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, width: int = RANGE_WIDTH):
+        """``width`` is the number of ids in a range; it must stay the same for a stored mart."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.as_of = as_of
-        self.buckets = buckets
+        self.width = width
 
     # -- storage helpers ------------------------------------------------------
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self._path(name)).limit(0).collect()
-            return True
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return False
-            raise
-
     def _read(self, name: str) -> DataFrame | None:
-        if not self._exists(name):
+        try:
+            table = self.spark.read.parquet(self._path(name))
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
-        table = self.spark.read.parquet(self._path(name))
-        return table.filter(F.col(_ROW_IDS[name]).isNotNull()) if name in _ROW_IDS else table
+        return table.filter(F.col(_FILLED[name]).isNotNull()) if name in _FILLED else table
 
     def _once(self, batch_id: str, name: str, rows: DataFrame) -> DataFrame:
         """Store what a batch changes, or read back what an earlier attempt stored."""
         path, complete = f"_progress/{batch_id}/{name}", f"_progress/{batch_id}/{name}.complete"
-        if not self._exists(complete):
+        if self._read(complete) is None:
             write_table(rows, self._path(path), "replace")
             write_table(self.spark.createDataFrame([(name,)], "step string"), self._path(complete), "replace")
         return self.spark.read.schema(rows.schema).parquet(self._path(path))
 
-    def _read_buckets(self, name: str, buckets: DataFrame) -> DataFrame | None:
-        """Rows of the affected buckets of a bucketed table (partition pruning through a broadcast of at most
-        ``self.buckets`` bucket numbers)."""
+    def _ranged(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn("part", number_range(key, self.width))
+
+    def _in_ranges(self, name: str, ranges: DataFrame) -> DataFrame | None:
+        """Rows of some ranges; only their files are read (there are few ranges, whatever the number of rows)."""
         table = self._read(name)
-        if table is None:
-            return None
-        return table.join(F.broadcast(buckets), "bucket", "left_semi")
+        return table if table is None else table.join(F.broadcast(ranges), "part", "left_semi")
 
-    def _replace_buckets(self, name: str, rows: DataFrame, buckets: DataFrame | None = None) -> None:
-        """Replace ``buckets`` (default: those of ``rows``), also where no row is left."""
-        if buckets is not None:
-            rows = rows.unionByName(buckets.select("bucket"), allowMissingColumns=True)
-        overwrite_partitions(rows.repartition("bucket"), self._path(name), ["bucket"])
+    def _replace(self, name: str, rows: DataFrame, ranges: DataFrame) -> DataFrame:
+        """Replace whole ranges of a table by rows that aren't read from it; returns the stored rows."""
+        replace_ranges(rows, self._path(name), "part", ranges)
+        return self._in_ranges(name, ranges)
 
     def processed_batches(self) -> set[str]:
         done = self._read("_batches")
@@ -113,159 +110,160 @@ class IncrementalRefresh:
         """Fold one batch in; returns False when the batch was already processed."""
         if batch_id in self.processed_batches():
             return False
-        touched = {name: self._land(batch_id, name, getattr(batch, name)) for name in ("books", "patrons", "loans")}
-        changed_books = self._reclean(batch_id, touched["books"], "books", cleaning.clean_books)
-        changed_patrons = self._reclean(batch_id, touched["patrons"], "patrons", cleaning.clean_patrons)
-        loan_buckets = self._restep_loans(touched["loans"])
-        staged_buckets = self._restage(loan_buckets, changed_books, changed_patrons)
-        stage = self._staging()
-        dims = {
-            "Dim_Date": checkpointed(star.build_dim_date(stage, self.as_of), "dim"),
-            "Dim_Book": checkpointed(star.build_dim_book(stage), "dim"),
-            "Dim_Patron": checkpointed(star.build_dim_patron(stage), "dim"),
+        touched = {name: self._land(batch_id, name, getattr(batch, name)) for name in _KEYS}
+        changed = {
+            "book_id": self._reclean(batch_id, touched["books"], "books", cleaning.clean_books),
+            "patron_id": self._reclean(batch_id, touched["patrons"], "patrons", cleaning.clean_patrons),
         }
-        rekeyed = [
-            self._once(batch_id, f"rekeyed_{key}", self._changed_ids(self._read(name), dims[name], key))
-            for name, key in (("Dim_Book", "book_id"), ("Dim_Patron", "patron_id"))
-        ]
-        for name, dim in dims.items():
-            write_table(dim, self._path(name), "replace")
-        months = self._refact(batch_id, staged_buckets, *rekeyed, dims["Dim_Book"], dims["Dim_Patron"], dims["Dim_Date"])
-        self._remart(months, dims["Dim_Date"])
+        self._reclean_loans(touched["loans"])
+        staged = self._restage(touched["loans"], changed)
+        rekeyed = self._renumber(batch_id)
+        months = self._refact(batch_id, staged, rekeyed)
+        self._remart(months)
         write_table(self.spark.createDataFrame([(batch_id,)], "batch_id string"), self._path("_batches"), "append")
         return True
 
     def _land(self, batch_id: str, name: str, rows: DataFrame) -> DataFrame:
-        key = _KEYS[name]
-        new = rows.withColumn("batch_id", F.lit(batch_id)).withColumn("bucket", bucket_of(key, self.buckets))
-        new = checkpointed(new, "landing")
-        buckets = checkpointed(new.select("bucket").distinct(), "buckets")
-        current = self._read_buckets(f"landed/{name}", buckets)
+        """Add the batch's rows to the landed ones; return the ranges that they fall into."""
+        new = checkpointed(self._ranged(rows.withColumn("batch_id", F.lit(batch_id)), _KEYS[name]), "landing")
+        ranges = checkpointed(new.select("part").distinct(), "parts")
+        current = self._in_ranges(f"landed/{name}", ranges)
         if current is not None:
             # A restarted batch replaces its own earlier rows.
-            merged = current.filter(F.col("batch_id") != batch_id).unionByName(new)
-            self._replace_buckets(f"landed/{name}", checkpointed(merged, "landed"))
-        else:
-            self._replace_buckets(f"landed/{name}", new)
-        return buckets
-
-    def _reclean(self, batch_id: str, buckets: DataFrame, name: str, clean) -> DataFrame:
-        """Re-clean the touched buckets; return the ids whose cleaned row is new, different or gone."""
-        key = _KEYS[name]
-        landed = self._read_buckets(f"landed/{name}", buckets).drop("bucket", "batch_id")
-        fresh = checkpointed(clean(landed).withColumn("bucket", bucket_of(key, self.buckets)), "clean")
-        old = self._read_buckets(f"cleaned/{name}", buckets)
-        if old is None:
-            changed = fresh.select(key)
-        else:
-            old = old.select(*fresh.columns)
-            changed = fresh.exceptAll(old).select(key).unionByName(old.exceptAll(fresh).select(key))
-        changed = self._once(batch_id, f"changed_{name}", changed.distinct())
-        self._replace_buckets(f"cleaned/{name}", fresh, buckets)
-        return changed
-
-    def _restep_loans(self, buckets: DataFrame) -> DataFrame:
-        landed = self._read_buckets("landed/loans", buckets).drop("bucket", "batch_id")
-        stepped = cleaning.loans_before_key_check(landed).withColumn("bucket", bucket_of("loan_id", self.buckets))
-        self._replace_buckets("loans_step3", checkpointed(stepped, "step3"), buckets)
-        return buckets
-
-    def _restage(self, loan_buckets: DataFrame, changed_books: DataFrame, changed_patrons: DataFrame) -> DataFrame:
-        """Re-stage the loan buckets touched by the batch or holding a loan of a changed book or patron."""
-        step3 = self._read("loans_step3")
-        by_book, by_patron = self._buckets_naming(step3, changed_books, changed_patrons)
-        buckets = checkpointed(loan_buckets.unionByName(by_book).unionByName(by_patron).distinct(), "buckets")
-        loans = self._read_buckets("loans_step3", buckets).drop("bucket")
-        books = self._read("cleaned/books").drop("bucket")
-        patrons = self._read("cleaned/patrons").drop("bucket")
-        hot = cleaning.loan_hot_keys(loans)
-        present = skew_join(loans, books.select("book_id"), "book_id", "left_semi", hot=hot.book_id)
-        present = skew_join(present, patrons.select("patron_id"), "patron_id", "left_semi",
-                                     hot=hot.patron_id)
-        rows = staging.repaired_staging(present, books, patrons, self.as_of, hot)
-        self._replace_buckets("staging_data", checkpointed(
-            rows.withColumn("bucket", bucket_of("loan_id", self.buckets)), "staging"), buckets)
-        return buckets
+            new = checkpointed(new.unionByName(current.filter(F.col("batch_id") != batch_id)), "landed")
+        self._replace(f"landed/{name}", new, ranges)
+        return ranges
 
-    @staticmethod
-    def _buckets_naming(loans: DataFrame, books: DataFrame, patrons: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Loan buckets holding a loan of one of ``books`` or ``patrons`` (skew-aware semi joins)."""
-        narrow = loans.select("book_id", "patron_id", "bucket")
-        hot = cleaning.loan_hot_keys(narrow)
-        by_book = skew_join(narrow, books, "book_id", "left_semi", hot=hot.book_id).select("bucket").distinct()
-        by_patron = skew_join(narrow, patrons, "patron_id", "left_semi", hot=hot.patron_id).select("bucket").distinct()
-        return by_book, by_patron
+    def _landed(self, name: str, ranges: DataFrame) -> DataFrame:
+        return self._in_ranges(f"landed/{name}", ranges).drop("part", "batch_id")
 
-    def _staging(self) -> DataFrame:
-        return self._read("staging_data").drop("bucket")
+    def _reclean(self, batch_id: str, ranges: DataFrame, name: str, clean) -> DataFrame:
+        """Clean the touched ranges again; return the ids whose cleaned row is new, different or gone."""
+        key = _KEYS[name]
+        fresh = checkpointed(self._ranged(clean(self._landed(name, ranges)), key), "clean")
+        old = self._in_ranges(f"cleaned/{name}", ranges)
+        changed = self._once(batch_id, f"changed_{name}", self._changed(old, fresh, key))
+        self._replace(f"cleaned/{name}", fresh, ranges)
+        return changed
 
     @staticmethod
-    def _changed_ids(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
+    def _changed(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
         """Ids with a new, different or no longer any row."""
         if old is None:
-            return new.select(key)
+            return new.select(key).distinct()
         old = old.select(*new.columns)
         return new.exceptAll(old).select(key).unionByName(old.exceptAll(new).select(key)).distinct()
 
-    def _refact(self, batch_id, staged_buckets, rekeyed_books, rekeyed_patrons, dim_book, dim_patron, dim_date) -> DataFrame:
-        stage = self._read("staging_data")
-        by_book, by_patron = self._buckets_naming(stage, rekeyed_books, rekeyed_patrons)
-        buckets = checkpointed(staged_buckets.unionByName(by_book).unionByName(by_patron).distinct(), "buckets")
-        rows = self._read_buckets("staging_data", buckets).drop("bucket")
+    def _reclean_loans(self, ranges: DataFrame) -> None:
+        """Loans before the check of their book and patron, and which of these each range names."""
+        loans = self._ranged(cleaning.loans_before_key_check(self._landed("loans", ranges)), "loan_id")
+        loans = self._replace("cleaned/loans", loans, ranges)
+        for key in ("book_id", "patron_id"):
+            self._replace(f"named/{key}", loans.select("part", F.col(key).alias("id")).distinct(), ranges)
+
+    def _ranges_naming(self, key: str, ids: DataFrame) -> DataFrame:
+        """Loan ranges with a loan of one of the books or patrons in ``ids``."""
+        named = self._read(f"named/{key}")
+        return named.join(ids.select(F.col(key).alias("id")), "id", "left_semi").select("part").distinct()
+
+    def _restage(self, loan_ranges: DataFrame, changed: dict[str, DataFrame]) -> DataFrame:
+        """Stage the loan ranges that the batch touches or that name a changed book or patron; return them."""
+        ranges = loan_ranges
+        for key, ids in changed.items():
+            ranges = ranges.unionByName(self._ranges_naming(key, ids))
+        ranges = checkpointed(ranges.distinct(), "parts")
+        loans = self._in_ranges("cleaned/loans", ranges).drop("part")
+        books, patrons = self._read("cleaned/books").drop("part"), self._read("cleaned/patrons").drop("part")
+        hot = cleaning.loan_hot_keys(loans)
+        present = skew_join(loans, books.select("book_id"), "book_id", "left_semi", hot=hot.book_id)
+        present = skew_join(present, patrons.select("patron_id"), "patron_id", "left_semi", hot=hot.patron_id)
+        rows = staging.repaired_staging(present, books, patrons, self.as_of, hot)
+        rows = self._replace("staging_data", self._ranged(rows, "loan_id"), ranges)
+        first_date = F.least(F.min(F.to_date("loan_timestamp")), F.min("due_date"), F.min("return_date"))
+        for key in changed:
+            firsts = rows.groupBy("part", F.col(key).alias("id")).agg(
+                F.min(F.struct(star.loan_order().alias("order"), "loan_id")).alias("loan"), first_date.alias("first_date")
+            )
+            self._replace(f"first/{key}", firsts, ranges)
+        return ranges
+
+    def _renumber(self, batch_id: str) -> dict[str, DataFrame]:
+        """Write the dimensions; return the ids whose surrogate key is new, different or gone."""
+        dims = {}
+        for key, name, parent, attributes in (
+            ("book_id", "Dim_Book", "cleaned/books", {"title": "book_title", "genre": "genre"}),
+            ("patron_id", "Dim_Patron", "cleaned/patrons", {"name": "patron_name", "membership_date": "membership_date"}),
+        ):
+            first = self._read(f"first/{key}").groupBy(F.col("id").alias(key)).agg(F.min("loan").alias("loan"))
+            first = checkpointed(first.select(key, "loan.order", "loan.loan_id"), "first")
+            number = name.removeprefix("Dim_").lower() + "_key"
+            keyed = dense_keys(first, "order", number, tiebreak="loan_id").select(number, key)
+            values = self._read(parent).select(key, *(F.col(old).alias(new) for old, new in attributes.items()))
+            dims[name] = checkpointed(keyed.join(values, key).select(number, key, *attributes.values()), "dim")
+        dates = self._read("first/book_id").agg(F.min("first_date").alias("loan_date"))
+        members = dims["Dim_Patron"].agg(F.min("membership_date").alias("member_date"))
+        first_date = dates.select(F.least("loan_date", members.select("member_date").scalar()).alias("first_date"))
+        dims["Dim_Date"] = checkpointed(star.calendar_from_first_date(first_date, self.as_of), "dim")
+        rekeyed = {}
+        for key, name in (("book_id", "Dim_Book"), ("patron_id", "Dim_Patron")):
+            numbers = dims[name].columns[:2]
+            old = self._read(name)
+            changed = self._changed(old and old.select(*numbers), dims[name].select(*numbers), key)
+            rekeyed[key] = self._once(batch_id, f"rekeyed_{key}", changed)
+        for name, dim in dims.items():
+            write_table(dim, self._path(name), "replace")
+        return rekeyed
+
+    def _refact(self, batch_id: str, staged: DataFrame, rekeyed: dict[str, DataFrame]) -> DataFrame:
+        """Rewrite the fact and the sums of changed ranges; return the months whose figures may change."""
+        ranges = staged
+        for key, ids in rekeyed.items():
+            ranges = ranges.unionByName(self._ranges_naming(key, ids))
+        ranges = checkpointed(ranges.distinct(), "parts")
+        rows = self._in_ranges("staging_data", ranges).drop("part")
+        books, patrons, dates = (self._read(name) for name in ("Dim_Book", "Dim_Patron", "Dim_Date"))
         hot = cleaning.loan_hot_keys(rows)
-        fact = star.build_fact_loans(rows, dim_book, dim_patron, self.as_of, hot.book_id, hot.patron_id)
-        new_fact = checkpointed(fact.withColumn("bucket", bucket_of("loan_id", self.buckets)), "fact")
-        old_fact = self._read_buckets("Fact_Loan_Transactions", buckets)
-        # Months whose mart rows may change: those of the old and the new versions of the rewritten rows.
-        keys = new_fact.select("loan_date_key")
-        if old_fact is not None:
-            keys = keys.unionByName(old_fact.select("loan_date_key"))
-        months = self._once(
-            batch_id, "months",
-            keys.distinct().join(F.broadcast(dim_date.select(F.col("date_key").alias("loan_date_key"), "year",
-                                                              "month")), "loan_date_key")
-            .select("year", "month").filter(F.col("year").isNotNull()).distinct(),
+        fact = star.build_fact_loans(rows, books, patrons, self.as_of, hot.book_id, hot.patron_id)
+        fact = self._replace("Fact_Loan_Transactions", self._ranged(fact, "loan_id"), ranges)
+        sums = marts.dated_fact(fact, dates).groupBy("part", "book_key", "year", "month").agg(
+            F.sum("loan_count").alias("loans"), F.sum("days_loaned").alias("days"), F.count("days_loaned").alias("dated"),
+            F.sum("is_overdue").alias("overdue"),
         )
-        self._replace_buckets("Fact_Loan_Transactions", new_fact, buckets)
+        sums = checkpointed(sums.join(books.select("book_key", "book_id"), "book_key").drop("book_key"), "sums")
+        # Months of the old and the new rows of these ranges, and of books with another key.
+        months, old = sums.select(_month()), self._read("sums")
+        if old is not None:
+            same_key = old.join(F.broadcast(ranges), "part", "left_anti").join(rekeyed["book_id"], "book_id", "left_semi")
+            months = months.unionByName(self._in_ranges("sums", ranges).select(_month()))
+            months = months.unionByName(same_key.select(_month()))
+        months = self._once(batch_id, "months", months.distinct())
+        self._replace("sums", sums, ranges)
         return months
 
-    def _remart(self, months: DataFrame, dim_date: DataFrame) -> None:
-        fact = self._read("Fact_Loan_Transactions").drop("bucket")
-        month_days = dim_date.join(F.broadcast(months), ["year", "month"], "left_semi")
-        perf = marts.loan_performance_mart(fact, month_days)
-        kpi = marts.monthly_kpi_summary(fact, month_days)
-        for name, df in (("Loan_Performance_Mart", perf), ("Monthly_KPI_Summary", kpi)):
-            stored = checkpointed(df, name)
-            if stored.isEmpty():
-                continue
-            overwrite_partitions(stored, self._path(name), ["year", "month"])
-        # Months that no longer have loans keep no mart rows.
-        for name in ("Loan_Performance_Mart", "Monthly_KPI_Summary"):
-            current = self._read(name)
-            if current is None:
-                continue
-            present = self._read("Fact_Loan_Transactions").drop("bucket").join(
-                F.broadcast(dim_date.select(F.col("date_key").alias("loan_date_key"), "year", "month")),
-                "loan_date_key").select("year", "month").distinct()
-            stale = current.select("year", "month").distinct().join(present, ["year", "month"], "left_anti")
-            if not stale.isEmpty():
-                kept = checkpointed(current.join(stale, ["year", "month"], "left_anti"), name)
-                write_table(kept, self._path(name), "replace", partition_by=["year", "month"])
+    def _remart(self, months: DataFrame) -> None:
+        """Derive the figures of some months per book, and the monthly totals, from the ranges' sums."""
+        sums = self._read("sums")
+        of_months = sums.withColumn("at_month", _month()).join(F.broadcast(months), "at_month", "left_semi")
+        per_book = of_months.groupBy("book_id", "at_month", "year", "month").agg(*(F.sum(c).alias(c) for c in _SUMS))
+        performance = per_book.join(self._read("Dim_Book").select("book_id", "book_key"), "book_id").select(
+            "book_key", "year", "month", F.col("loans").alias("total_loans"),
+            F.try_divide(F.col("days").cast("double"), F.col("dated")).alias("avg_days_loaned"),
+            F.col("overdue").alias("total_overdue"), ratio_or_zero(F.col("overdue"), F.col("loans")).alias("monthly_overdue_rate"),
+            "at_month",
+        )
+        replace_ranges(performance, self._path("Loan_Performance_Mart"), "at_month", months)
+        totals = sums.groupBy("year", "month").agg(*(F.sum(c).alias(c) for c in _SUMS)).select(
+            "year", "month", F.col("loans").alias("monthly_loan_volume"),
+            F.try_divide(F.col("days").cast("double"), F.col("dated")).alias("avg_loan_duration_system"),
+            F.col("overdue").alias("total_overdue_volume"), ratio_or_zero(F.col("overdue"), F.col("loans")).alias("overdue_rate_kpi"),
+        )
+        write_table(totals, self._path("Monthly_KPI_Summary"), "replace")
 
     # -- results ----------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:
         """A stored table with its columns in their published order."""
-        df = self._read(name)
-        order = {
-            "Loan_Performance_Mart": ["book_key", "year", "month", "total_loans", "avg_days_loaned", "total_overdue",
-                                      "monthly_overdue_rate"],
-            "Monthly_KPI_Summary": ["year", "month", "monthly_loan_volume", "avg_loan_duration_system",
-                                    "total_overdue_volume", "overdue_rate_kpi"],
-        }
-        if name in order:
-            return df.select(*order[name])
-        return df.drop("bucket")
+        return self._read(name).drop("part", "at_month")
 
     def reconcile(self) -> DataFrame:
         counts = {name: self.table(name).count() for name in

@@ -11,7 +11,7 @@ from circdesk.config import as_of_text
 from circdesk.functions.numeric import ratio_or_zero
 
 
-def _dated_fact(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def dated_fact(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Fact rows with the year and month of their loan date; rows without a dated match are left out.
 
     The calendar has one row per day of a bounded span, so it is broadcast.
@@ -22,7 +22,7 @@ def _dated_fact(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def loan_performance_mart(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Loans, mean days loaned, overdue count and overdue rate per book and loan month."""
-    dated = _dated_fact(fact, dim_date).filter(F.col("book_key").isNotNull())
+    dated = dated_fact(fact, dim_date).filter(F.col("book_key").isNotNull())
     return (
         dated.groupBy("book_key", "year", "month")
         .agg(
@@ -37,7 +37,7 @@ def loan_performance_mart(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def monthly_kpi_summary(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Library-wide loan volume, mean days, overdue volume and overdue rate per loan month."""
     return (
-        _dated_fact(fact, dim_date)
+        dated_fact(fact, dim_date)
         .groupBy("year", "month")
         .agg(
             F.sum("loan_count").cast("long").alias("monthly_loan_volume"),

@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from circdesk.config import checkpointed
+from circdesk.operators.ranges import number_range
 from circdesk.sources.schemas import LOAN_ACTIVITY
 from circdesk.sources.sinks import overwrite_partitions
 
-STATE_BUCKETS = 64
-
-
 def _stream_path(path: str) -> str:
     """A glob that matches ``path`` itself, so a single parquet file can feed a file stream."""
     path = path.rstrip("/")
@@ -159,20 +157,16 @@ def loan_state(stream: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(col: str = "loan_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
-
-
 def _upsert_state(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updated = checkpointed(batch.withColumn("state_bucket", _bucket()))
+        updated = checkpointed(batch.withColumn("part", number_range("loan_id")))
         if updated.isEmpty():
             return
-        buckets = updated.select("state_bucket").distinct()
+        ranges = updated.select("part").distinct()
         try:
             current = spark.read.parquet(table_path)
-            kept = current.join(F.broadcast(buckets), "state_bucket", "left_semi").join(
+            kept = current.join(F.broadcast(ranges), "part", "left_semi").join(
                 updated.select("loan_id"), "loan_id", "left_anti"
             )
             rows = checkpointed(kept.unionByName(updated))
@@ -180,14 +174,17 @@ def _upsert_state(table_path: str):
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
             rows = updated
-        overwrite_partitions(rows, table_path, ["state_bucket"])
+        overwrite_partitions(rows, table_path, ["part"])
 
     return write
 
 
 def start_loan_state(stream: DataFrame, table_path: str, checkpoint: str, *, available_now: bool = True,
                      wait: bool = True) -> StreamingQuery:
-    """Upsert every changed loan's state into the table at ``table_path``, keyed by ``loan_id``."""
+    """Upsert every changed loan's state into the table at ``table_path``, keyed by ``loan_id``.
+
+    The table is stored by ranges of loan numbers, so only the ranges of changed loans are rewritten.
+    """
     writer = (
         loan_state(stream).writeStream.outputMode("update")
         .foreachBatch(_upsert_state(table_path))

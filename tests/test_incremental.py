@@ -36,7 +36,7 @@ def _same_as_full(job, full):
 def test_a_stop_before_any_step_is_made_good(spark, data_dir, scratch, monkeypatch):
     """The newest rows land first, so keys renumber; the second batch stops three times on its way."""
     raw = read_raw(spark, os.path.join(data_dir, "sf0.001"))
-    job = IncrementalRefresh(spark, f"{scratch}/mart", buckets=8)
+    job = IncrementalRefresh(spark, f"{scratch}/mart", width=1000)
     first, second = split_in_landing_order(raw, 2)
     assert job.process("b", second)
 
@@ -53,17 +53,38 @@ def test_a_stop_before_any_step_is_made_good(spark, data_dir, scratch, monkeypat
     _same_as_full(job, LibraryMart(raw))
 
 
-def test_a_book_that_arrives_late_and_a_loan_that_goes(spark, data_dir, scratch):
-    """One batch brings only a missing book; another an earlier copy of a loan without a book, which removes the loan."""
+def test_any_order_of_batches(spark, data_dir, scratch):
+    """First loans alone, then patrons, then books, with an earlier copy of a loan without a book: it removes the loan."""
     raw = read_raw(spark, os.path.join(data_dir, "sf0.001"))
     loans = raw.loans.filter("book_id is not null and src_rowid > 5").orderBy("src_rowid").limit(12)
     loans = spark.createDataFrame(loans.collect(), raw.loans.schema)
-    one = loans.first()
-    gone = spark.createDataFrame([{**one.asDict(), "book_id": None, "src_rowid": 0}], raw.loans.schema)
-    late = raw.books.filter(F.col("book_id") == loans.collect()[7]["book_id"])
-    rest = raw.books.exceptAll(late)
-    job = IncrementalRefresh(spark, f"{scratch}/mart", buckets=16)
-    job.process("1", RawExtracts(rest, raw.patrons, loans))
-    job.process("2", RawExtracts(late, raw.patrons.limit(0), loans.limit(0)))
-    job.process("3", RawExtracts(late.limit(0), raw.patrons.limit(0), gone))
+    gone = spark.createDataFrame([{**loans.first().asDict(), "book_id": None, "src_rowid": 0}], raw.loans.schema)
+    none = RawExtracts(*(table.limit(0) for table in raw))
+    job = IncrementalRefresh(spark, f"{scratch}/mart", width=100)
+    job.process("1", none._replace(loans=loans))
+    job.process("2", none._replace(patrons=raw.patrons))
+    job.process("3", none._replace(books=raw.books, loans=gone))
     _same_as_full(job, LibraryMart(RawExtracts(raw.books, raw.patrons, loans.unionByName(gone))))
+
+
+def test_recent_loans_leave_older_ranges_alone(spark, data_dir, scratch):
+    raw = read_raw(spark, os.path.join(data_dir, "sf0.001"))
+    newest = F.col("loan_id") > "L002900"
+    # Recent loans of known borrowers and books, so that no earlier key changes.
+    job = IncrementalRefresh(spark, f"{scratch}/mart", width=500)
+    job.process("old", raw._replace(loans=raw.loans.filter(~newest)))
+
+    def files(table, column):
+        found = {}
+        for row in spark.read.parquet(f"{scratch}/mart/{table}").select(column, F.input_file_name().alias("file")).distinct().collect():
+            found.setdefault(row[column], set()).add(row["file"])
+        return found
+
+    tables = {"landed/loans": "part", "staging_data": "part", "Fact_Loan_Transactions": "part", "sums": "part"}
+    before = {name: files(name, column) for name, column in tables.items()}
+    job.process("new", raw._replace(books=raw.books.limit(0), patrons=raw.patrons.limit(0), loans=raw.loans.filter(newest)))
+    for name, column in tables.items():
+        after = files(name, column)
+        kept = {part for part, names in before[name].items() if after[part] == names}
+        assert {0, 1, 2, 3, 4} <= kept and 5 not in kept, (name, kept)
+    _same_as_full(job, LibraryMart(raw))
