@@ -12,7 +12,7 @@ Sub-packages:
   whole-day differences, date keys, rounding.
 * ``sources``    -- declared schemas, parquet/CSV readers and table writers.
 * ``operators``  -- generic DataFrame operators: first-row-per-key, quality
-  rules, skew-aware joins, dense surrogate keys, calendars, sketches.
+  rules, skew-aware joins, dense surrogate keys, calendars, storage by id ranges.
 * ``plans``      -- the library domain: cleaning, staging, dimensions, fact,
   marts, reports and the daily refresh jobs.
 * ``streaming``  -- Structured Streaming jobs over the loan-activity feed.

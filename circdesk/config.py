@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -73,3 +75,9 @@ def checkpointed(df, label: str = "stage"):
     path = new_run_dir(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def side_by_side(*steps: Callable[[], object]) -> list:
+    """Run steps that don't need each other at the same time, so that small jobs share the cluster; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]

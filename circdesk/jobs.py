@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circdesk.config import DEFAULT_AS_OF, new_run_dir
+from circdesk.config import DEFAULT_AS_OF, checkpointed, new_run_dir
 from circdesk.operators.quality import QualityGateError
-from circdesk.plans import activity, checks, cleaning, estimates, marts, publishing, refresh, reports, staging
+from circdesk.plans import (
+    activity, checks, circulation, cleaning, estimates, marts, publishing, recommend, refresh, reports, staging,
+)
 from circdesk.plans.mart import LibraryMart
 from circdesk.plans.sql_reports import run_named_sql
 from circdesk.plans.synth import seed_loans as _seed_loans
 from circdesk.plans.versions import MartVersions
 from circdesk.sources.catalog import register_table
+from circdesk.sources.sinks import write_table
 from circdesk.sources.tables import RawExtracts, read_raw, read_source, source_path
 from circdesk.streaming import activity as streams
 
@@ -151,12 +154,12 @@ def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def patron_tenure_cohorts(spark: SparkSession, base: str) -> DataFrame:
     m = _mart(spark, base)
-    return reports.patron_tenure_cohorts(m.fact, m.dim_patron, m.as_of)
+    return reports.patron_tenure_cohorts(m.fact_by_patron, m.dim_patron, m.as_of)
 
 
 def genre_distribution(spark: SparkSession, base: str) -> DataFrame:
     m = _mart(spark, base)
-    return reports.genre_distribution(m.fact, m.dim_book)
+    return reports.genre_distribution(m.fact_by_book, m.dim_book)
 
 
 def weekend_utilization(spark: SparkSession, base: str) -> DataFrame:
@@ -171,7 +174,7 @@ def weekend_utilization_actual(spark: SparkSession, base: str) -> DataFrame:
 
 def patron_loan_summary(spark: SparkSession, base: str) -> DataFrame:
     m = _mart(spark, base)
-    return reports.patron_loan_summary(m.fact, m.dim_patron)
+    return reports.patron_loan_summary(m.fact_by_patron, m.dim_patron)
 
 
 def book_loan_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -204,18 +207,18 @@ def approx_top_titles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_loan_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     m = _mart(spark, base)
-    return estimates.approx_loan_duration_quantiles(m.fact, m.dim_book)
+    return estimates.approx_loan_duration_quantiles(m.fact_by_book, m.dim_book)
 
 
 def sql_over_mart(spark: SparkSession, base: str, name: str = "overdue_by_genre_month",
                   args: dict | None = None) -> DataFrame:
     m = _mart(spark, base)
-    tables = {
-        "staging_data": m.staging, "Dim_Date": m.dim_date, "Dim_Book": m.dim_book, "Dim_Patron": m.dim_patron,
-        "Fact_Loan_Transactions": m.fact_beside_staging, "Loan_Performance_Mart": m.performance_mart,
-        "Monthly_KPI_Summary": m.kpi,
+    layers = {
+        "staging_data": lambda: m.staging, "Dim_Date": lambda: m.dim_date, "Dim_Book": lambda: m.dim_book,
+        "Dim_Patron": lambda: m.dim_patron, "Fact_Loan_Transactions": lambda: m.fact,
+        "Loan_Performance_Mart": lambda: m.performance_mart, "Monthly_KPI_Summary": lambda: m.kpi,
     }
-    return run_named_sql(spark, tables, name, args)
+    return run_named_sql(spark, layers, name, args)
 
 
 # -- pipelines and sinks -------------------------------------------------------------
@@ -352,3 +355,52 @@ def patron_return_punctuality(spark: SparkSession, base: str) -> DataFrame:
 def peak_copies_on_loan(spark: SparkSession, base: str) -> DataFrame:
     m = _mart(spark, base)
     return reports.peak_copies_on_loan(m.loans_clean, m.books_clean, DEFAULT_AS_OF)
+
+
+# -- accounts, desk records and loan periods ---------------------------------------------
+
+def merge_duplicate_patrons(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the patrons that are kept and all loans under kept accounts; returns what became of each account."""
+    m = _mart(spark, base)
+    out = new_run_dir(spark, "merged")
+    accounts = checkpointed(circulation.patron_accounts(m.raw.patrons), "accounts")
+    patrons, loans = circulation.merge_accounts(accounts, m.patrons_clean, m.stored_loans, m.hot.patron_id)
+    write_table(patrons, f"{out}/patrons")
+    write_table(loans, f"{out}/loans")
+    return circulation.account_report(accounts, m.stored_loans)
+
+
+def reconcile_loans_with_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Compares the loans extract with the state of each loan in the desk's feed."""
+    state = streams.loan_state(read_source(spark, base, "loan_activity"))
+    return circulation.loan_differences(read_source(spark, base, "loans"), state)
+
+
+def loan_return_curve(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return circulation.loan_return_curve(_mart(spark, base, as_of).staging, as_of)
+
+
+def backfill_daily_reports(spark: SparkSession, base: str, first_date: str = "2025-01-01", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stores a summary report for every past run date, beside those of the daily runs, and returns them."""
+    reports_of_days = circulation.daily_reports(_mart(spark, base, as_of).loans_clean, first_date, as_of)
+    out = f"{new_run_dir(spark, 'backfill')}/reports/summary"
+    refresh.store_dated(reports_of_days.withColumn("execution_time_sec", F.lit(None).cast("double")), out)
+    return spark.read.parquet(out).select(*reports_of_days.columns)
+
+
+def anonymous_loan_figures(spark: SparkSession, base: str, min_patrons: int = 5) -> DataFrame:
+    return circulation.anonymous_loan_figures(_mart(spark, base).staging, min_patrons)
+
+
+def profile_extracts(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles every column of the three extracts."""
+    books, patrons, loans = (circulation.profile_table(table, name) for name, table in read_raw(spark, base)._asdict().items())
+    return books.unionByName(patrons).unionByName(loans).select(
+        "table_name", "column_name", "total_rows", "null_rows", "blank_rows", "distinct_values", "min_value", "max_value",
+        "max_length", "top_value", "top_rows",
+    )
+
+
+def recommend_books(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    m = _mart(spark, base)
+    return recommend.recommend_books(m.stored_loans, m.books_clean, as_of)

@@ -1,31 +1,24 @@
-"""Reports sized for very large loan histories: sketches and bounded histograms."""
+"""Reports sized for very large loan histories: counts per book and bounded histograms."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from circdesk.operators.sketches import heavy_hitters
+from circdesk.config import checkpointed
 
 
-def approx_top_titles(loans_clean: DataFrame, books_clean: DataFrame, share: float = 0.01,
-                      capacity: int = 2000) -> DataFrame:
-    """Titles carrying at least ``share`` of all loans, with estimated loan counts.
+def approx_top_titles(loans_clean: DataFrame, books_clean: DataFrame, share: float = 0.01) -> DataFrame:
+    """Titles carrying at least ``share`` of all loans, with their loan counts.
 
-    Loans are first counted per book (partial aggregation, so a hot book is one
-    row per task), joined to titles, and summarised by a weighted Misra-Gries
-    sketch of ``capacity`` titles per task.  With N loans, estimates are within
-    N / (capacity + 1) below the truth; titles are reported when the estimate
-    reaches ``0.75 * share * N``, which keeps every title at ``share`` and none
-    below ``share / 2`` while the error bound stays under ``share / 4``.
+    Loans are counted per book in one pass, where a hot book is one row per
+    task; what is left to add up per title has a row per book.
     """
-    per_book = loans_clean.groupBy("book_id").agg(F.count(F.lit(1)).alias("__n"))
+    per_book = checkpointed(loans_clean.groupBy("book_id").agg(F.count(F.lit(1)).alias("loans")), "loans")
     titled = per_book.join(books_clean.select("book_id", "title"), "book_id", "left")
-    total = per_book.select(F.sum("__n")).scalar()
-    est = heavy_hitters(titled, "title", "__n", capacity)
-    return est.filter(F.col("estimate") >= F.lit(0.75 * share) * total).select(
-        "title", F.col("estimate").alias("est_loans")
-    )
+    total = per_book.select(F.sum("loans")).scalar()
+    titles = titled.groupBy("title").agg(F.sum("loans").alias("est_loans"))
+    return titles.where(F.col("est_loans") >= F.lit(share) * total)
 
 
 def approx_loan_duration_quantiles(fact: DataFrame, dim_book: DataFrame, probabilities=(0.5, 0.9)) -> DataFrame:

@@ -493,3 +493,97 @@ SELECT b.book_id, b.title, b.total_copies, max(n) AS peak_on_loan, min(day) FILT
 FROM (SELECT *, max(n) OVER (PARTITION BY book_id) AS peak FROM levels) l JOIN clean_books b ON l.book_id = b.book_id
 GROUP BY b.book_id, b.title, b.total_copies""",
 )
+
+_ADDRESS = f"lower({_strip('email')})"
+
+MERGE_DUPLICATE_PATRONS_SQL = _with(
+    _CLEAN,
+    f"""
+    , firsts AS (SELECT patron_id, src_rowid, nullif({_ADDRESS}, '') AS address
+                 FROM (SELECT *, row_number() OVER (PARTITION BY patron_id ORDER BY src_rowid) AS rn FROM patrons) WHERE rn = 1)
+    SELECT f.patron_id,
+           COALESCE((SELECT arg_min(g.patron_id, g.src_rowid) FROM firsts g WHERE g.address = f.address), f.patron_id) AS kept_patron_id,
+           (SELECT count(*) FROM clean_loans l WHERE l.patron_id = f.patron_id) AS loans
+    FROM firsts f""",
+)
+
+LOAN_RETURN_CURVE_SQL = _with(
+    _STAR,
+    f"""
+    , seen AS (SELECT genre, return_date IS NOT NULL AS back,
+                      {_floor_days('loan_timestamp', f"COALESCE(CAST(return_date AS TIMESTAMP), CAST({TODAY} AS TIMESTAMP))")} AS days
+               FROM staging
+               WHERE loan_timestamp IS NOT NULL AND NOT (return_date IS NULL AND COALESCE(status = 'Returned', false))),
+    steps AS (SELECT genre, days, count(*) FILTER (back) AS returned,
+                     (SELECT count(*) FROM seen s WHERE s.genre IS NOT DISTINCT FROM r.genre AND s.days >= r.days) AS at_risk
+              FROM seen r WHERE days >= -1 GROUP BY genre, days)
+    SELECT genre, days, at_risk, returned,
+           product(1 - returned / at_risk) OVER (PARTITION BY genre ORDER BY days) AS share_out
+    FROM steps WHERE returned > 0""",
+)
+
+BACKFILL_DAILY_REPORTS_SQL = _with(
+    _CLEAN,
+    f"""
+    , runs AS (SELECT CAST(range AS DATE) AS run_date FROM range(DATE '2025-01-01', {TODAY} + 1, INTERVAL 1 DAY))
+    SELECT run_date, count(loan_id) AS total_records_fact, count(DISTINCT book_id) AS unique_books,
+           count(DISTINCT patron_id) AS unique_patrons,
+           avg({_floor_days('loan_timestamp', "CAST(CASE WHEN return_date <= run_date THEN return_date ELSE run_date END AS TIMESTAMP)")})
+               AS avg_loan_duration,
+           count(*) FILTER (CASE WHEN return_date <= run_date THEN return_date > due_date ELSE due_date <= run_date END) AS total_overdue
+    FROM runs LEFT JOIN clean_loans ON loan_timestamp <= run_date + INTERVAL 12 HOUR GROUP BY run_date""",
+)
+
+ANONYMOUS_LOAN_FIGURES_SQL = _with(
+    _STAR,
+    """
+    , l AS (SELECT year(loan_timestamp) AS year, month(loan_timestamp) AS month, genre, book_id, book_title, patron_id
+            FROM staging WHERE loan_timestamp IS NOT NULL),
+    b AS (SELECT *, (SELECT count(DISTINCT patron_id) FROM l m WHERE (m.year, m.month, m.book_id) = (l.year, l.month, l.book_id)) >= 5 AS ok
+          FROM l),
+    g AS (SELECT year, month, genre, count(*) AS total_loans, count(DISTINCT patron_id) AS patrons FROM b WHERE NOT ok GROUP BY ALL),
+    r AS (SELECT b.year, b.month, count(*) AS total_loans, count(DISTINCT patron_id) AS patrons
+          FROM b JOIN g ON b.year = g.year AND b.month = g.month AND b.genre IS NOT DISTINCT FROM g.genre
+          WHERE NOT ok AND g.patrons < 5 GROUP BY ALL)
+    SELECT year, month, 'book' AS level, genre, book_id, book_title, count(*) AS total_loans, count(DISTINCT patron_id) AS patrons
+    FROM b WHERE ok GROUP BY ALL
+    UNION ALL SELECT year, month, 'genre', genre, NULL, NULL, total_loans, patrons FROM g WHERE patrons >= 5
+    UNION ALL SELECT year, month, 'rest', NULL, NULL, NULL, total_loans, patrons FROM r WHERE patrons >= 5""",
+)
+
+RECONCILE_LOANS_WITH_ACTIVITY_SQL = f"""
+WITH feed AS ({STREAM_LOAN_STATE_SQL}),
+extract AS (SELECT loan_id, book_id, patron_id, {_parse_date('due_date')} AS due_date, {_parse_date('return_date')} AS return_date
+            FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY src_rowid) AS rn FROM loans) WHERE rn = 1),
+known AS (SELECT f.*, e.loan_id IS NOT NULL AS known, e.book_id AS e_book, e.patron_id AS e_patron, e.due_date AS e_due, e.return_date AS e_return,
+                 f.loan_id IN (SELECT loan_id FROM loan_activity WHERE event_type IN ('borrow', 'renew')) AS has_due
+          FROM feed f LEFT JOIN extract e ON f.loan_id = e.loan_id)
+SELECT loan_id, 'loan' AS field, CAST(NULL AS VARCHAR) AS loan_value, CAST(NULL AS VARCHAR) AS activity_value FROM known WHERE NOT known
+UNION ALL SELECT loan_id, 'book_id', e_book, book_id FROM known WHERE known AND e_book IS DISTINCT FROM book_id
+UNION ALL SELECT loan_id, 'patron_id', e_patron, patron_id FROM known WHERE known AND e_patron IS DISTINCT FROM patron_id
+UNION ALL SELECT loan_id, 'due_date', CAST(e_due AS VARCHAR), CAST(current_due_date AS VARCHAR) FROM known
+          WHERE known AND has_due AND e_due IS DISTINCT FROM current_due_date
+UNION ALL SELECT loan_id, 'return_date', CAST(e_return AS VARCHAR), CAST(CAST(returned_at AS DATE) AS VARCHAR) FROM known
+          WHERE known AND e_return IS DISTINCT FROM CAST(returned_at AS DATE)"""
+
+
+def _profile_sql(table: str, column: str, blank: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows, count(*) - count({column}) AS null_rows,
+           {blank} AS blank_rows, count(DISTINCT {column}) AS distinct_values, CAST(min({column}) AS VARCHAR) AS min_value,
+           CAST(max({column}) AS VARCHAR) AS max_value, CAST(max(length(CAST({column} AS VARCHAR))) AS INTEGER) AS max_length,
+           (SELECT CAST({column} AS VARCHAR) FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)
+               AS top_value,
+           COALESCE((SELECT count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY 1 DESC LIMIT 1), 0) AS top_rows
+    FROM {table}"""
+
+
+_PROFILED = {
+    "books": "book_id title author isbn genre publication_date total_copies src_rowid",
+    "patrons": "patron_id name address email phone membership_date src_rowid",
+    "loans": "loan_id book_id patron_id loan_timestamp due_date return_date status src_rowid",
+}
+PROFILE_EXTRACTS_SQL = " UNION ALL ".join(
+    _profile_sql(table, column, "0" if column in ("total_copies", "src_rowid") else f"count(*) FILTER ({_strip(column)} = '')")
+    for table, columns in _PROFILED.items() for column in columns.split()
+)

@@ -26,11 +26,13 @@ months still to be updated.  All else can be repeated.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circdesk.config import DEFAULT_AS_OF, checkpointed
+from circdesk.config import DEFAULT_AS_OF, checkpointed, side_by_side
 from circdesk.functions.numeric import ratio_or_zero
 from circdesk.operators.joins import skew_join
 from circdesk.operators.keys import dense_keys
@@ -110,13 +112,13 @@ class IncrementalRefresh:
         """Fold one batch in; returns False when the batch was already processed."""
         if batch_id in self.processed_batches():
             return False
-        touched = {name: self._land(batch_id, name, getattr(batch, name)) for name in _KEYS}
-        changed = {
-            "book_id": self._reclean(batch_id, touched["books"], "books", cleaning.clean_books),
-            "patron_id": self._reclean(batch_id, touched["patrons"], "patrons", cleaning.clean_patrons),
-        }
-        self._reclean_loans(touched["loans"])
-        staged = self._restage(touched["loans"], changed)
+        books, patrons, loans = side_by_side(*(partial(self._land, batch_id, name, getattr(batch, name)) for name in _KEYS))
+        changed_books, changed_patrons, _ = side_by_side(
+            lambda: self._reclean(batch_id, books, "books", cleaning.clean_books),
+            lambda: self._reclean(batch_id, patrons, "patrons", cleaning.clean_patrons),
+            lambda: self._reclean_loans(loans),
+        )
+        staged = self._restage(loans, {"book_id": changed_books, "patron_id": changed_patrons})
         rekeyed = self._renumber(batch_id)
         months = self._refact(batch_id, staged, rekeyed)
         self._remart(months)
@@ -158,8 +160,10 @@ class IncrementalRefresh:
         """Loans before the check of their book and patron, and which of these each range names."""
         loans = self._ranged(cleaning.loans_before_key_check(self._landed("loans", ranges)), "loan_id")
         loans = self._replace("cleaned/loans", loans, ranges)
-        for key in ("book_id", "patron_id"):
-            self._replace(f"named/{key}", loans.select("part", F.col(key).alias("id")).distinct(), ranges)
+        side_by_side(*(
+            partial(self._replace, f"named/{key}", loans.select("part", F.col(key).alias("id")).distinct(), ranges)
+            for key in ("book_id", "patron_id")
+        ))
 
     def _ranges_naming(self, key: str, ids: DataFrame) -> DataFrame:
         """Loan ranges with a loan of one of the books or patrons in ``ids``."""
@@ -180,26 +184,22 @@ class IncrementalRefresh:
         rows = staging.repaired_staging(present, books, patrons, self.as_of, hot)
         rows = self._replace("staging_data", self._ranged(rows, "loan_id"), ranges)
         first_date = F.least(F.min(F.to_date("loan_timestamp")), F.min("due_date"), F.min("return_date"))
-        for key in changed:
-            firsts = rows.groupBy("part", F.col(key).alias("id")).agg(
-                F.min(F.struct(star.loan_order().alias("order"), "loan_id")).alias("loan"), first_date.alias("first_date")
-            )
-            self._replace(f"first/{key}", firsts, ranges)
+        first_loan = F.min(F.struct(star.loan_order().alias("order"), "loan_id"))
+        side_by_side(*(
+            partial(self._replace, f"first/{key}", rows.groupBy("part", F.col(key).alias("id")).agg(
+                first_loan.alias("loan"), first_date.alias("first_date")), ranges)
+            for key in changed
+        ))
         return ranges
 
     def _renumber(self, batch_id: str) -> dict[str, DataFrame]:
         """Write the dimensions; return the ids whose surrogate key is new, different or gone."""
-        dims = {}
-        for key, name, parent, attributes in (
-            ("book_id", "Dim_Book", "cleaned/books", {"title": "book_title", "genre": "genre"}),
-            ("patron_id", "Dim_Patron", "cleaned/patrons", {"name": "patron_name", "membership_date": "membership_date"}),
-        ):
-            first = self._read(f"first/{key}").groupBy(F.col("id").alias(key)).agg(F.min("loan").alias("loan"))
-            first = checkpointed(first.select(key, "loan.order", "loan.loan_id"), "first")
-            number = name.removeprefix("Dim_").lower() + "_key"
-            keyed = dense_keys(first, "order", number, tiebreak="loan_id").select(number, key)
-            values = self._read(parent).select(key, *(F.col(old).alias(new) for old, new in attributes.items()))
-            dims[name] = checkpointed(keyed.join(values, key).select(number, key, *attributes.values()), "dim")
+        books, patrons = side_by_side(
+            lambda: self._dimension("book_id", "book_key", "cleaned/books", {"title": "book_title", "genre": "genre"}),
+            lambda: self._dimension("patron_id", "patron_key", "cleaned/patrons",
+                                    {"name": "patron_name", "membership_date": "membership_date"}),
+        )
+        dims = {"Dim_Book": books, "Dim_Patron": patrons}
         dates = self._read("first/book_id").agg(F.min("first_date").alias("loan_date"))
         members = dims["Dim_Patron"].agg(F.min("membership_date").alias("member_date"))
         first_date = dates.select(F.least("loan_date", members.select("member_date").scalar()).alias("first_date"))
@@ -210,10 +210,17 @@ class IncrementalRefresh:
             old = self._read(name)
             changed = self._changed(old and old.select(*numbers), dims[name].select(*numbers), key)
             rekeyed[key] = self._once(batch_id, f"rekeyed_{key}", changed)
-        for name, dim in dims.items():
-            write_table(dim, self._path(name), "replace")
+        side_by_side(*(partial(write_table, dim, self._path(name), "replace") for name, dim in dims.items()))
         return rekeyed
 
+    def _dimension(self, key: str, number: str, parent: str, attributes: dict[str, str]) -> DataFrame:
+        """Ids of staged loans, numbered in the order of their first loans, with attributes of their cleaned row."""
+        first = self._read(f"first/{key}").groupBy(F.col("id").alias(key)).agg(F.min("loan").alias("loan"))
+        first = checkpointed(first.select(key, "loan.order", "loan.loan_id"), "first")
+        keyed = dense_keys(first, "order", number, tiebreak="loan_id").select(number, key)
+        values = self._read(parent).select(key, *(F.col(old).alias(new) for old, new in attributes.items()))
+        return checkpointed(keyed.join(values, key).select(number, key, *attributes.values()), "dim")
+
     def _refact(self, batch_id: str, staged: DataFrame, rekeyed: dict[str, DataFrame]) -> DataFrame:
         """Rewrite the fact and the sums of changed ranges; return the months whose figures may change."""
         ranges = staged

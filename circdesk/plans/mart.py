@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circdesk.config import DEFAULT_AS_OF, new_run_dir
@@ -18,6 +18,10 @@ from circdesk.plans import cleaning, marts, reports, star, staging
 from circdesk.sources.tables import RawExtracts, read_raw
 
 
+def _no_key() -> Column:
+    return F.lit(None).cast("long")
+
+
 class LibraryMart:
     """Cleaned tables, repaired staging, star schema and marts for one run date."""
 
@@ -86,10 +90,13 @@ class LibraryMart:
 
     def _with_lookups(self, book_columns: list[str], patron_columns: list[str]) -> DataFrame:
         """The cleaned loans with columns of their book's and patron's lookup."""
-        with_book = skew_join(self.stored_loans, self._book_lookup.select("book_id", *book_columns), "book_id", "inner",
-                              hot=self.hot.book_id, right_unique=True)
-        return skew_join(with_book, self._patron_lookup.select("patron_id", *patron_columns), "patron_id", "inner",
-                         hot=self.hot.patron_id, right_unique=True)
+        loans = self.stored_loans
+        if book_columns:
+            loans = skew_join(loans, self._book_lookup.select("book_id", *book_columns), "book_id", "inner", hot=self.hot.book_id)
+        if patron_columns:
+            loans = skew_join(loans, self._patron_lookup.select("patron_id", *patron_columns), "patron_id", "inner",
+                              hot=self.hot.patron_id)
+        return loans
 
     @cached_property
     def keyed_staging(self) -> DataFrame:
@@ -122,10 +129,7 @@ class LibraryMart:
     @cached_property
     def fact_measures(self) -> DataFrame:
         """Fact rows with the keys left NULL: enough for library-wide figures by date."""
-        rows = self.stored_loans.withColumns(
-            {"book_key": F.lit(None).cast("long"), "patron_key": F.lit(None).cast("long")}
-        )
-        return star.fact_columns(rows, self.as_of)
+        return star.fact_columns(self.stored_loans.withColumns({"book_key": _no_key(), "patron_key": _no_key()}), self.as_of)
 
     @cached_property
     def dim_book(self) -> DataFrame:
@@ -141,6 +145,16 @@ class LibraryMart:
         """The fact for reports that don't read staging: loans joined to their keys alone."""
         return star.fact_columns(self._with_lookups(["book_key"], ["patron_key"]), self.as_of)
 
+    @cached_property
+    def fact_by_book(self) -> DataFrame:
+        """The fact for reports on books: no patron is joined, and ``patron_key`` is NULL."""
+        return star.fact_columns(self._with_lookups(["book_key"], []).withColumn("patron_key", _no_key()), self.as_of)
+
+    @cached_property
+    def fact_by_patron(self) -> DataFrame:
+        """The fact for reports on patrons: no book is joined, and ``book_key`` is NULL."""
+        return star.fact_columns(self._with_lookups([], ["patron_key"]).withColumn("book_key", _no_key()), self.as_of)
+
     @cached_property
     def fact_beside_staging(self) -> DataFrame:
         """The same fact as a projection of the stored staging, for jobs that need both."""
@@ -148,7 +162,7 @@ class LibraryMart:
 
     @cached_property
     def performance_mart(self) -> DataFrame:
-        return marts.loan_performance_mart(self.fact, self.dim_date)
+        return marts.loan_performance_mart(self.fact_by_book, self.dim_date)
 
     @cached_property
     def kpi(self) -> DataFrame:

@@ -7,6 +7,9 @@ table names and runs one named statement with optional parameters.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 MART_VIEWS = ("staging_data", "Dim_Date", "Dim_Book", "Dim_Patron", "Fact_Loan_Transactions",
@@ -54,8 +57,14 @@ def run_sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFra
     return spark.sql(text, args=args or None)
 
 
-def run_named_sql(spark: SparkSession, tables: dict[str, DataFrame], name: str, args: dict | None = None) -> DataFrame:
-    register_mart(tables)
+def tables_named(text: str) -> list[str]:
+    """The mart tables whose names occur in a statement, in whatever case."""
+    return [name for name in MART_VIEWS if re.search(rf"\b{name}\b", text, re.IGNORECASE)]
+
+
+def run_named_sql(spark: SparkSession, layers: dict[str, Callable[[], DataFrame]], name: str, args: dict | None = None) -> DataFrame:
+    """Run a named statement; of the mart's ``layers``, only the tables it names are built."""
+    register_mart({table: layers[table]() for table in tables_named(NAMED_SQL[name])})
     merged = dict(DEFAULT_ARGS.get(name, {}))
     merged.update(args or {})
     return run_sql(spark, NAMED_SQL[name], merged)

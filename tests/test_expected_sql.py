@@ -8,7 +8,7 @@ import os
 import pytest
 
 from circdesk import jobs
-from circdesk.plans import activity, checks, cleaning, marts, reports, staging
+from circdesk.plans import activity, checks, circulation, cleaning, marts, reports, staging
 from circdesk.plans import expected_sql as sql
 from circdesk.plans.mart import LibraryMart
 from compare import compare
@@ -17,6 +17,12 @@ DATASETS = ("sf0.001", "odd")
 
 # name -> (function of (mart, spark, base), statement)
 CASES = {
+    "merge_duplicate_patrons": (lambda m, s, b: jobs.merge_duplicate_patrons(s, b), sql.MERGE_DUPLICATE_PATRONS_SQL),
+    "reconcile_loans_with_activity": (lambda m, s, b: jobs.reconcile_loans_with_activity(s, b), sql.RECONCILE_LOANS_WITH_ACTIVITY_SQL),
+    "loan_return_curve": (lambda m, s, b: circulation.loan_return_curve(m.staging, m.as_of), sql.LOAN_RETURN_CURVE_SQL),
+    "backfill_daily_reports": (lambda m, s, b: circulation.daily_reports(m.stored_loans, "2025-01-01", m.as_of), sql.BACKFILL_DAILY_REPORTS_SQL),
+    "anonymous_loan_figures": (lambda m, s, b: circulation.anonymous_loan_figures(m.staging), sql.ANONYMOUS_LOAN_FIGURES_SQL),
+    "profile_extracts": (lambda m, s, b: jobs.profile_extracts(s, b), sql.PROFILE_EXTRACTS_SQL),
     "clean_books": (lambda m, s, b: m.books_clean, sql.CLEAN_BOOKS_SQL),
     "clean_patrons": (lambda m, s, b: m.patrons_clean, sql.CLEAN_PATRONS_SQL),
     "clean_loans": (lambda m, s, b: m.loans_clean, sql.CLEAN_LOANS_SQL),

@@ -8,8 +8,9 @@ import datetime as dt
 
 import pytest
 
-from circdesk.plans import cleaning, marts, reports
+from circdesk.plans import cleaning, estimates, marts, reports
 from circdesk.plans.mart import LibraryMart
+from circdesk.plans.sql_reports import run_named_sql
 from circdesk.sources.schemas import BOOKS, LOANS, PATRONS
 from circdesk.sources.tables import RawExtracts
 
@@ -134,6 +135,25 @@ def test_reports(mart):
     assert active == [(2024, 2, 2, 2, 2), (2024, 3, 4, 3, 2)]
 
 
+def test_top_titles(mart):
+    got = estimates.approx_top_titles(mart.loans_clean, mart.books_clean, share=0.5)
+    assert rows(got, "title", "est_loans") == [("Atlas", 3), ("Dune", 3)]
+
+
+def test_sql_builds_only_the_tables_it_names(mart, spark):
+    built = []
+
+    def layer(name, table):
+        return lambda: built.append(name) or table()
+
+    layers = {"Monthly_KPI_Summary": layer("kpi", lambda: mart.kpi), "Dim_Book": layer("book", lambda: mart.dim_book),
+              "Loan_Performance_Mart": layer("mart", lambda: mart.performance_mart)}
+    assert [tuple(r) for r in run_named_sql(spark, layers, "monthly_trend").collect()] == [(2024, 2, 2, 50.0, 7.5), (2024, 3, 4, 25.0, 10.0)]
+    assert built == ["kpi"]
+    assert [tuple(r) for r in run_named_sql(spark, layers, "top_books", {"k": 1}).collect()] == [("Atlas", 3)]
+    assert sorted(built) == ["book", "kpi", "mart"]
+
+
 def test_summary_and_reconcile(mart):
     s = marts.summary_report(mart.fact, AS_OF).first()
     assert (s["run_date"], s["total_records_fact"], s["unique_books"], s["unique_patrons"], s["total_overdue"]) == (

@@ -9,7 +9,6 @@ from circdesk.operators.dedup import first_by, keep_first
 from circdesk.operators.joins import skew_join
 from circdesk.operators.keys import dense_keys
 from circdesk.operators.quality import rule_rows
-from circdesk.operators.sketches import heavy_hitters
 
 
 def _left_rows(n=400):
@@ -111,21 +110,6 @@ def test_rule_rows(spark):
                    ("non_negative", "n"): 1, ("allowed_values", "status"): 2}
 
 
-def test_heavy_hitters_bound(spark):
-    rng = random.Random(11)
-    items = ["big"] * 3000 + ["mid"] * 800 + [None] * 300 + [f"t{rng.randrange(5000)}" for _ in range(6000)]
-    rng.shuffle(items)
-    df = spark.createDataFrame([(x,) for x in items], "title string").repartition(6)
-    exact = collections.Counter(items)
-    n = len(items)
-    capacity = 50
-    est = {r["title"]: r["estimate"] for r in heavy_hitters(df, "title", capacity=capacity).collect()}
-    for item, e in est.items():
-        assert e <= exact[item]
-        assert exact[item] - e <= n / (capacity + 1)
-    assert est["big"] >= 3000 - n / (capacity + 1) and est[None] == 300
-
-
 def test_replicate_spreads_large_counts(spark):
     from circdesk.operators.dedup import replicate
 
