@@ -39,7 +39,7 @@ from circdesk.operators.keys import dense_keys
 from circdesk.operators.ranges import RANGE_WIDTH, number_range, replace_ranges
 from circdesk.plans import cleaning, marts, star, staging
 from circdesk.sources.sinks import write_table
-from circdesk.sources.tables import RawExtracts
+from circdesk.sources.tables import RawExtracts, path_exists
 
 _KEYS = {"books": "book_id", "patrons": "patron_id", "loans": "loan_id"}
 # A column that every row of a table stored by ranges has, for leaving out the rows that only mark a range.
@@ -73,12 +73,14 @@ class IncrementalRefresh:
         return f"{self.root}/{name}"
 
     def _read(self, name: str) -> DataFrame | None:
+        if not path_exists(self.spark, self._path(name)):
+            return None
         try:
             table = self.spark.read.parquet(self._path(name))
         except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return None
+            return None  # a first write that was stopped before any file was complete
         return table.filter(F.col(_FILLED[name]).isNotNull()) if name in _FILLED else table
 
     def _once(self, batch_id: str, name: str, rows: DataFrame) -> DataFrame:

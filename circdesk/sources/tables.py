@@ -20,6 +20,12 @@ def source_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on whatever storage Spark reads it from."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+
+
 def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one extract with its declared schema (no inference)."""
     schema = RAW_SCHEMAS.get(name)

@@ -18,6 +18,7 @@ from circdesk.config import checkpointed
 from circdesk.operators.ranges import number_range
 from circdesk.sources.schemas import LOAN_ACTIVITY
 from circdesk.sources.sinks import overwrite_partitions
+from circdesk.sources.tables import path_exists
 
 def _stream_path(path: str) -> str:
     """A glob that matches ``path`` itself, so a single parquet file can feed a file stream."""
@@ -100,16 +101,13 @@ def _upsert_daily(table_path: str):
         if updated.isEmpty():
             return
         days = updated.select("activity_date").distinct()
-        try:
+        rows = updated
+        if path_exists(spark, table_path):
             current = spark.read.parquet(table_path)
             kept = current.join(F.broadcast(days), "activity_date", "left_semi").join(
                 updated.select("activity_date", "event_type"), ["activity_date", "event_type"], "left_anti"
             )
             rows = checkpointed(kept.unionByName(updated))
-        except Exception as exc:  # first batch: no table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            rows = updated
         overwrite_partitions(rows, table_path, ["activity_date"])
 
     return write
@@ -164,16 +162,13 @@ def _upsert_state(table_path: str):
         if updated.isEmpty():
             return
         ranges = updated.select("part").distinct()
-        try:
+        rows = updated
+        if path_exists(spark, table_path):
             current = spark.read.parquet(table_path)
             kept = current.join(F.broadcast(ranges), "part", "left_semi").join(
                 updated.select("loan_id"), "loan_id", "left_anti"
             )
             rows = checkpointed(kept.unionByName(updated))
-        except Exception as exc:  # first batch: no table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            rows = updated
         overwrite_partitions(rows, table_path, ["part"])
 
     return write
