@@ -13,6 +13,7 @@ therefore bounded by the tokens' lengths, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from circdesk.config import checkpointed
 from circdesk.llm.hashing import slices
 
-_KEPT_WORDS = 300_000
+_KEPT_WORDS = 250_000
 # A space after anything but white space starts a new word, unless the text ends there.
 _WORD_BREAK = re.compile(r"(?<=\S) (?!\Z)")
 _LETTERS = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -44,10 +45,18 @@ class Word(NamedTuple):
     n_a: int
     n_b: int
     n_groups: int
-    groups: str
+    groups: str  # each group ends in a semicolon
     pairs: bytes  # 64-bit integers: the first vocabulary's id times 2**32 plus the second's
 
 
+class Tokens(NamedTuple):
+    """Tokens of several words in a row: ids, the byte at which each ends, and where each word's begin."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+
+
 class Aligner(dict):
     """Alignments of words; a word that a tokenizer doesn't give back byte by byte has None."""
 
@@ -60,46 +69,89 @@ class Aligner(dict):
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         special = {i: t.content.encode() for i, t in self.a.get_added_tokens_decoder().items()}
-        self.a_bytes = {
-            i: special.get(i) or bytes(map(BYTE_OF_LETTER.__getitem__, token)) for token, i in self.a.get_vocab().items()
-        }
+        vocabulary = {i: token for token, i in self.a.get_vocab().items()}
+        self.older: dict[str, Word | None] = {}
+        self.a_bytes = [
+            special.get(i) or bytes(map(BYTE_OF_LETTER.__getitem__, vocabulary.get(i, ""))) for i in range(max(vocabulary) + 1)
+        ]
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))
         ]
+        # Each id as it is written within a group (even places) and at the end of its side of the group (odd places).
+        written = [f"{i}{mark}" for n, end in ((len(self.a_bytes), "|"), (len(self.b_bytes), ";")) for i in range(n) for mark in (",", end)]
+        self.written = np.array(written, dtype=object)
 
     def learn(self, words: list[str]) -> None:
-        encoded = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, encoded, self.b.encode(words, return_type="proto", num_threads=1)):
-            self[word] = self.align(word, a, list(b.pieces))
-
-    def align(self, word: str, a, b: list) -> Word | None:
-        a_ids, b_ids = a.ids, [p.id for p in b]
-        a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not b"".join(a_parts) == b"".join(b_parts) == b" " + word.encode():
-            return None
-        if word.isascii():
-            a_ends, b_ends = [end for _, end in a.offsets], [p.end + 1 for p in b]
-        else:
-            a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        groups, pairs, i, j = [], [], 0, 0
-        b_place = {end: n for n, end in enumerate(b_ends, 1)}
-        for n, end in enumerate(a_ends, 1):
-            m = b_place.get(end)
-            if m is not None:
-                groups.append(f"{','.join(map(str, a_ids[i:n]))}|{','.join(map(str, b_ids[j:m]))}")
-                pairs.append((a_ids[n - 1] << 32) + b_ids[m - 1])
-                i, j = n, m
-        return Word(len(a_ids), len(b_ids), len(groups), ";".join(groups), np.array(pairs, dtype="<i8").tobytes())
+        """Add words to the known ones."""
+        for at in range(0, len(words), 500):
+            part = words[at : at + 500]
+            raw = [b" " + word.encode() for word in part]
+            a = [(e.ids, e.offsets) for e in self.a.encode_batch([" " + w for w in part], add_special_tokens=False)]
+            b = [(e["ids"], e["offsets"]) for e in self.b.encode(part, return_type="offset_mapping", num_threads=1)]
+            good = []
+            for n, (text, (a_ids, _), (b_ids, _)) in enumerate(zip(raw, a, b)):
+                if b"".join(map(self.a_bytes.__getitem__, a_ids)) == text == b"".join(map(self.b_bytes.__getitem__, b_ids)):
+                    good.append(n)
+                else:
+                    self[part[n]] = None
+            if good:
+                raw = [raw[n] for n in good]
+                tokens = self.placed(raw, [a[n] for n in good], self.a_bytes, 0), self.placed(raw, [b[n] for n in good], self.b_bytes, 1)
+                self.update(zip((part[n] for n in good), self.align(*tokens)))
+
+    @staticmethod
+    def placed(raw: list[bytes], encoded: list[tuple[list, list]], known: list[bytes], skipped: int) -> Tokens:
+        """Where tokens end, with the words' bytes put one after the other; ``skipped`` bytes of a word are in no span."""
+        ids, ends, sizes, start = [], [], [], 0
+        for text, (word_ids, spans) in zip(raw, encoded):
+            if text.isascii():
+                start += skipped
+                ends += [start + end for _, end in spans]
+                start -= skipped
+            else:  # a token may hold a part of a character
+                ends += accumulate((len(known[i]) for i in word_ids[1:]), initial=start + len(known[word_ids[0]]))
+            ids += word_ids
+            sizes.append(len(word_ids))
+            start += len(text)
+        return Tokens(np.array(ids), np.array(ends), np.cumsum([0, *sizes]))
+
+    def align(self, a: Tokens, b: Tokens) -> Iterator[Word]:
+        """Cut the tokens into groups wherever a token of each side ends."""
+        place = np.searchsorted(b.ends, a.ends)
+        a_last = b.ends[place] == a.ends
+        b_last = np.zeros(len(b.ids), dtype=bool)
+        b_last[place[a_last]] = True
+        pairs = ((a.ids[a_last] << 32) + b.ids[b_last]).astype("<i8").tobytes()
+        # Groups are written one after the other, each with its A ids first.
+        a_until, b_until = np.flatnonzero(a_last) + 1, np.concatenate([[0], np.flatnonzero(b_last) + 1])
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        order = np.empty(len(a.ids) + len(b.ids), dtype=np.int64)
+        order[np.arange(len(a.ids)) + b_until[a_group]] = 2 * a.ids + a_last
+        order[np.arange(len(b.ids)) + a_until[b_group]] = 2 * (len(self.a_bytes) + b.ids) + b_last
+        written = self.written[order].tolist()
+        groups = np.concatenate([[0], np.cumsum(a_last)])[a.first].tolist()
+        a_first, b_first = a.first.tolist(), b.first.tolist()
+        for n in range(len(groups) - 1):
+            (a0, a1), (b0, b1), (g0, g1) = a_first[n : n + 2], b_first[n : n + 2], groups[n : n + 2]
+            yield Word(a1 - a0, b1 - b0, g1 - g0, "".join(written[a0 + b0 : a1 + b1]), pairs[8 * g0 : 8 * g1])
 
     def texts(self, texts: list[str | None]) -> list[list[Word] | None]:
         """The aligned words of each text; None for a text without tokens."""
         split = [_WORD_BREAK.split(t) if t else [] for t in texts]
         new = {w for words in split for w in words if w not in self}
         if len(self) + len(new) > _KEPT_WORDS:
+            # Words that still occur are taken over from the older ones, the others are forgotten the next time.
+            self.older = dict(self)
             self.clear()
             new = {w for words in split for w in words}
-        self.learn(list(new))
+        known = new & self.older.keys()
+        self.update((w, self.older[w]) for w in known)
+        gc.disable()  # thousands of small objects without cycles: looking for cycles among them takes a sixth of the time
+        try:
+            self.learn(list(new - known))
+        finally:
+            gc.enable()
         found = [list(map(self.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > 100:
@@ -132,7 +184,7 @@ def align_documents(documents: DataFrame, tokenizer_json: str, piece_model: byte
             for words in aligner.texts(part["text"].to_pylist()):
                 n_a, n_b, n_groups, texts, codes = zip(*words) if words else ((), (), (), (), ())
                 sums.append((sum(n_a), sum(n_b), sum(n_groups)))
-                groups.append(";".join(texts))
+                groups.append("".join(texts)[:-1])
                 found = np.unique(np.frombuffer(b"".join(codes), dtype="<i8"), return_counts=True)
                 pairs.append(found[0])
                 counts.append(found[1])
