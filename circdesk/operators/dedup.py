@@ -20,19 +20,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
 
-def first_by(df: DataFrame, key: str, order: Column, values: Sequence[str], order_alias: str) -> DataFrame:
-    """One row per ``key`` with ``values`` taken from its row with the smallest ``order``.
-
-    An aggregate (``min_by``) rather than a window, so partial aggregation runs
-    before the shuffle and a key holding a large share of rows costs one row per
-    task.
-    """
-    picked = F.min_by(F.struct(*[F.col(v) for v in values]), order)
-    return df.groupBy(key).agg(picked.alias("__first"), F.min(order).alias(order_alias)).select(
-        key, *[F.col(f"__first.{v}").alias(v) for v in values], order_alias
-    )
-
-
 def replicate(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with a count below 1 vanish).
 

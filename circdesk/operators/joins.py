@@ -75,7 +75,6 @@ def skew_join(
     null_safe: bool = False,
     support: float | None = None,
     salt_buckets: int | None = None,
-    right_unique: bool = False,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on the column ``key`` present in both.
 
@@ -83,8 +82,7 @@ def skew_join(
     has the left columns followed by the right columns other than ``key``
     (left columns only for semi and anti joins).  ``hot`` lists the hot key
     values when the caller already knows them; otherwise they are measured on
-    ``left``.  ``right_unique`` is accepted for documentation of intent: the
-    copied right volume is then at most hot keys x salt buckets rows.
+    ``left``.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"unsupported join type {how!r}")

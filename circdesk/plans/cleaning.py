@@ -126,7 +126,7 @@ def orphan_count(loans: DataFrame, books_clean: DataFrame, patrons_clean: DataFr
     known = loan_ids_before_key_check(loans)
     for parent, key in ((books_clean, "book_id"), (patrons_clean, "patron_id")):
         ids = parent.select(key, F.lit(True).alias(f"__known_{key}"))
-        known = skew_join(known, ids, key, "left", hot=getattr(hot, key), right_unique=True)
+        known = skew_join(known, ids, key, "left", hot=getattr(hot, key))
     unknown = F.col("__known_book_id").isNull() | F.col("__known_patron_id").isNull()
     return known.agg(F.count_if(unknown).alias("orphan_loans"))
 
@@ -150,7 +150,7 @@ def quarantine_rejected_loans(
     copies = loans.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("__copies"))
     firsts = copies.groupBy("loan_id").agg(F.min(ROW_ORDER).alias("__first_rowid"))
     hot_ids = frequent_keys(copies, ["loan_id"])["loan_id"]
-    ranked = skew_join(copies, firsts, "loan_id", "left", hot=hot_ids, null_safe=True, right_unique=True)
+    ranked = skew_join(copies, firsts, "loan_id", "left", hot=hot_ids, null_safe=True)
     is_first = F.col(ROW_ORDER).eqNullSafe(F.col("__first_rowid"))
     first_rows = ranked.filter(is_first).drop("__first_rowid", "__copies")
 
@@ -159,11 +159,11 @@ def quarantine_rejected_loans(
         missing = missing | F.col(c).isNull()
     book_known = skew_join(
         first_rows, books_clean.select("book_id").withColumn("__book_known", F.lit(True)), "book_id", "left",
-        hot=hot.book_id, right_unique=True,
+        hot=hot.book_id,
     )
     flagged = skew_join(
         book_known, patrons_clean.select("patron_id").withColumn("__patron_known", F.lit(True)), "patron_id",
-        "left", hot=hot.patron_id, right_unique=True,
+        "left", hot=hot.patron_id,
     )
     reason = (
         F.when(missing, "missing_required")

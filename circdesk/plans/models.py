@@ -77,7 +77,7 @@ def risk_features(staging: DataFrame, fact: DataFrame, as_of=None, hot: dict | N
     feats = base
     for key, prefix in (("patron_id", "patron"), ("book_id", "book")):
         hist = _history(labelled, key, prefix, global_rate)
-        feats = skew_join(feats, hist, key, "left", hot=hot.get(key), right_unique=True)
+        feats = skew_join(feats, hist, key, "left", hot=hot.get(key))
     genre_hist = labelled.groupBy("genre").agg(F.count(F.lit(1)).alias("__genre_n"), F.sum("label").alias("__genre_over"))
     feats = feats.join(genre_hist, feats["genre"].eqNullSafe(genre_hist["genre"]), "left").drop(genre_hist["genre"])
     own = F.coalesce(F.col("label"), F.lit(0.0))
@@ -161,7 +161,7 @@ def fit_volume_model(history: DataFrame):
     return assembler, model
 
 
-def monthly_loan_forecast(kpi: DataFrame, horizon: int = 6, exclude_partial_last: bool = False) -> DataFrame:
+def monthly_loan_forecast(kpi: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecast loan volume for the ``horizon`` months after the last month of the KPI history.
 
     The history is one row per month (bounded by the calendar, not by the

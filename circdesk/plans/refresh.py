@@ -40,8 +40,7 @@ def _run_date(as_of) -> dt.date:
 def extract_snapshots(raw: RawExtracts, out: str) -> DataFrame:
     """Land each raw table as a headed CSV snapshot under ``<out>/<table>``, replacing the previous one.
 
-    Returns one row per table with the number of rows written, counted while
-    they are written.
+    Returns one row per table with the number of rows in its snapshot.
     """
     spark = raw.books.sparkSession
     rows = [(name, write_csv_snapshot(getattr(raw, name), f"{out}/{name}")) for name in ("books", "patrons", "loans")]
@@ -70,8 +69,7 @@ def store_dated(df: DataFrame, path: str) -> None:
 def write_mart_tables(mart: LibraryMart, out: str) -> dict[str, int]:
     """Write staging, the star schema and both marts to ``<out>/<table>``; return each table's rows.
 
-    Rows are counted while they are written.  The marts start from the stored
-    fact and calendar.
+    The marts start from the stored fact and calendar.
     """
     spark = mart.spark
     layers = {

@@ -94,25 +94,16 @@ def repaired_staging(
     patrons_clean: DataFrame,
     as_of=None,
     hot: LoanHotKeys | None = None,
-    *,
-    keys_checked: bool = True,
 ) -> DataFrame:
-    """Staging from the cleaned tables: one row per cleaned loan, membership date as a date.
-
-    With ``keys_checked=False`` the loans may still name unknown books or
-    patrons (cleaning steps 1-3 only): inner joins to the cleaned books and
-    patrons, which hold one row per id, then do the key check and attach the
-    attributes in the same two joins.
-    """
+    """Staging from the cleaned tables: one row per cleaned loan, membership date as a date."""
     hot = hot or loan_hot_keys(loans_clean)
-    how = "left" if keys_checked else "inner"
     with_book = skew_join(
-        loans_clean, books_clean.select("book_id", "title", "genre", "author"), "book_id", how,
-        hot=hot.book_id, right_unique=True,
+        loans_clean, books_clean.select("book_id", "title", "genre", "author"), "book_id", "left",
+        hot=hot.book_id,
     )
     joined = skew_join(
-        with_book, patrons_clean.select("patron_id", "name", "membership_date"), "patron_id", how,
-        hot=hot.patron_id, right_unique=True,
+        with_book, patrons_clean.select("patron_id", "name", "membership_date"), "patron_id", "left",
+        hot=hot.patron_id,
     )
     return _staging_select(joined, as_of, F.col("membership_date"))
 

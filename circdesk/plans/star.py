@@ -98,9 +98,9 @@ def build_fact_loans(
     """
     rows = staging.select("loan_id", "book_id", "patron_id", "loan_timestamp", "due_date", "return_date", "status")
     with_book = skew_join(rows, dim_book.select("book_id", "book_key"), "book_id", "left",
-                          hot=hot_books, right_unique=True)
+                          hot=hot_books)
     joined = skew_join(with_book, dim_patron.select("patron_id", "patron_key"), "patron_id", "left",
-                       hot=hot_patrons, right_unique=True)
+                       hot=hot_patrons)
     return fact_columns(joined, as_of)
 
 

@@ -10,7 +10,7 @@ stay parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -47,11 +47,9 @@ _READ_OPTIONS = {
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a headed CSV snapshot at ``path``, replacing any previous one; return its number of rows."""
-    written = Observation()
-    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
-    return written.get["rows"]
+    """Write ``df`` as a headed CSV snapshot at ``path``, replacing any previous one; return the rows that it holds."""
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    return read_csv_snapshot(df.sparkSession, path, df.schema).count()
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from circdesk.operators.dedup import first_by, keep_first
+from circdesk.operators.dedup import keep_first
 from circdesk.operators.joins import skew_join
 from circdesk.operators.keys import dense_keys
 from circdesk.operators.quality import rule_rows
@@ -91,13 +91,11 @@ def test_dense_keys_with_ties(spark):
     assert got == {"d": 1, "a": 2, "b": 3, "c": 4}
 
 
-def test_keep_first_and_first_by(spark):
+def test_keep_first(spark):
     df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y"), ("a", 1, "y"), ("b", 2, "z"), (None, 5, "n"),
                                 (None, 4, "m")], "k string, o int, v string")
     got = sorted((r["k"] or "", r["v"]) for r in keep_first(df, ["k"], [F.col("o")]).collect())
     assert got == [("", "m"), ("a", "y"), ("b", "z")]
-    fb = sorted((r["k"] or "", r["v"], r["first_o"]) for r in first_by(df, "k", F.col("o"), ["v"], "first_o").collect())
-    assert fb == [("", "m", 4), ("a", "y", 1), ("b", "z", 2)]
 
 
 def test_rule_rows(spark):
