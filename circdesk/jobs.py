@@ -25,6 +25,7 @@ from circdesk.sources.catalog import register_table
 from circdesk.sources.sinks import write_table
 from circdesk.sources.tables import RawExtracts, read_raw, read_source, source_path
 from circdesk.streaming import activity as streams
+from circdesk.streaming.live_kpis import LiveKpis
 
 
 def _mart(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> LibraryMart:
@@ -308,6 +309,13 @@ def stream_loan_state(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/state").select(*streams.LOAN_STATE_COLUMNS)
 
 
+def live_monthly_kpis(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Starts the monthly figures from the cleaned loans, then keeps them current with the activity stream."""
+    live = LiveKpis(spark, new_run_dir(spark, "live_kpis"), as_of)
+    live.start_from(_mart(spark, base, as_of).loans_clean)
+    live.follow(streams.read_activity_stream(spark, source_path(base, "loan_activity")))
+    return live.table()
+
 
 # -- learned reports -------------------------------------------------------------------
 

@@ -64,7 +64,11 @@ def merge_activity(loans: DataFrame, activity: DataFrame, as_of=None) -> DataFra
     due after the run date, else ``Overdue``.  Applying the same events again
     gives the same rows.
     """
-    per_loan = activity_per_loan(distinct_events(activity))
+    return merge_loan_states(loans, activity_per_loan(distinct_events(activity)), as_of)
+
+
+def merge_loan_states(loans: DataFrame, per_loan: DataFrame, as_of=None) -> DataFrame:
+    """Merge what ``activity_per_loan`` found into a loans table that holds none of it yet; see ``merge_activity``."""
     in_target = F.col("__in_target")
     joined = loans.withColumn("__in_target", F.lit(True)).join(per_loan, "loan_id", "full")
     returned = F.col("__returned").isNotNull()

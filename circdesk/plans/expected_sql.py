@@ -461,6 +461,19 @@ SELECT e.loan_id, e.b_book, e.b_patron, e.b_time, e.new_due, e.ret,
 FROM per_loan e WHERE e.b_time IS NOT NULL AND e.loan_id NOT IN (SELECT loan_id FROM clean_loans)""",
 )
 
+_DAYS = _floor_days("loan_timestamp", f"COALESCE(CAST(return_date AS TIMESTAMP), CAST({TODAY} AS TIMESTAMP))")
+
+LIVE_MONTHLY_KPIS_SQL = f"""
+SELECT CAST(year(loan_timestamp) AS INTEGER) AS year, CAST(month(loan_timestamp) AS INTEGER) AS month,
+       count(*) AS monthly_loan_volume, avg({_DAYS}) AS avg_loan_duration_system,
+       count(*) FILTER (WHERE status = 'Overdue' OR (status = 'Returned' AND return_date > due_date)) AS total_overdue_volume,
+       count(*) FILTER (WHERE status = 'Overdue' OR (status = 'Returned' AND return_date > due_date)) / count(*)
+         AS overdue_rate_kpi
+FROM ({UPSERT_LOANS_FROM_ACTIVITY_SQL})
+WHERE CAST(loan_timestamp AS DATE) <= {TODAY} + INTERVAL 1 YEAR
+GROUP BY 1, 2
+"""
+
 BOOK_AVAILABILITY_SQL = _with(
     ",".join([_CLEAN, STAGING_CTE]),
     """SELECT b.book_id, b.title, b.total_copies, CAST(COALESCE(o.n, 0) AS BIGINT) AS on_loan,

@@ -234,10 +234,7 @@ class IncrementalRefresh:
         hot = cleaning.loan_hot_keys(rows)
         fact = star.build_fact_loans(rows, books, patrons, self.as_of, hot.book_id, hot.patron_id)
         fact = self._replace("Fact_Loan_Transactions", self._ranged(fact, "loan_id"), ranges)
-        sums = marts.dated_fact(fact, dates).groupBy("part", "book_key", "year", "month").agg(
-            F.sum("loan_count").alias("loans"), F.sum("days_loaned").alias("days"), F.count("days_loaned").alias("dated"),
-            F.sum("is_overdue").alias("overdue"),
-        )
+        sums = marts.month_sums(marts.dated_fact(fact, dates), "part", "book_key")
         sums = checkpointed(sums.join(books.select("book_key", "book_id"), "book_key").drop("book_key"), "sums")
         # Months of the old and the new rows of these ranges, and of books with another key.
         months, old = sums.select(_month()), self._read("sums")
@@ -261,12 +258,7 @@ class IncrementalRefresh:
             "at_month",
         )
         replace_ranges(performance, self._path("Loan_Performance_Mart"), "at_month", months)
-        totals = sums.groupBy("year", "month").agg(*(F.sum(c).alias(c) for c in _SUMS)).select(
-            "year", "month", F.col("loans").alias("monthly_loan_volume"),
-            F.try_divide(F.col("days").cast("double"), F.col("dated")).alias("avg_loan_duration_system"),
-            F.col("overdue").alias("total_overdue_volume"), ratio_or_zero(F.col("overdue"), F.col("loans")).alias("overdue_rate_kpi"),
-        )
-        write_table(totals, self._path("Monthly_KPI_Summary"), "replace")
+        write_table(marts.kpis_from_sums(sums), self._path("Monthly_KPI_Summary"), "replace")
 
     # -- results ----------------------------------------------------------------
 

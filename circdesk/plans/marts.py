@@ -48,6 +48,29 @@ def monthly_kpi_summary(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+_SUMS = ("loans", "days", "dated", "overdue")
+
+
+def month_sums(dated: DataFrame, *by: str) -> DataFrame:
+    """Loans, days loaned, loans with such days, and overdue loans of dated fact rows, per month and ``by``.
+
+    Sums of parts of a fact add up to those of the whole, so stored sums stand in for its rows.
+    """
+    return dated.groupBy(*by, "year", "month").agg(
+        F.sum("loan_count").alias("loans"), F.sum("days_loaned").alias("days"), F.count("days_loaned").alias("dated"),
+        F.sum("is_overdue").alias("overdue"),
+    )
+
+
+def kpis_from_sums(sums: DataFrame) -> DataFrame:
+    """The monthly KPI summary from any number of ``month_sums`` rows per month."""
+    return sums.groupBy("year", "month").agg(*(F.sum(c).alias(c) for c in _SUMS)).select(
+        "year", "month", F.col("loans").alias("monthly_loan_volume"),
+        F.try_divide(F.col("days").cast("double"), F.col("dated")).alias("avg_loan_duration_system"),
+        F.col("overdue").alias("total_overdue_volume"), ratio_or_zero(F.col("overdue"), F.col("loans")).alias("overdue_rate_kpi"),
+    )
+
+
 SUMMARY_SCHEMA = (
     "run_date date, total_records_fact bigint, unique_books bigint, unique_patrons bigint, "
     "avg_loan_duration double, total_overdue bigint, execution_time_sec double"

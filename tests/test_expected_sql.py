@@ -70,6 +70,7 @@ CASES = {
     "stream_daily_desk_activity": (lambda m, s, b: jobs.stream_daily_desk_activity(s, b),
                                    sql.STREAM_DAILY_DESK_ACTIVITY_SQL),
     "stream_loan_state": (lambda m, s, b: jobs.stream_loan_state(s, b), sql.STREAM_LOAN_STATE_SQL),
+    "live_monthly_kpis": (lambda m, s, b: jobs.live_monthly_kpis(s, b), sql.LIVE_MONTHLY_KPIS_SQL),
     "upsert_loans_from_activity": (lambda m, s, b: jobs.upsert_loans_from_activity(s, b),
                                    sql.UPSERT_LOANS_FROM_ACTIVITY_SQL),
     "merge_activity": (lambda m, s, b: activity.merge_activity(
