@@ -4,15 +4,19 @@ Four strict formats are always reported: e-mail and IP addresses, card numbers
 and phone numbers.  Looser generators propose further, overlapping spans, such
 as phone numbers without a country code or spelled-out addresses.  Boosted
 trees judge these by their format and the characters and words around them;
-they learn from the strict formats and from look-alikes that fail their checks.
+they learn from the strict formats and from look-alikes that fail their checks,
+in all texts.
 The threshold is the lowest at which held-out proposals reach a set precision.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from circdesk.config import checkpointed
 from circdesk.llm.hashing import on_texts, slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -116,51 +121,73 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
+def codes(rows: list[list[float]]) -> np.ndarray:
+    """Features as one byte each: all are whole numbers from -1 on, and those beyond 254 count as 254."""
+    return np.clip(np.array(rows, dtype=float).reshape(len(rows), -1) + 1, 0, 255).astype(np.uint8)
+
+
+class Examples(NamedTuple):
+    """Judged proposals: coded features, whether each is personal data, and how often it occurs."""
+
+    codes: np.ndarray
+    right: np.ndarray
+    times: np.ndarray
+
+
+# Applies a function to all examples, wherever they are, and adds up the arrays that it returns.
+Summed = Callable[[Callable[[Examples], np.ndarray]], np.ndarray]
+
+
 @dataclass
 class BoostedTrees:
-    """Gradient boosting of depth-two trees for the logistic loss, over at most 32 cuts a feature."""
+    """Gradient boosting of depth-two trees for the logistic loss, from sums over the examples alone."""
 
     rounds: int = 40
     rate: float = 0.3
     start: float = 0.0
     trees: list[tuple] = field(default_factory=list)
 
-    @staticmethod
-    def _leaf(gradient: np.ndarray, curvature: np.ndarray) -> float:
-        return float(gradient.sum() / (curvature.sum() + 1.0))
-
-    def _split(self, x: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> tuple[int, float] | None:
-        best, found = 1e-6, None
-        base = gradient.sum() ** 2 / (curvature.sum() + 1.0)
-        for column in range(x.shape[1]):
-            for cut in np.unique(np.quantile(x[:, column], np.linspace(0, 1, 33)[:-1], method="lower")) if len(x) else ():
-                low = x[:, column] <= cut
-                g, h = gradient[low].sum(), curvature[low].sum()
-                gain = g**2 / (h + 1.0) + (gradient.sum() - g) ** 2 / (curvature.sum() - h + 1.0) - base
-                if gain > best and 0 < low.sum() < len(low):
-                    best, found = gain, (column, float(cut))
-        return found
-
-    def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-        rate = (y.sum() + 1) / (len(y) + 2)
-        self.start, self.trees = float(np.log(rate / (1 - rate))), []
-        total = np.full(len(y), self.start)
+    def sums(self, of: Examples, first: tuple[int, int] | None = None) -> np.ndarray:
+        """Gradient, curvature and number of examples on each side of the ``first`` cut, by feature and code."""
+        p = self.probability(of.codes)
+        side = np.zeros(len(p), dtype=int) if first is None else (of.codes[:, first[0]] > first[1]) * 256
+        values = [of.times * (of.right - p), of.times * p * (1 - p), of.times]
+        return np.array([[np.bincount(side + column, v, 512) for column in of.codes.T] for v in values]).reshape(3, -1, 2, 256)
+
+    def _split(self, sums: np.ndarray) -> tuple[int, int] | None:
+        """The cut that gains most; ``sums`` are by value, feature and code."""
+        below = np.cumsum(sums, axis=2)
+        above = below[:, :, -1:] - below
+        (g, h, n), (g_above, h_above, n_above) = below, above
+        gain = g**2 / (h + 1.0) + g_above**2 / (h_above + 1.0) - (g[:, -1:] ** 2 / (h[:, -1:] + 1.0))
+        gain = np.where((n > 0.5) & (n_above > 0.5), gain, 0.0)
+        best = np.unravel_index(np.argmax(gain), gain.shape)
+        return (int(best[0]), int(best[1])) if gain[best] > 1e-6 else None
+
+    def _leaf(self, sums: np.ndarray) -> float:
+        gradient, curvature, _ = sums[:, 0].sum(axis=1)
+        return float(self.rate * gradient / (curvature + 1.0))
+
+    def fit(self, summed: Summed) -> BoostedTrees:
+        self.start, self.trees = 0.0, []
+        gradient, _, number = summed(self.sums)[:, 0].sum(axis=(1, 2))
+        rate = (gradient + number / 2 + 1) / (number + 2)
+        self.start = float(np.log(rate / (1 - rate)))
         for _ in range(self.rounds):
-            p = 1 / (1 + np.exp(-total))
-            gradient, curvature = y - p, p * (1 - p)
-
-            def grow(own: np.ndarray, depth: int):
-                cut = self._split(x[own], gradient[own], curvature[own]) if depth else None
-                if cut is None:
-                    return self.rate * self._leaf(gradient[own], curvature[own])
-                low = x[own, cut[0]] <= cut[1]
-                return (*cut, grow(own[low], depth - 1), grow(own[~low], depth - 1))
-
-            tree = grow(np.arange(len(y)), 2)
-            if not isinstance(tree, tuple):
+            first = self._split(summed(self.sums)[:, :, 0])
+            if first is None:
                 break
+            sides = summed(partial(self.sums, first=first))
+            tree: tuple = first
+            for own in (sides[:, :, 0], sides[:, :, 1]):
+                cut = self._split(own)
+                if cut is None:
+                    tree += (self._leaf(own),)
+                    continue
+                column, code = cut
+                low, high = own[:, column : column + 1, : code + 1], own[:, column : column + 1, code + 1 :]
+                tree += ((*cut, self._leaf(low), self._leaf(high)),)
             self.trees.append(tree)
-            total += self._of(tree, x)
         return self
 
     def _of(self, tree, x: np.ndarray) -> np.ndarray:
@@ -188,43 +215,104 @@ class SpanChooser:
         known = set(strict)
         open_ = [s for s in proposals(text) if not any(k.start < s.end and s.start < k.end for k in strict)]
         if open_ and self.threshold <= 1:
-            p = self.trees.probability(np.array([features(text, s) for s in open_], dtype=float))
+            p = self.trees.probability(codes([features(text, s) for s in open_]))
             known.update(s for s, take in zip(open_, p >= self.threshold) if take)
         return sorted(known, key=lambda s: (KINDS.index(s.kind), s.start, s.end))
 
 
-def train_chooser(texts: list[str], precision: float = 0.97) -> SpanChooser:
-    """Learn from proposals that a strict format confirms (1) or that fail it (0).
+def examples(texts: Iterable[str]) -> Counter:
+    """How often each proposal occurs, as its coded features, whether a strict format confirms it, and whether it is held out.
 
-    One proposal in three is held out, and sets the threshold.  If no threshold
-    reaches the precision, only strict spans are reported.
+    The proposals of one text in three are held out.
     """
-    x, y = [], []
+    found: Counter = Counter()
     for text in texts:
+        spans = proposals(text)
+        if not spans:
+            continue
         strict = strict_spans(text)
-        for span in proposals(text):
-            x.append(features(text, span))
-            y.append(any(s.start < span.end and span.start < s.end and s.kind == span.kind for s in strict))
-    rows, labels = np.array(x, dtype=float), np.array(y, dtype=float)
-    if len(np.unique(labels)) < 2:
+        held = zlib.crc32(text.encode("utf-8", "surrogatepass")) % 3 == 2
+        for span, code in zip(spans, codes([features(text, s) for s in spans])):
+            right = any(s.start < span.end and span.start < s.end and s.kind == span.kind for s in strict)
+            found[code.tobytes(), right, held] += 1
+    return found
+
+
+def _as_examples(keys: list[bytes], right: list[bool], times: list[int]) -> Examples:
+    found = np.frombuffer(b"".join(keys), dtype=np.uint8).reshape(len(keys), -1)
+    return Examples(found, np.array(right, dtype=float), np.array(times, dtype=float))
+
+
+def _scores(trees: BoostedTrees, of: Examples) -> np.ndarray:
+    """Number of examples, and of right ones, by thousandths of their probability."""
+    thousandths = (trees.probability(of.codes) * 1000).astype(int)
+    return np.array([np.bincount(thousandths, v, 1001) for v in (of.times, of.times * of.right)])
+
+
+def _chooser(learned: Summed, held_out: Summed, precision: float) -> SpanChooser:
+    """Fit trees, then take the lowest threshold at which held-out proposals reach the precision."""
+    trees = BoostedTrees().fit(learned)
+    number, right = np.cumsum(held_out(partial(_scores, trees))[:, ::-1], axis=1)[:, ::-1]
+    reached = np.flatnonzero((number > 0) & (right >= precision * number))
+    return SpanChooser(trees, max(0.5, reached[0] / 1000) if len(reached) else 2.0)
+
+
+def train_chooser(texts: list[str], precision: float = 0.97) -> SpanChooser:
+    """Learn from proposals that a strict format confirms (1) or that fail it (0).
+
+    If no threshold reaches the precision, only strict spans are reported.
+    """
+    found = examples(texts)
+    if len({right for _, right, _ in found}) < 2 or len({held for *_, held in found}) < 2:
         return SpanChooser(BoostedTrees(), 2.0)
-    held = np.arange(len(labels)) % 3 == 2
-    trees = BoostedTrees().fit(rows[~held], labels[~held])
-    p, right = trees.probability(rows[held]), labels[held]
-    order = np.argsort(-p)
-    share = np.cumsum(right[order]) / np.arange(1, len(order) + 1)
-    reached = np.flatnonzero(share >= precision)
-    return SpanChooser(trees, max(0.5, float(p[order[reached[-1]]])) if len(reached) else 2.0)
 
+    def summed(held: bool) -> Summed:
+        own = [(key, right, n) for (key, right, out), n in found.items() if out == held]
+        return lambda function: function(_as_examples(*map(list, zip(*own))))
+
+    return _chooser(summed(False), summed(True), precision)
+
+
+def learn_chooser(documents: DataFrame, precision: float = 0.97) -> SpanChooser:
+    """Learn as ``train_chooser`` does, from the texts of all documents.
+
+    Equal examples are counted and stored.  Each step of the training adds up
+    sums over them in parallel, so only tables of one size reach the driver.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]):
+        for part in slices(batches, 2000):
+            found = examples(t.as_py() for t in part["text"])
+            rows = [(*key, n) for key, n in found.items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+    schema = pa.schema([("codes", pa.binary()), ("is_right", pa.bool_()), ("held", pa.bool_()), ("times", pa.int64())])
+    texts = documents.select(F.col("text").cast("string").alias("text")).where("text is not null")
+    found = texts.mapInArrow(run, "codes binary, is_right boolean, held boolean, times long")
+    stored = checkpointed(found.groupBy("codes", "is_right", "held").agg(F.sum("times").alias("times")), "examples")
+    kinds = {tuple(r) for r in stored.select("held", "is_right").distinct().collect()}
+    if len({right for _, right in kinds}) < 2 or len({held for held, _ in kinds}) < 2:
+        return SpanChooser(BoostedTrees(), 2.0)
+
+    def summed(held: bool) -> Summed:
+        own = stored.where(F.col("held") == held).select("codes", "is_right", "times").coalesce(64)
+
+        def over_all(function: Callable[[Examples], np.ndarray]) -> np.ndarray:
+            def add(batches: Iterator[pa.RecordBatch]):
+                total = None
+                for b in batches:
+                    if b.num_rows:
+                        part = function(_as_examples(*(c.to_pylist() for c in b.columns)))
+                        total = part if total is None else total + part
+                if total is not None:
+                    yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()], "shape": [list(total.shape)]})
+
+            parts = own.mapInArrow(add, "sums binary, shape array<long>").collect()
+            return sum(np.frombuffer(bytes(r["sums"])).reshape(r["shape"]) for r in parts)
+
+        return over_all
 
-def text_sample(documents: DataFrame, most: int = 3000) -> list[str]:
-    """Texts of at most ``most`` documents, chosen by a hash of the id."""
-    ids = documents.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
-    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    # ``most`` rows at most are sent to the tasks.
-    found = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id")
-    return [r["text"] for r in found.select("text").toLocalIterator()]
+    return _chooser(summed(False), summed(True), precision)
 
 
 def find_personal_data(documents: DataFrame, chooser: SpanChooser) -> DataFrame:
@@ -282,7 +370,7 @@ def personal_data_report(documents: DataFrame) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
 
-    found = find_personal_data(documents, train_chooser(text_sample(documents)))
+    found = find_personal_data(documents, learn_chooser(documents))
     return found.select(
         "doc_id", *map(count, KINDS), F.sha2(listed(F.filter("spans", lambda s: s["strict"])), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),

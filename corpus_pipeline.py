@@ -49,7 +49,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in texts by its kind in brackets."""
-    chooser = personal_data.train_chooser(personal_data.text_sample(docs))
+    chooser = personal_data.learn_chooser(docs)
     docs = docs.withColumn("text", personal_data.redactor(spark, chooser)(F.col("text")))
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
