@@ -152,40 +152,41 @@ def quarantine_rejected_loans(
     included), ``missing_required``, ``unknown_book``, ``unknown_patron``.
     Raw rows = cleaned rows + quarantined rows.
 
-    Exact copies are counted by an aggregation over all columns (map-side, so
-    a row landed many times costs one row per task), the first insertion
-    number of each id comes from a second small aggregation, and the repeated
-    copies are regenerated in parallel chunks.
+    Ids that stand in more than one row are found first, on two narrow columns.
+    Only their rows are compared with the first of their id.  Exact copies among
+    them are counted by an aggregation over all columns (map-side, so a row
+    landed many times costs one row per task), and the repeated ones are
+    regenerated in parallel chunks.
     """
     hot = hot or loan_hot_keys(loans)
     raw_cols = loans.columns
-    copies = loans.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("__copies"))
-    firsts = copies.groupBy("loan_id").agg(F.min(ROW_ORDER).alias("__first_rowid"))
-    hot_ids = frequent_keys(copies, ["loan_id"])["loan_id"]
-    ranked = skew_join(copies, firsts, "loan_id", "left", hot=hot_ids, null_safe=True)
+    repeated_ids = checkpointed(
+        loans.groupBy("loan_id").agg(F.min(ROW_ORDER).alias("__first_rowid"), F.count(F.lit(1)).alias("__rows"))
+        .where("__rows > 1").withColumn("__repeated", F.lit(True)).drop("__rows"), "repeated-loans",
+    )
+    hot_ids = frequent_keys(loans, ["loan_id"])["loan_id"]
+    ranked = skew_join(loans, repeated_ids, "loan_id", "left", hot=hot_ids, null_safe=True)
+    several = ranked.where("__repeated").groupBy(*raw_cols, "__first_rowid").agg(
+        F.count(F.lit(1)).alias("__copies")
+    )
+    several = checkpointed(several, "repeated-rows")
     is_first = F.col(ROW_ORDER).eqNullSafe(F.col("__first_rowid"))
-    first_rows = ranked.filter(is_first).drop("__first_rowid", "__copies")
+    first_rows = ranked.where(F.col("__repeated").isNull()).select(*raw_cols).unionByName(several.where(is_first).select(*raw_cols))
 
     missing = F.lit(False)
     for c in LOAN_REQUIRED:
         missing = missing | F.col(c).isNull()
-    book_known = skew_join(
-        first_rows, books_clean.select("book_id").withColumn("__book_known", F.lit(True)), "book_id", "left",
-        hot=hot.book_id,
-    )
-    flagged = skew_join(
-        book_known, patrons_clean.select("patron_id").withColumn("__patron_known", F.lit(True)), "patron_id",
-        "left", hot=hot.patron_id,
-    )
+    flagged = first_rows
+    for parent, key in ((books_clean, "book_id"), (patrons_clean, "patron_id")):
+        unknown = unknown_ids(loans, parent, key).withColumn(f"__unknown_{key}", F.lit(True))
+        flagged = skew_join(flagged, unknown, key, "left", hot=getattr(hot, key))
     reason = (
         F.when(missing, "missing_required")
-        .when(F.col("__book_known").isNull(), "unknown_book")
-        .when(F.col("__patron_known").isNull(), "unknown_patron")
+        .when(F.col("__unknown_book_id"), "unknown_book")
+        .when(F.col("__unknown_patron_id"), "unknown_patron")
     )
     rejected_firsts = flagged.select(*raw_cols, reason.alias("reason")).filter(F.col("reason").isNotNull())
     # Every copy beyond the first of the first row, and every copy of a later row.
-    repeats = ranked.withColumn(
-        "__repeat", F.when(is_first, F.col("__copies") - 1).otherwise(F.col("__copies"))
-    ).select(*raw_cols, "__repeat")
-    repeated = replicate(repeats, "__repeat").withColumn("reason", F.lit("duplicate_key"))
+    repeats = several.withColumn("__repeat", F.when(is_first, F.col("__copies") - 1).otherwise(F.col("__copies")))
+    repeated = replicate(repeats.select(*raw_cols, "__repeat"), "__repeat").withColumn("reason", F.lit("duplicate_key"))
     return rejected_firsts.unionByName(repeated.select(*raw_cols, "reason"))

@@ -32,3 +32,9 @@ def plan(df, capsys) -> str:
 def test_cleaning_moves_loans_only_to_find_the_first_row_of_each(mart, capsys):
     assert plan(mart.loans_clean, capsys).count("Exchange hashpartitioning") == 1
     assert mart.loans_clean.count() == 2998
+
+
+def test_rejected_loans_are_found_without_moving_all_of_them(mart, capsys):
+    rejected = cleaning.quarantine_rejected_loans(mart.raw.loans, mart.books_clean, mart.patrons_clean)
+    assert "SortMergeJoin" not in plan(rejected, capsys)
+    assert {(r.loan_id, r.reason) for r in rejected.collect()} == {("L7", "unknown_book"), ("L8", "unknown_patron")}
