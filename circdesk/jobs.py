@@ -190,7 +190,7 @@ def genre_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def open_overdue_loans(spark: SparkSession, base: str) -> DataFrame:
     m = _mart(spark, base)
-    return reports.open_overdue_loans(m.staging, m.as_of)
+    return reports.open_overdue_loans(m.loans_described(("title",), ("name",)), m.as_of)
 
 
 def monthly_active_patrons(spark: SparkSession, base: str) -> DataFrame:

@@ -67,7 +67,7 @@ class LibraryMart:
         and a lost executor costs only the layer being built.
         """
         path = f"{self._store}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property
@@ -91,11 +91,12 @@ class LibraryMart:
     def _with_lookups(self, book_columns: list[str], patron_columns: list[str]) -> DataFrame:
         """The cleaned loans with columns of their book's and patron's lookup."""
         loans = self.stored_loans
-        if book_columns:
-            loans = skew_join(loans, self._book_lookup.select("book_id", *book_columns), "book_id", "inner", hot=self.hot.book_id)
+        # A patron's columns are narrower than a book's, and the first ones joined are moved again by the second join.
         if patron_columns:
             loans = skew_join(loans, self._patron_lookup.select("patron_id", *patron_columns), "patron_id", "inner",
                               hot=self.hot.patron_id)
+        if book_columns:
+            loans = skew_join(loans, self._book_lookup.select("book_id", *book_columns), "book_id", "inner", hot=self.hot.book_id)
         return loans
 
     @cached_property
@@ -113,6 +114,20 @@ class LibraryMart:
         """Repaired staging: one row per cleaned loan."""
         return self.keyed_staging.select(*staging.STAGING_COLUMNS)
 
+    def loans_described(self, book_columns: tuple[str, ...] = (), patron_columns: tuple[str, ...] = ()) -> DataFrame:
+        """The cleaned loans with some columns of their book and patron, named as in staging.
+
+        For reports that need few columns or few loans: nothing is stored, a table
+        without a wanted column isn't joined, and filters apply before the joins.
+        """
+        names = {"title": "book_title", "name": "patron_name"}
+        loans = self.loans_clean
+        for parent, key, columns in ((self.books_clean, "book_id", book_columns), (self.patrons_clean, "patron_id", patron_columns)):
+            if columns:
+                wanted = parent.select(key, *(F.col(c).alias(names.get(c, c)) for c in columns))
+                loans = skew_join(loans, wanted, key, "inner", hot=getattr(self.hot, key))
+        return loans
+
     @cached_property
     def dim_date(self) -> DataFrame:
         """Calendar from the earliest loan, due, return or borrower membership date; no dimension needed."""

@@ -38,3 +38,9 @@ def test_rejected_loans_are_found_without_moving_all_of_them(mart, capsys):
     rejected = cleaning.quarantine_rejected_loans(mart.raw.loans, mart.books_clean, mart.patrons_clean)
     assert "SortMergeJoin" not in plan(rejected, capsys)
     assert {(r.loan_id, r.reason) for r in rejected.collect()} == {("L7", "unknown_book"), ("L8", "unknown_patron")}
+
+
+def test_reports_join_only_the_tables_whose_columns_they_need(mart, capsys):
+    loans = mart.loans_described(("genre",))
+    assert plan(loans, capsys).count("SortMergeJoin") == 1
+    assert loans.where(F.col("genre") == "Fiction").count() == 2998
