@@ -385,7 +385,7 @@ def reconcile_loans_with_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loan_return_curve(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return circulation.loan_return_curve(_mart(spark, base, as_of).staging, as_of)
+    return circulation.loan_return_curve(_mart(spark, base, as_of).loans_described(("genre",)), as_of)
 
 
 def backfill_daily_reports(spark: SparkSession, base: str, first_date: str = "2025-01-01", as_of=DEFAULT_AS_OF) -> DataFrame:
