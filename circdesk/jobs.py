@@ -352,7 +352,7 @@ def incremental_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, par
 
 def book_availability(spark: SparkSession, base: str) -> DataFrame:
     m = _mart(spark, base)
-    return reports.book_availability(m.staging, m.books_clean)
+    return reports.book_availability(m.loans_clean, m.books_clean)
 
 
 def patron_return_punctuality(spark: SparkSession, base: str) -> DataFrame:
