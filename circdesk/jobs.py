@@ -397,7 +397,7 @@ def backfill_daily_reports(spark: SparkSession, base: str, first_date: str = "20
 
 
 def anonymous_loan_figures(spark: SparkSession, base: str, min_patrons: int = 5) -> DataFrame:
-    return circulation.anonymous_loan_figures(_mart(spark, base).staging, min_patrons)
+    return circulation.anonymous_loan_figures(_mart(spark, base).loans_described(("title", "genre")), min_patrons)
 
 
 def profile_extracts(spark: SparkSession, base: str) -> DataFrame:

@@ -179,12 +179,17 @@ def anonymous_loan_figures(staging: DataFrame, min_patrons: int = 5) -> DataFram
     loan counts twice.
     """
     month = [F.year("loan_timestamp").alias("year"), F.month("loan_timestamp").alias("month")]
-    loans = staging.where("loan_timestamp is not null").groupBy(*month, "genre", "book_id", "book_title", "patron_id").agg(
-        F.count(F.lit(1)).alias("loans")
-    )
-    left = checkpointed(loans, "loans")
-    levels = []
-    for level, columns in (("book", ["genre", "book_id", "book_title"]), ("genre", ["genre"]), ("rest", [])):
+    book = ["year", "month", "genre", "book_id", "book_title"]
+    # Loans of a book in a month are brought together once, to be counted per patron and over all patrons.
+    loans = staging.where("loan_timestamp is not null").select(*month, "genre", "book_id", "book_title", "patron_id")
+    counts = loans.repartition("year", "month", "book_id").groupBy(*book, "patron_id").agg(F.count(F.lit(1)).alias("loans"))
+    counts = checkpointed(counts.withColumn("patrons", F.count("patron_id").over(Window.partitionBy(*book))), "loans")
+    levels = [
+        counts.where(F.col("patrons") >= min_patrons).groupBy(*book)
+        .agg(F.sum("loans").alias("total_loans"), F.max("patrons").alias("patrons")).withColumn("level", F.lit("book"))
+    ]
+    left = counts.where(F.col("patrons") < min_patrons).drop("patrons")
+    for level, columns in (("genre", ["genre"]), ("rest", [])):
         keys = ["year", "month", *columns]
         groups = left.groupBy(*keys).agg(F.sum("loans").alias("total_loans"), F.count_distinct("patron_id").alias("patrons"))
         groups = checkpointed(groups, level)
