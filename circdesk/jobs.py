@@ -19,6 +19,7 @@ from circdesk.plans import (
 )
 from circdesk.plans.mart import LibraryMart
 from circdesk.plans.sql_reports import run_named_sql
+from circdesk.plans.star import overdue_flag
 from circdesk.plans.synth import seed_loans as _seed_loans
 from circdesk.plans.versions import MartVersions
 from circdesk.sources.catalog import register_table
@@ -323,8 +324,8 @@ def overdue_risk_scores(spark: SparkSession, base: str) -> DataFrame:
     from circdesk.plans import models
 
     m = _mart(spark, base)
-    return models.overdue_risk_scores(m.staging, m.fact_beside_staging, m.as_of, {"book_id": m.hot.book_id,
-                                                                    "patron_id": m.hot.patron_id})
+    loans = m.loans_described(("genre",), ("membership_date",)).withColumn("is_overdue", overdue_flag())
+    return models.overdue_risk_scores(loans, None, m.as_of, m.hot._asdict())
 
 
 def monthly_loan_forecast(spark: SparkSession, base: str) -> DataFrame:

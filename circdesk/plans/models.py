@@ -35,10 +35,11 @@ def _history(labelled: DataFrame, key: str, prefix: str, global_rate) -> DataFra
     )
 
 
-def risk_features(staging: DataFrame, fact: DataFrame, as_of=None, hot: dict | None = None) -> DataFrame:
+def risk_features(staging: DataFrame, fact: DataFrame | None, as_of=None, hot: dict | None = None) -> DataFrame:
     """One row per loan with model features, its label (closed loans) and whether it is still open.
 
-    The label is the fact's overdue flag for returned loans.  History features
+    The label is the fact's overdue flag for returned loans; ``fact`` is None
+    when ``staging`` has that flag itself.  History features
     (prior loans and a smoothed overdue rate of the patron, the book and the
     genre) leave the loan's own label out, so training rows do not see their
     answer.
@@ -56,7 +57,8 @@ def risk_features(staging: DataFrame, fact: DataFrame, as_of=None, hot: dict | N
         F.pmod(F.xxhash64("loan_id"), period)
     )
     was_out = F.datediff("return_date", loan_date) > look
-    base = staging.join(fact.select("loan_id", "is_overdue"), "loan_id").select(
+    flagged = staging if fact is None else staging.join(fact.select("loan_id", "is_overdue"), "loan_id")
+    base = flagged.select(
         "loan_id", "book_id", "patron_id", "genre", "status", "due_date", "return_date",
         F.coalesce(F.datediff("due_date", F.to_date("loan_timestamp")).cast("double"), F.lit(0.0))
         .alias("loan_period_days"),
@@ -71,6 +73,8 @@ def risk_features(staging: DataFrame, fact: DataFrame, as_of=None, hot: dict | N
         .cast("double").alias("label"),
         (F.col("return_date").isNull() & ~returned).alias("is_open"),
     )
+    # The histories of patrons, books and genres and the library-wide rate all read these rows.
+    base = checkpointed(base, "risk-loans")
     labelled = base.filter(F.col("label").isNotNull())
     global_rate = labelled.select(F.avg("label")).scalar()
 
@@ -119,7 +123,7 @@ def score(model, features: DataFrame) -> DataFrame:
     return model.transform(features).withColumn("risk_score", vector_to_array("__prob")[1])
 
 
-def overdue_risk_scores(staging: DataFrame, fact: DataFrame, as_of=None, hot: dict | None = None) -> DataFrame:
+def overdue_risk_scores(staging: DataFrame, fact: DataFrame | None, as_of=None, hot: dict | None = None) -> DataFrame:
     """Each open loan with its probability of becoming overdue; a loan past its due date is certain.
 
     Features are stored once before training, so the optimiser's passes read

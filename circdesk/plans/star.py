@@ -117,12 +117,17 @@ def first_loan_keys(clean_loan_ids: DataFrame, id_col: str, key_name: str) -> Da
     return dense_keys(first, "__order", key_name, tiebreak="__first_loan").select(key_name, id_col)
 
 
-def fact_columns(keyed_staging: DataFrame, as_of=None) -> DataFrame:
-    """The fact's columns from staging rows that already carry their surrogate keys."""
-    end = F.coalesce(midnight("return_date"), as_of_midnight(as_of))
+def overdue_flag() -> Column:
+    """1 for a loan whose status is ``Overdue``, or ``Returned`` after the due date, else 0."""
     overdue = (F.col("status") == "Overdue") | (
         (F.col("status") == "Returned") & (F.col("return_date") > F.col("due_date"))
     )
+    return F.when(F.coalesce(overdue, F.lit(False)), 1).otherwise(0)
+
+
+def fact_columns(keyed_staging: DataFrame, as_of=None) -> DataFrame:
+    """The fact's columns from staging rows that already carry their surrogate keys."""
+    end = F.coalesce(midnight("return_date"), as_of_midnight(as_of))
     return keyed_staging.select(
         "loan_id",
         "book_key",
@@ -132,6 +137,6 @@ def fact_columns(keyed_staging: DataFrame, as_of=None) -> DataFrame:
         date_key("return_date").alias("return_date_key"),
         F.lit(1).alias("loan_count"),
         elapsed_days("loan_timestamp", end).alias("days_loaned"),
-        F.when(F.coalesce(overdue, F.lit(False)), 1).otherwise(0).alias("is_overdue"),
+        overdue_flag().alias("is_overdue"),
         "status",
     )
