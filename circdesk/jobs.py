@@ -91,7 +91,7 @@ def load_staging(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFra
     """Builds staging from the uncleaned extracts, writes it (failing if empty) and reads it back."""
     raw = read_raw(spark, base)
     out = new_run_dir(spark, "staging")
-    staging.load_staging(raw.loans, raw.books, raw.patrons, as_of).write.mode("overwrite").parquet(out)
+    write_table(staging.load_staging(raw.loans, raw.books, raw.patrons, as_of), out)
     return staging.require_rows(spark.read.parquet(out))
 
 

@@ -77,13 +77,14 @@ def load_staging(
         parse_iso_date("return_date").alias("return_date"),
         "status",
     )
-    with_book = skew_join(
-        parsed, books.select("book_id", "title", "genre", "author"), "book_id", "left",
-        hot=hot.book_id, null_safe=True,
+    # A patron's columns are narrower than a book's, and the first ones joined are moved again by the second join.
+    with_patron = skew_join(
+        parsed, patrons.select("patron_id", "name", "membership_date"), "patron_id", "left",
+        hot=hot.patron_id, null_safe=True,
     )
     joined = skew_join(
-        with_book, patrons.select("patron_id", "name", "membership_date"), "patron_id", "left",
-        hot=hot.patron_id, null_safe=True,
+        with_patron, books.select("book_id", "title", "genre", "author"), "book_id", "left",
+        hot=hot.book_id, null_safe=True,
     )
     return _staging_select(joined, as_of, F.col("membership_date"))
 
