@@ -95,3 +95,12 @@ def test_row_count_can_end_the_run(spark):
     with pytest.raises(checks.RowCountError, match="expected 3 rows, found 2"):
         checks.enforce_row_count(loans, "loans", 3)
     assert tuple(checks.check_row_count(loans, "loans", 3).first()) == ("loans", 3, 2, False)
+
+
+def test_versions_are_compared_without_moving_whole_rows(spark, capsys):
+    old = spark.createDataFrame([(1, "a", None, 0.5), (2, None, "a", 1.0)], "id long, name string, title string, rate double")
+    new = spark.createDataFrame([(1, None, "a", 0.5), (2, None, "a", 1.0 + 1e-12)], old.schema)
+    changes = count_changes(old, new, ["id"])
+    assert tuple(changes.first()) == (0, 0, 1, 1)
+    changes.explain()
+    assert "hash_1" in capsys.readouterr().out
