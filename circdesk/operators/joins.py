@@ -14,8 +14,8 @@ the hot keys instead:
 
 NULL keys are handled in the same single join: for an ordinary join they are
 spread like a hot key and match nothing; for a NULL-safe join (NULL matches
-NULL, as in a pandas merge) they join on a marker value.  Both inputs appear
-once in the plan, so joins can be nested freely.
+NULL, as in a pandas merge) they match the right side's NULL rows.  Both inputs
+appear once in the plan, so joins can be nested freely.
 """
 
 from __future__ import annotations
@@ -96,30 +96,22 @@ def skew_join(
     lk = F.col(key)
     spread = _member(lk, hot) | lk.isNull()
     left_salt = F.when(spread, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))).otherwise(0)
-    # For an ordinary join a NULL key matches nothing: the right side keeps no NULL keys.
-    left_keyed = left.withColumns(
-        {"__lkey": lk, "__lnull": lk.isNull() if null_safe else F.lit(False), "__lsalt": left_salt.cast("int")}
-    ).alias("__l")
+    # The sub-key is all that is added to the left rows: whatever stands beside them is moved with each of them.
+    left_keyed = left.withColumn("__lsalt", left_salt.cast("int")).alias("__l")
 
     rk = F.col(key)
     r_spread = _member(rk, hot) | (rk.isNull() if null_safe else F.lit(False))
     r_salts = F.when(r_spread, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    # For an ordinary join a NULL key matches nothing: the right side keeps no NULL keys.
     right_rows = right_side if null_safe else right_side.filter(rk.isNotNull())
     right_keyed = right_rows.select(
         rk.alias("__rkey"),
-        (rk.isNull() if null_safe else F.lit(False)).alias("__rnull"),
         F.explode(r_salts).alias("__rsalt"),
         *[F.col(c).alias(f"__r_{c}") for c in right_cols],
     ).alias("__r")
-    if null_safe:
-        # NULL-safe equality on the key, plain equality on the NULL marker and the sub-key.
-        cond = (
-            F.col("__l.__lkey").eqNullSafe(F.col("__r.__rkey"))
-            & (F.col("__l.__lnull") == F.col("__r.__rnull"))
-            & (F.col("__l.__lsalt") == F.col("__r.__rsalt"))
-        )
-    else:
-        cond = (F.col("__l.__lkey") == F.col("__r.__rkey")) & (F.col("__l.__lsalt") == F.col("__r.__rsalt"))
+    left_key, right_key = F.col(f"__l.{key}"), F.col("__r.__rkey")
+    same_key = left_key.eqNullSafe(right_key) if null_safe else left_key == right_key
+    cond = same_key & (F.col("__l.__lsalt") == F.col("__r.__rsalt"))
     joined = left_keyed.join(right_keyed, cond, how)
     out = [F.col(f"__l.{c}").alias(c) for c in left.columns]
     if not semi_like:
