@@ -1,4 +1,4 @@
-"""First row per key."""
+"""First row per key, and keys that stand in several rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from circdesk.config import checkpointed
+
+# Repeated keys that are copied to every task: a table of 8-byte numbers, about 150 MB in memory at this length.
+MAX_COPIED_KEYS = 4_000_000
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the first row of each key in ``order``; a NULL key is one group.
@@ -20,6 +25,23 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
 
+def split_repeated(df: DataFrame, key: str, max_copied: int = MAX_COPIED_KEYS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` stands in no other row, and all others (with, at times, a few single ones).
+
+    Only a hash of each key is moved to find the repeated ones, which are then
+    copied to every task, so neither part has moved a whole row.  If more than
+    ``max_copied`` keys are repeated, all rows are in the second part.
+    """
+    hashed = F.xxhash64(key)
+    counts = df.select(hashed.alias("__hash")).groupBy("__hash").agg(F.count(F.lit(1)).alias("__rows"))
+    repeated = checkpointed(counts.where("__rows > 1").select("__hash"), f"repeated-{key}")
+    if repeated.count() > max_copied:
+        return df.limit(0), df
+    rows, copied = df.withColumn("__hash", hashed), F.broadcast(repeated)
+    once, several = (rows.join(copied, "__hash", how).select(*df.columns) for how in ("left_anti", "left_semi"))
+    return once, several
+
+
 def replicate(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with a count below 1 vanish).
 

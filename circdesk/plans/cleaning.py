@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from circdesk.config import checkpointed
 from circdesk.functions.dates import parse_iso_date, parse_loan_timestamp
 from circdesk.functions.text import strip_outer_whitespace
-from circdesk.operators.dedup import keep_first, replicate
+from circdesk.operators.dedup import keep_first, replicate, split_repeated
 from circdesk.operators.joins import frequent_keys, skew_join
 from circdesk.sources.schemas import ROW_ORDER
 
@@ -56,10 +56,10 @@ def clean_patrons(patrons: DataFrame) -> DataFrame:
 def loans_before_key_check(loans: DataFrame) -> DataFrame:
     """Steps 1-3 of loan cleaning: first row per id, required fields, parsed dates.
 
-    The dates are parsed and the required-field test is taken on the raw text
-    before the rows are shuffled by ``loan_id`` (parsed values are narrower
-    than text); the test is applied after the first row is chosen, so the
-    steps keep their order.
+    Only rows whose id is repeated are shuffled to find the first of each.
+    Their dates are parsed and the required-field test is taken on the raw text
+    before that (parsed values are narrower than text); the test is applied
+    after the first row is chosen, so the steps keep their order.
     """
     present = F.lit(True)
     for c in LOAN_REQUIRED:
@@ -75,7 +75,8 @@ def loans_before_key_check(loans: DataFrame) -> DataFrame:
         ROW_ORDER,
         present.alias("__present"),
     )
-    first = keep_first(parsed, ["loan_id"], [F.col(ROW_ORDER)])
+    once, several = split_repeated(parsed, "loan_id")
+    first = once.unionByName(keep_first(several, ["loan_id"], [F.col(ROW_ORDER)]))
     return first.filter(F.col("__present")).select(*CLEAN_LOAN_COLUMNS)
 
 

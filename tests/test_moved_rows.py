@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from circdesk.operators.dedup import split_repeated
 from circdesk.plans import cleaning
 from circdesk.plans.mart import LibraryMart
 from circdesk.sources.schemas import BOOKS, LOANS, PATRONS
@@ -44,3 +45,12 @@ def test_reports_join_only_the_tables_whose_columns_they_need(mart, capsys):
     loans = mart.loans_described(("genre",))
     assert plan(loans, capsys).count("SortMergeJoin") == 1
     assert loans.where(F.col("genre") == "Fiction").count() == 2998
+
+
+def test_single_rows_are_told_from_repeated_ones_without_moving_them(spark, capsys):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), ("c", 4), (None, 5)], "k string, n int")
+    once, several = split_repeated(rows, "k")
+    assert "Exchange hashpartitioning" not in plan(once, capsys) + plan(several, capsys)
+    assert {r.n for r in once.collect()} == {2, 4, 5} and {r.n for r in several.collect()} == {1, 3}
+    once, several = split_repeated(rows, "k", max_copied=0)
+    assert once.count() == 0 and several.count() == 5
