@@ -37,9 +37,10 @@ def patron_accounts(patrons: DataFrame) -> DataFrame:
 
 def merge_accounts(accounts: DataFrame, patrons_clean: DataFrame, loans_clean: DataFrame, hot: list) -> tuple[DataFrame, DataFrame]:
     """The patrons that are kept, and all loans under kept accounts."""
-    kept = accounts.where("patron_id = kept_patron_id").select("patron_id")
-    moved = skew_join(loans_clean, accounts, "patron_id", "left", hot=hot).withColumn("patron_id", F.col("kept_patron_id"))
-    return patrons_clean.join(kept, "patron_id", "left_semi"), moved.select(*loans_clean.columns)
+    # Most accounts stay as they are.  As the others are stored, the joins know how few they are and move no loans or patrons.
+    merged = checkpointed(accounts.where("patron_id != kept_patron_id"), "merged")
+    moved = skew_join(loans_clean, merged, "patron_id", "left", hot=hot).withColumn("patron_id", F.coalesce("kept_patron_id", "patron_id"))
+    return patrons_clean.join(merged, "patron_id", "left_anti"), moved.select(*loans_clean.columns)
 
 
 def account_report(accounts: DataFrame, loans_clean: DataFrame) -> DataFrame:

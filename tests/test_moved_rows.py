@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from circdesk.operators.dedup import split_repeated
-from circdesk.plans import cleaning
+from circdesk.plans import circulation, cleaning
 from circdesk.plans.mart import LibraryMart
 from circdesk.sources.schemas import BOOKS, LOANS, PATRONS
 from circdesk.sources.tables import RawExtracts
@@ -54,3 +54,10 @@ def test_single_rows_are_told_from_repeated_ones_without_moving_them(spark, caps
     assert {r.n for r in once.collect()} == {2, 4, 5} and {r.n for r in several.collect()} == {1, 3}
     once, several = split_repeated(rows, "k", max_copied=0)
     assert once.count() == 0 and several.count() == 5
+
+
+def test_merging_accounts_moves_neither_loans_nor_patrons(mart, spark, capsys):
+    accounts = spark.createDataFrame([(f"P{i}", f"P{i - (i == 5)}") for i in range(3000)], "patron_id string, kept_patron_id string")
+    patrons, loans = circulation.merge_accounts(accounts, mart.patrons_clean, mart.stored_loans, [])
+    assert "SortMergeJoin" not in plan(loans, capsys) + plan(patrons, capsys)
+    assert patrons.count() == 2999 and {r.loan_id for r in loans.where("patron_id = 'P4'").collect()} == {"L4", "L5"}
