@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -210,31 +212,34 @@ def anonymous_loan_figures(staging: DataFrame, min_patrons: int = 5) -> DataFram
 def profile_table(table: DataFrame, name: str) -> DataFrame:
     """One row per column: rows, missing, blank and distinct values, range, longest and most frequent value.
 
-    Numbers compare as numbers and are given as text.  Rows are first counted
-    per column and value, so a frequent value is one row for each task.
+    Numbers compare as numbers and are given as text.
     """
-    text = {column for column, kind in table.dtypes if kind == "string"}
-    cells = [
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                 (F.lit(None) if c in text else F.col(c)).cast("decimal(38,9)").alias("number"), F.lit(c in text).alias("is_text"))
-        for c in table.columns
-    ]
-    counts = table.select(F.inline(F.array(*cells))).groupBy("column_name", "value", "number", "is_text").agg(F.count(F.lit(1)).alias("n"))
-    # Columns of an empty table are listed too.
-    columns = table.sparkSession.createDataFrame([(c, 0) for c in table.columns], "column_name string, n long")
-    counts = counts.unionByName(columns, allowMissingColumns=True)
+    return reduce(DataFrame.unionByName, (_profile_column(table, c, kind == "string").select(F.lit(name).alias("table_name"), "*")
+                                          for c, kind in table.dtypes))
+
+
+def _profile_column(table: DataFrame, column: str, is_text: bool) -> DataFrame:
+    """Profile of one column.
+
+    Its rows are first counted per value, so a frequent value is one row for each
+    task, and a task holds the values of a single column at a time.
+    """
+    counts = table.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
     known = F.col("value").isNotNull()
-    order = F.when(known, F.struct("number", "value"))
-    blank = known & F.col("is_text") & (strip_outer_whitespace("value") == "")
-    top = F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "number", "value")))
-    return counts.groupBy("column_name").agg(
-        F.sum("n").alias("total_rows"),
-        F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("null_rows"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank_rows"),
+    blank = known & (strip_outer_whitespace("value") == "") if is_text else F.lit(False)
+    top = F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value")))
+
+    def rows(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+
+    return counts.agg(
+        rows(F.lit(True)).alias("total_rows"),
+        rows(~known).alias("null_rows"),
+        rows(blank).alias("blank_rows"),
         F.count("value").alias("distinct_values"),
-        F.min(order).getField("value").alias("min_value"),
-        F.max(order).getField("value").alias("max_value"),
-        F.max(F.length("value")).alias("max_length"),
-        top.getField("value").alias("top_value"),
+        F.min("value").cast("string").alias("min_value"),
+        F.max("value").cast("string").alias("max_value"),
+        F.max(F.length(F.col("value").cast("string"))).alias("max_length"),
+        top.getField("value").cast("string").alias("top_value"),
         F.coalesce(-top.getField("n"), F.lit(0)).alias("top_rows"),
-    ).select(F.lit(name).alias("table_name"), "*")
+    ).select(F.lit(column).alias("column_name"), "*")

@@ -61,3 +61,9 @@ def test_merging_accounts_moves_neither_loans_nor_patrons(mart, spark, capsys):
     patrons, loans = circulation.merge_accounts(accounts, mart.patrons_clean, mart.stored_loans, [])
     assert "SortMergeJoin" not in plan(loans, capsys) + plan(patrons, capsys)
     assert patrons.count() == 2999 and {r.loan_id for r in loans.where("patron_id = 'P4'").collect()} == {"L4", "L5"}
+
+
+def test_profile_counts_the_values_of_one_column_at_a_time(mart, capsys):
+    profile = circulation.profile_table(mart.raw.loans, "loans")
+    assert "Generate" not in plan(profile, capsys)
+    assert {r.column_name: r.distinct_values for r in profile.collect()}["loan_id"] == 3000
