@@ -10,59 +10,79 @@ from circdesk.operators.joins import skew_join
 
 # Loans that a patron's own taste needs to weigh as much as what all patrons borrow.
 PRIOR_LOANS = 20
+# Places of each list of books that are copied to every task.
+NEAR_PLACES = 1000
 
 
 def _shelf(genre: str) -> Column:
     return F.coalesce(F.lower(F.trim(genre)), F.lit(""))
 
 
-def recommend_books(loans_clean: DataFrame, books_clean: DataFrame, as_of=None, top: int = 10, prior: int = PRIOR_LOANS) -> DataFrame:
+def _free(taken: Column, top: int) -> Column:
+    """The first ``top`` places of a list that aren't among those taken."""
+    return F.slice(F.array_except(F.sequence(F.lit(1), F.size(taken) + top), taken), 1, top)
+
+
+def _best(scored: DataFrame, top: int) -> DataFrame:
+    """The ``top`` books of each patron; a book found twice counts with its higher score."""
+    order = Window.partitionBy("patron_id").orderBy(F.desc("score"), "book_id")
+    found = scored.groupBy("patron_id", "book_id").agg(F.max("score").alias("score"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+
+def recommend_books(loans_clean: DataFrame, books_clean: DataFrame, as_of=None, top: int = 10, prior: int = PRIOR_LOANS,
+                    near: int = NEAR_PLACES) -> DataFrame:
     """The ``top`` books for each borrowing patron that they haven't borrowed before ``as_of``, best first.
 
     A book's score is its number of borrowers, times how much more often than
     others the patron borrows from its genre.  Within a genre, books so rank
-    alike for everybody: a patron who has borrowed n of its books finds the best
-    ``top`` others among its first n + ``top``, and the best of all other genres
-    among the first of the list of all books.  Candidates thus grow with the
-    loans, not with patrons times books, and none is missed.
+    alike for everybody: a patron's best ``top`` books of a genre are the first
+    ones of its list that they haven't borrowed, and the best of all genres that
+    they never borrow from are among the first such ones of the list of all
+    books.  Candidates thus grow with patrons and their genres, not with patrons
+    times books, and none is missed.
+
+    A patron's titles are brought together once, as places in these lists.  The
+    first ``near`` places of each list, where nearly all candidates are, are few
+    enough to be copied to every task.
     """
     loans = loans_clean.where(F.col("loan_timestamp") < as_of_ts(as_of)).select("patron_id", "book_id")
-    borrowed = loans.groupBy("patron_id", "book_id").agg(F.count(F.lit(1)).alias("loans"))
-    borrowers = borrowed.groupBy("book_id").agg(F.count(F.lit(1)).alias("borrowers"))
+    borrowed = checkpointed(loans.groupBy("patron_id", "book_id").agg(F.count(F.lit(1)).alias("loans")), "borrowed")
+    borrowers = borrowed.groupBy("book_id").agg(F.count(F.lit(1)).alias("borrowers"), F.sum("loans").alias("loans"))
     books = checkpointed(borrowers.join(books_clean.select("book_id", _shelf("genre").alias("shelf")), "book_id"), "books")
-    borrowed = checkpointed(skew_join(borrowed, books.select("book_id", "shelf"), "book_id", "inner"), "borrowed")
-
-    # Each genre's share of all loans, against its share of the patron's loans; a row for each genre.
-    shares = borrowed.groupBy("shelf").agg(F.sum("loans").alias("all_loans"))
-    total = borrowed.agg(F.sum("loans")).first()[0] or 1
-    tastes = borrowed.groupBy("patron_id", "shelf").agg(F.sum("loans").alias("own"), F.count(F.lit(1)).alias("titles"))
-    patrons = tastes.groupBy("patron_id").agg(F.sum("own").alias("own"), F.sum("titles").alias("titles"))
-    liked = tastes.join(shares, "shelf").select("patron_id", "shelf", (F.col("own") * total / F.col("all_loans")).alias("lift"), "titles")
-
-    # Lists of books by borrowers: one for each genre and, without a name, one of all books.
-    lists = books.select("book_id", "borrowers", F.col("shelf").alias("of"), F.explode(F.array("shelf", F.lit(None))).alias("list"))
-    order = Window.partitionBy("list").orderBy(F.desc("borrowers"), "book_id")
-    place = F.concat_ws("/", F.row_number().over(order).cast("string"), "list")
-    lists = checkpointed(lists.select("book_id", "borrowers", "of", place.alias("place")), "lists")
-
-    def places(rows: DataFrame, shelf: Column) -> DataFrame:
-        upto = F.explode(F.sequence(F.lit(1), F.col("titles").cast("int") + top))
-        return rows.select("patron_id", upto.alias("n"), shelf.alias("shelf")).select(
-            "patron_id", F.concat_ws("/", F.col("n").cast("string"), "shelf").alias("place")
-        )
-
-    wanted = places(liked, F.col("shelf")).unionByName(places(patrons, F.lit(None).cast("string")))
-    # The first places of a list are wanted by very many patrons.
-    found = skew_join(wanted, lists, "place", "inner").select("patron_id", "book_id", "borrowers", F.col("of").alias("shelf")).distinct()
-    new = found.join(borrowed.select("patron_id", "book_id"), ["patron_id", "book_id"], "left_anti")
-    weighed = new.join(patrons.select("patron_id", "own"), "patron_id").join(
-        liked.select("patron_id", "shelf", "lift"), ["patron_id", "shelf"], "left"
+    total = books.agg(F.sum("loans")).first()[0] or 1
+
+    # Lists of books by borrowers: one for each genre and one of all books.
+    of_shelf, popular = Window.partitionBy("shelf"), [F.desc("borrowers"), F.col("book_id")]
+    books = checkpointed(books.select(
+        "book_id", "borrowers", "shelf", F.sum("loans").over(of_shelf).alias("shelf_loans"),
+        F.row_number().over(of_shelf.orderBy(*popular)).alias("place"), F.row_number().over(Window.orderBy(*popular)).alias("overall"),
+    ), "lists")
+
+    placed = skew_join(borrowed, books.select("book_id", "shelf", "place", "overall"), "book_id", "inner").drop("book_id")
+    shelves = placed.repartition("patron_id").groupBy("patron_id", "shelf").agg(
+        F.sum("loans").alias("liked"), F.collect_list("place").alias("taken"), F.collect_list("overall").alias("overall")
     )
-    taste = (F.coalesce("lift", F.lit(0.0)) + prior) / (F.col("own") + prior)
-    best = Window.partitionBy("patron_id").orderBy(F.desc("score"), "book_id")
-    return (
-        weighed.select("patron_id", "book_id", (F.col("borrowers") * taste).alias("score"))
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= top)
-        .select("patron_id", "rank", "book_id", "score")
+    patrons = shelves.groupBy("patron_id").agg(
+        F.sum("liked").alias("own"), F.flatten(F.collect_list("overall")).alias("taken"),
+        F.collect_list(F.struct("shelf", "liked", _free(F.col("taken"), top).alias("places"))).alias("lists"),
     )
+    # The list of all books has no name, and is read as if the patron never borrowed from the book's genre.
+    all_books = F.struct(F.lit(None).cast("string").alias("shelf"), F.lit(0).cast("long").alias("liked"),
+                         _free(F.col("taken"), top).alias("places"))
+    wanted = patrons.select("patron_id", "own", F.inline(F.array_append("lists", all_books))).select(
+        "patron_id", "own", "liked", F.col("shelf").alias("list"), F.explode("places").alias("at"))
+
+    about = ("book_id", "borrowers", "shelf_loans")
+    lists = books.select(F.col("shelf").alias("list"), F.col("place").alias("at"), *about).unionByName(
+        books.select(F.lit(None).cast("string").alias("list"), F.col("overall").alias("at"), *about))
+    taste = (F.col("liked") * total / F.col("shelf_loans") + prior) / (F.col("own") + prior)
+
+    def scored(candidates: DataFrame, places: DataFrame) -> DataFrame:
+        same = candidates["list"].eqNullSafe(places["list"]) & (candidates["at"] == places["at"])
+        return candidates.join(places, same).select("patron_id", "book_id", (F.col("borrowers") * taste).alias("score"))
+
+    first = checkpointed(lists.where(F.col("at") <= near), "first-places")
+    best = _best(scored(wanted.where(F.col("at") <= near), first), top)
+    best = best.unionByName(_best(scored(wanted.where(F.col("at") > near), lists.where(F.col("at") > near)), top))
+    return _best(best, top).select("patron_id", "rank", "book_id", "score")

@@ -51,3 +51,10 @@ def test_few_books(spark):
     found = recommend_books(loans, books, AS_OF).collect()
     assert {(r["patron_id"], r["book_id"]) for r in found} == {("p", "c"), ("q", "a"), ("q", "b"), ("Q", "b"), ("Q", "c")}
     assert recommend_books(loans, books, "2023-01-01 00:00:00").count() == 0
+
+
+def test_same_books_however_few_places_are_copied(tables):
+    """Also those found far down a list, for patrons who have borrowed what stands above."""
+    loans, books = tables
+    few, many = (recommend_books(loans, books, AS_OF, near=n).collect() for n in (3, 1000))
+    assert sorted(few) == sorted(many)
