@@ -153,26 +153,21 @@ def quarantine_rejected_loans(
     included), ``missing_required``, ``unknown_book``, ``unknown_patron``.
     Raw rows = cleaned rows + quarantined rows.
 
-    Ids that stand in more than one row are found first, on two narrow columns.
-    Only their rows are compared with the first of their id.  Exact copies among
-    them are counted by an aggregation over all columns (map-side, so a row
-    landed many times costs one row per task), and the repeated ones are
-    regenerated in parallel chunks.
+    Only rows whose id is repeated are moved, to be compared with the first of
+    their id.  Exact copies among them are counted by an aggregation over all
+    columns (map-side, so a row landed many times costs one row per task), and
+    the repeated ones are regenerated in parallel chunks.
     """
     hot = hot or loan_hot_keys(loans)
     raw_cols = loans.columns
-    repeated_ids = checkpointed(
-        loans.groupBy("loan_id").agg(F.min(ROW_ORDER).alias("__first_rowid"), F.count(F.lit(1)).alias("__rows"))
-        .where("__rows > 1").withColumn("__repeated", F.lit(True)).drop("__rows"), "repeated-loans",
-    )
-    hot_ids = frequent_keys(loans, ["loan_id"])["loan_id"]
-    ranked = skew_join(loans, repeated_ids, "loan_id", "left", hot=hot_ids, null_safe=True)
-    several = ranked.where("__repeated").groupBy(*raw_cols, "__first_rowid").agg(
+    once, repeated = split_repeated(loans, "loan_id")
+    first_rowids = repeated.groupBy("loan_id").agg(F.min(ROW_ORDER).alias("__first_rowid"))
+    several = skew_join(repeated, first_rowids, "loan_id", "left", null_safe=True).groupBy(*raw_cols, "__first_rowid").agg(
         F.count(F.lit(1)).alias("__copies")
     )
     several = checkpointed(several, "repeated-rows")
     is_first = F.col(ROW_ORDER).eqNullSafe(F.col("__first_rowid"))
-    first_rows = ranked.where(F.col("__repeated").isNull()).select(*raw_cols).unionByName(several.where(is_first).select(*raw_cols))
+    first_rows = once.unionByName(several.where(is_first).select(*raw_cols))
 
     missing = F.lit(False)
     for c in LOAN_REQUIRED:
