@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 
 from circdesk.config import DEFAULT_AS_OF, checkpointed, side_by_side
 from circdesk.functions.numeric import ratio_or_zero
-from circdesk.operators.joins import skew_join
 from circdesk.operators.keys import dense_keys
 from circdesk.operators.ranges import RANGE_WIDTH, number_range, replace_ranges
 from circdesk.plans import cleaning, marts, star, staging
@@ -181,9 +180,7 @@ class IncrementalRefresh:
         loans = self._in_ranges("cleaned/loans", ranges).drop("part")
         books, patrons = self._read("cleaned/books").drop("part"), self._read("cleaned/patrons").drop("part")
         hot = cleaning.loan_hot_keys(loans)
-        present = skew_join(loans, books.select("book_id"), "book_id", "left_semi", hot=hot.book_id)
-        present = skew_join(present, patrons.select("patron_id"), "patron_id", "left_semi", hot=hot.patron_id)
-        rows = staging.repaired_staging(present, books, patrons, self.as_of, hot)
+        rows = staging.repaired_staging(loans, books, patrons, self.as_of, hot, known_only=True)
         rows = self._replace("staging_data", self._ranged(rows, "loan_id"), ranges)
         first_date = F.least(F.min(F.to_date("loan_timestamp")), F.min("due_date"), F.min("return_date"))
         first_loan = F.min(F.struct(star.loan_order().alias("order"), "loan_id"))

@@ -95,16 +95,21 @@ def repaired_staging(
     patrons_clean: DataFrame,
     as_of=None,
     hot: LoanHotKeys | None = None,
+    known_only: bool = False,
 ) -> DataFrame:
-    """Staging from the cleaned tables: one row per cleaned loan, membership date as a date."""
+    """Staging from the cleaned tables: one row per cleaned loan, membership date as a date.
+
+    With ``known_only``, loans of unknown books and patrons are left out, for
+    loans that haven't been checked for these.
+    """
     hot = hot or loan_hot_keys(loans_clean)
-    with_book = skew_join(
-        loans_clean, books_clean.select("book_id", "title", "genre", "author"), "book_id", "left",
-        hot=hot.book_id,
+    how = "inner" if known_only else "left"
+    # A patron's columns are narrower than a book's, and the first ones joined are moved again by the second join.
+    with_patron = skew_join(
+        loans_clean, patrons_clean.select("patron_id", "name", "membership_date"), "patron_id", how, hot=hot.patron_id,
     )
     joined = skew_join(
-        with_book, patrons_clean.select("patron_id", "name", "membership_date"), "patron_id", "left",
-        hot=hot.patron_id,
+        with_patron, books_clean.select("book_id", "title", "genre", "author"), "book_id", how, hot=hot.book_id,
     )
     return _staging_select(joined, as_of, F.col("membership_date"))
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from circdesk.operators.dedup import split_repeated
-from circdesk.plans import circulation, cleaning
+from circdesk.plans import circulation, cleaning, staging
 from circdesk.plans.mart import LibraryMart
 from circdesk.sources.schemas import BOOKS, LOANS, PATRONS
 from circdesk.sources.tables import RawExtracts
@@ -67,3 +67,10 @@ def test_profile_counts_the_values_of_one_column_at_a_time(mart, capsys):
     profile = circulation.profile_table(mart.raw.loans, "loans")
     assert "Generate" not in plan(profile, capsys)
     assert {r.column_name: r.distinct_values for r in profile.collect()}["loan_id"] == 3000
+
+
+def test_staging_leaves_out_loans_of_unknown_books_and_patrons_by_its_own_joins(mart, capsys):
+    loans = cleaning.loans_before_key_check(mart.raw.loans)
+    staged = staging.repaired_staging(loans, mart.books_clean, mart.patrons_clean, mart.as_of, mart.hot, known_only=True)
+    assert plan(staged, capsys).count("SortMergeJoin") == 2
+    assert staged.count() == 2998
