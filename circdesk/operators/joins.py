@@ -75,6 +75,7 @@ def skew_join(
     null_safe: bool = False,
     support: float | None = None,
     salt_buckets: int | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on the column ``key`` present in both.
 
@@ -82,7 +83,9 @@ def skew_join(
     has the left columns followed by the right columns other than ``key``
     (left columns only for semi and anti joins).  ``hot`` lists the hot key
     values when the caller already knows them; otherwise they are measured on
-    ``left``.
+    ``left``.  ``spread_by`` names the left columns that tell the rows of a hot
+    key apart, all by default; columns that neither it nor the caller's result
+    needs aren't moved.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"unsupported join type {how!r}")
@@ -95,7 +98,7 @@ def skew_join(
 
     lk = F.col(key)
     spread = _member(lk, hot) | lk.isNull()
-    left_salt = F.when(spread, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))).otherwise(0)
+    left_salt = F.when(spread, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by or left.columns]), F.lit(buckets))).otherwise(0)
     # The sub-key is all that is added to the left rows: whatever stands beside them is moved with each of them.
     left_keyed = left.withColumn("__lsalt", left_salt.cast("int")).alias("__l")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circdesk.config import DEFAULT_AS_OF, new_run_dir
-from circdesk.operators.joins import skew_join
+from circdesk.operators.joins import default_salt_buckets, skew_join
 from circdesk.plans import cleaning, marts, reports, star, staging
 from circdesk.sources.tables import RawExtracts, read_raw
 
@@ -88,16 +88,36 @@ class LibraryMart:
         attrs = self.patrons_clean.select("patron_id", "name", "membership_date")
         return self._stored(keys.join(attrs, "patron_id"), "patron_lookup")
 
-    def _with_lookups(self, book_columns: list[str], patron_columns: list[str]) -> DataFrame:
-        """The cleaned loans with columns of their book's and patron's lookup."""
-        loans = self.stored_loans
+    def _with_lookups(self, loans: DataFrame, book_columns: list[str], patron_columns: list[str]) -> DataFrame:
+        """Cleaned loans with columns of their book's and patron's lookup.
+
+        The joins move only what is read of the result: a small number made from
+        the loan's id, in place of all columns, spreads the loans of hot ids.
+        """
+        columns = loans.columns
+        spread = F.pmod(F.xxhash64("loan_id"), F.lit(8 * default_salt_buckets(loans))).cast("int")
+        loans = loans.withColumn("__spread", spread)
         # A patron's columns are narrower than a book's, and the first ones joined are moved again by the second join.
         if patron_columns:
             loans = skew_join(loans, self._patron_lookup.select("patron_id", *patron_columns), "patron_id", "inner",
-                              hot=self.hot.patron_id)
+                              hot=self.hot.patron_id, spread_by=["__spread"])
         if book_columns:
-            loans = skew_join(loans, self._book_lookup.select("book_id", *book_columns), "book_id", "inner", hot=self.hot.book_id)
-        return loans
+            loans = skew_join(loans, self._book_lookup.select("book_id", *book_columns), "book_id", "inner",
+                              hot=self.hot.book_id, spread_by=["__spread"])
+        return loans.select(*columns, *patron_columns, *book_columns)
+
+    def _keyed_fact(self, book_columns: list[str], patron_columns: list[str]) -> DataFrame:
+        """Measured loans with the surrogate keys named; days and flags are narrower to move than the dates they come from."""
+        loans = star.measured_loans(self.stored_loans, "book_id", "patron_id", as_of=self.as_of)
+        return self._with_lookups(loans, book_columns, patron_columns)
+
+    @cached_property
+    def staging_rows(self) -> DataFrame:
+        """Repaired staging with both surrogate keys, not stored: for who reads it once, or few of its columns."""
+        joined = self._with_lookups(
+            self.stored_loans, ["title", "genre", "author", "book_key"], ["name", "membership_date", "patron_key"],
+        )
+        return staging.repaired_staging_columns(joined, self.as_of)
 
     @cached_property
     def keyed_staging(self) -> DataFrame:
@@ -106,8 +126,12 @@ class LibraryMart:
         One pair of joins attaches attributes and keys at once, so a fact built
         beside staging is a projection of this table.
         """
-        joined = self._with_lookups(["title", "genre", "author", "book_key"], ["name", "membership_date", "patron_key"])
-        return self._stored(staging.repaired_staging_columns(joined, self.as_of), "keyed_staging")
+        return self._stored(self.staging_rows, "keyed_staging")
+
+    @property
+    def keyed_staging_path(self) -> str:
+        """Where ``keyed_staging`` is stored once it has been read."""
+        return f"{self._store}/keyed_staging"
 
     @cached_property
     def staging(self) -> DataFrame:
@@ -158,17 +182,17 @@ class LibraryMart:
     @cached_property
     def fact(self) -> DataFrame:
         """The fact for reports that don't read staging: loans joined to their keys alone."""
-        return star.fact_columns(self._with_lookups(["book_key"], ["patron_key"]), self.as_of)
+        return star.fact_rows(self._keyed_fact(["book_key"], ["patron_key"]))
 
     @cached_property
     def fact_by_book(self) -> DataFrame:
         """The fact for reports on books: no patron is joined, and ``patron_key`` is NULL."""
-        return star.fact_columns(self._with_lookups(["book_key"], []).withColumn("patron_key", _no_key()), self.as_of)
+        return star.fact_rows(self._keyed_fact(["book_key"], []).withColumn("patron_key", _no_key()))
 
     @cached_property
     def fact_by_patron(self) -> DataFrame:
         """The fact for reports on patrons: no book is joined, and ``book_key`` is NULL."""
-        return star.fact_columns(self._with_lookups([], ["patron_key"]).withColumn("book_key", _no_key()), self.as_of)
+        return star.fact_rows(self._keyed_fact([], ["patron_key"]).withColumn("book_key", _no_key()))
 
     @cached_property
     def fact_beside_staging(self) -> DataFrame:

@@ -14,6 +14,10 @@ from circdesk.operators.keys import dense_keys
 # Calendar start when staging holds no date at all.
 DEFAULT_CALENDAR_START = "2025-01-01"
 _LAST = 9_223_372_036_854_775_807
+FACT_COLUMNS = (
+    "loan_id", "book_key", "patron_key", "loan_date_key", "due_date_key", "return_date_key", "loan_count", "days_loaned",
+    "is_overdue", "status",
+)
 
 
 def loan_order(loan_id: Column | str = "loan_id") -> Column:
@@ -125,18 +129,26 @@ def overdue_flag() -> Column:
     return F.when(F.coalesce(overdue, F.lit(False)), 1).otherwise(0)
 
 
-def fact_columns(keyed_staging: DataFrame, as_of=None) -> DataFrame:
-    """The fact's columns from staging rows that already carry their surrogate keys."""
+def measured_loans(loans: DataFrame, *keys: str, as_of=None) -> DataFrame:
+    """``loan_id``, the columns ``keys``, and what the fact says of a loan whatever its surrogate keys are."""
     end = F.coalesce(midnight("return_date"), as_of_midnight(as_of))
-    return keyed_staging.select(
+    return loans.select(
         "loan_id",
-        "book_key",
-        "patron_key",
+        *keys,
         date_key(F.to_date("loan_timestamp")).alias("loan_date_key"),
         date_key("due_date").alias("due_date_key"),
         date_key("return_date").alias("return_date_key"),
-        F.lit(1).alias("loan_count"),
         elapsed_days("loan_timestamp", end).alias("days_loaned"),
         overdue_flag().alias("is_overdue"),
         "status",
     )
+
+
+def fact_rows(measured: DataFrame) -> DataFrame:
+    """The fact from measured loans that carry their surrogate keys."""
+    return measured.withColumn("loan_count", F.lit(1)).select(*FACT_COLUMNS)
+
+
+def fact_columns(keyed_staging: DataFrame, as_of=None) -> DataFrame:
+    """The fact's columns from staging rows that already carry their surrogate keys."""
+    return fact_rows(measured_loans(keyed_staging, "book_key", "patron_key", as_of=as_of))

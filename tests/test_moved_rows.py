@@ -74,3 +74,21 @@ def test_staging_leaves_out_loans_of_unknown_books_and_patrons_by_its_own_joins(
     staged = staging.repaired_staging(loans, mart.books_clean, mart.patrons_clean, mart.as_of, mart.hot, known_only=True)
     assert plan(staged, capsys).count("SortMergeJoin") == 2
     assert staged.count() == 2998
+
+
+def moved_columns(df, key, capsys) -> list[str]:
+    """What the plan computes right before it moves rows by ``key``, with no table small enough to be copied to every task."""
+    conf = df.sparkSession.conf
+    known = conf.get("spark.sql.autoBroadcastJoinThreshold")
+    conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = plan(df, capsys).splitlines()
+    conf.set("spark.sql.autoBroadcastJoinThreshold", known)
+    return [below for line, below in zip(lines, lines[1:]) if f"Exchange hashpartitioning({key}" in line]
+
+
+def test_fact_moves_only_the_columns_that_a_report_reads(mart, capsys):
+    read = mart.fact.select("book_key", "patron_key", "days_loaned", "is_overdue")
+    moved = moved_columns(read, "book_id", capsys)
+    assert len(moved) == 1 and "days_loaned" in moved[0]
+    assert "loan_id" not in moved[0] and "loan_timestamp" not in moved[0] and "status" not in moved[0]
+    assert read.where("days_loaned = 28 and is_overdue = 0").count() == 2998
