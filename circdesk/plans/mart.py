@@ -75,18 +75,25 @@ class LibraryMart:
         """The cleaned loans, stored: keys, figures, the fact and staging all start from this table."""
         return self._stored(self.loans_clean, "cleaned/loans")
 
+    @cached_property
+    def _book_keys(self) -> DataFrame:
+        """Loaned books and their surrogate key, all that the fact needs of a book."""
+        return self._stored(star.first_loan_keys(self.stored_loans, "book_id", "book_key"), "book_keys")
+
+    @cached_property
+    def _patron_keys(self) -> DataFrame:
+        return self._stored(star.first_loan_keys(self.stored_loans, "patron_id", "patron_key"), "patron_keys")
+
     @cached_property
     def _book_lookup(self) -> DataFrame:
         """Loaned books with their key and every attribute staging needs; one row per book."""
-        keys = star.first_loan_keys(self.stored_loans, "book_id", "book_key")
         attrs = self.books_clean.select("book_id", "title", "genre", "author")
-        return self._stored(keys.join(attrs, "book_id"), "book_lookup")
+        return self._stored(self._book_keys.join(attrs, "book_id"), "book_lookup")
 
     @cached_property
     def _patron_lookup(self) -> DataFrame:
-        keys = star.first_loan_keys(self.stored_loans, "patron_id", "patron_key")
         attrs = self.patrons_clean.select("patron_id", "name", "membership_date")
-        return self._stored(keys.join(attrs, "patron_id"), "patron_lookup")
+        return self._stored(self._patron_keys.join(attrs, "patron_id"), "patron_lookup")
 
     def _with_lookups(self, loans: DataFrame, book_columns: list[str], patron_columns: list[str]) -> DataFrame:
         """Cleaned loans with columns of their book's and patron's lookup.
@@ -99,10 +106,12 @@ class LibraryMart:
         loans = loans.withColumn("__spread", spread)
         # A patron's columns are narrower than a book's, and the first ones joined are moved again by the second join.
         if patron_columns:
-            loans = skew_join(loans, self._patron_lookup.select("patron_id", *patron_columns), "patron_id", "inner",
+            patrons = self._patron_keys if patron_columns == ["patron_key"] else self._patron_lookup
+            loans = skew_join(loans, patrons.select("patron_id", *patron_columns), "patron_id", "inner",
                               hot=self.hot.patron_id, spread_by=["__spread"])
         if book_columns:
-            loans = skew_join(loans, self._book_lookup.select("book_id", *book_columns), "book_id", "inner",
+            books = self._book_keys if book_columns == ["book_key"] else self._book_lookup
+            loans = skew_join(loans, books.select("book_id", *book_columns), "book_id", "inner",
                               hot=self.hot.book_id, spread_by=["__spread"])
         return loans.select(*columns, *patron_columns, *book_columns)
 

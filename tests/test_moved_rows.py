@@ -92,3 +92,8 @@ def test_fact_moves_only_the_columns_that_a_report_reads(mart, capsys):
     assert len(moved) == 1 and "days_loaned" in moved[0]
     assert "loan_id" not in moved[0] and "loan_timestamp" not in moved[0] and "status" not in moved[0]
     assert read.where("days_loaned = 28 and is_overdue = 0").count() == 2998
+
+
+def test_fact_reads_no_titles_or_names(mart, capsys):
+    found = plan(mart.fact, capsys)
+    assert "book_keys" in found and "patron_keys" in found and "_lookup" not in found
