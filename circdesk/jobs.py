@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from circdesk.config import DEFAULT_AS_OF, checkpointed, new_run_dir
 from circdesk.operators.quality import QualityGateError
 from circdesk.plans import (
-    activity, checks, circulation, cleaning, estimates, marts, publishing, recommend, refresh, reports, staging,
+    activity, checks, circulation, cleaning, estimates, marts, publishing, recommend, refresh, reports, staging, star,
 )
 from circdesk.plans.mart import LibraryMart
 from circdesk.plans.sql_reports import run_named_sql
@@ -135,9 +135,15 @@ def approx_summary_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reconcile_datamart(spark: SparkSession, base: str) -> DataFrame:
-    """Counts the mart tables against staging and stores the record; returns it."""
+    """Counts the mart tables against staging and stores the record; returns it.
+
+    Staging and the fact are counted as they are built, so their wide rows are neither moved nor written.
+    """
     m = _mart(spark, base)
-    record = marts.reconcile_datamart(m.staging, m.dim_book, m.dim_patron, m.dim_date, m.fact_beside_staging)
+    staged = m.staging_rows
+    record = marts.reconcile_datamart(
+        staged.select(*staging.STAGING_COLUMNS), m.dim_book, m.dim_patron, m.dim_date, star.fact_columns(staged, m.as_of),
+    )
     out = new_run_dir(spark, "validation")
     record.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -97,3 +97,10 @@ def test_fact_moves_only_the_columns_that_a_report_reads(mart, capsys):
 def test_fact_reads_no_titles_or_names(mart, capsys):
     found = plan(mart.fact, capsys)
     assert "book_keys" in found and "patron_keys" in found and "_lookup" not in found
+
+
+def test_staging_is_counted_without_moving_its_columns(mart, capsys):
+    counted = mart.staging_rows.agg(F.count(F.lit(1)).alias("n"))
+    moved = moved_columns(counted, "book_id", capsys)
+    assert len(moved) == 1 and "name" not in moved[0] and "loan_id" not in moved[0]
+    assert counted.first().n == 2998
