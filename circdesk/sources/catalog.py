@@ -8,8 +8,10 @@ table that readers use.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from circdesk.sources.tables import RawExtracts
 
@@ -19,15 +21,19 @@ def qualified(*names: str) -> str:
     return ".".join(f"`{name.replace('`', '``')}`" for name in names)
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str) -> None:
+def register_table(spark: SparkSession, database: str, name: str, path: str, columns: Sequence[str] | None = None) -> None:
     """Let ``database.name`` stand for the parquet files at ``path``, whatever it stood for before.
 
+    The table has the files' ``columns`` that are named, all by default.
+
     The files of an earlier table stay where they are, so who reads them now can
     finish.  Dropping a table whose files the catalogue manages would delete
     them; such a table is kept under a name of its own instead.
     """
     table = qualified(database, name)
     schema = spark.read.parquet(path).schema
+    if columns is not None:
+        schema = StructType([schema[c] for c in columns])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)}")
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType == "MANAGED":

@@ -1,5 +1,7 @@
 """Whole versions of the mart, tables by name, and checks that end a run.  All rows are made up for the test."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -80,6 +82,8 @@ def test_publishing_replaces_tables_by_name(spark, scratch):
         for name, table in expected.items():
             published = spark.read.table(f"{target}.{name}")
             assert published.dtypes == table.dtypes and bag(published) == bag(table), name
+    folders = {file.parent for file in Path(scratch, "two").rglob("*.parquet")}
+    assert sum({"loan_id", "book_title"} <= set(spark.read.parquet(str(f)).columns) for f in folders) == 1  # staging is written once
     assert spark.read.table(f"{target}.kept").columns == ["old_column"]
     # The files of the table that was replaced still serve those who read them.
     assert spark.read.parquet(f"{scratch}/old").count() == 3
