@@ -1,9 +1,9 @@
 """Alignment of two tokenizers' tokens on the same text.
 
 Both tokenizers cut at single spaces, so a text is aligned word by word, and a
-word's alignment is remembered.  The spans that the tokenizers report are the
-cuts of plain words.  In other words a token may hold a part of a character
-only; there the bytes that the tokens stand for give the exact places.
+word's alignment is remembered.  New words are encoded many at a time, as one
+text.  A token may hold a part of a character only, so the bytes that the
+tokens stand for tell where each ends.
 
 The ids linked across the corpus show which tokens of the two vocabularies
 stand for the same text ends.  Two tokens that end at the same byte end in the
@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ from circdesk.config import checkpointed
 from circdesk.llm.hashing import slices
 
 _KEPT_WORDS = 250_000
+_LONG_WORD = 100  # characters; longer words are not kept
 # A space after anything but white space starts a new word, unless the text ends there.
 _WORD_BREAK = re.compile(r"(?<=\S) (?!\Z)")
 _LETTERS = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -81,40 +82,40 @@ class Aligner(dict):
         # Each id as it is written within a group (even places) and at the end of its side of the group (odd places).
         written = [f"{i}{mark}" for n, end in ((len(self.a_bytes), "|"), (len(self.b_bytes), ";")) for i in range(n) for mark in (",", end)]
         self.written = np.array(written, dtype=object)
+        self.written_chars = np.array(list(map(len, written)))
 
     def learn(self, words: list[str]) -> None:
         """Add words to the known ones."""
-        for at in range(0, len(words), 500):
-            part = words[at : at + 500]
-            raw = [b" " + word.encode() for word in part]
-            a = [(e.ids, e.offsets) for e in self.a.encode_batch([" " + w for w in part], add_special_tokens=False)]
-            b = [(e["ids"], e["offsets"]) for e in self.b.encode(part, return_type="offset_mapping", num_threads=1)]
-            good = []
-            for n, (text, (a_ids, _), (b_ids, _)) in enumerate(zip(raw, a, b)):
-                if b"".join(map(self.a_bytes.__getitem__, a_ids)) == text == b"".join(map(self.b_bytes.__getitem__, b_ids)):
-                    good.append(n)
-                else:
-                    self[part[n]] = None
-            if good:
-                raw = [raw[n] for n in good]
-                tokens = self.placed(raw, [a[n] for n in good], self.a_bytes, 0), self.placed(raw, [b[n] for n in good], self.b_bytes, 1)
-                self.update(zip((part[n] for n in good), self.align(*tokens)))
+        # Many words are encoded as one text, but for long ones and those that might share a token with what follows them.
+        alone = [w for w in words if len(w) > _LONG_WORD or w[-1].isspace() or "▁" in w]
+        rest = list(set(words).difference(alone)) if alone else words
+        for part in (*([w] for w in alone), *(rest[at : at + 500] for at in range(0, len(rest), 500))):
+            self.learn_row(part)
+
+    def learn_row(self, words: list[str]) -> None:
+        """Add words that are encoded as one text; if a tokenizer doesn't give it back, its halves are tried."""
+        row = " ".join(words)
+        raw = b" " + row.encode()
+        last = np.cumsum([len(w) + 1 for w in words] if row.isascii() else [len(w.encode()) + 1 for w in words])
+        a = self.placed(self.a.encode(" " + row, add_special_tokens=False).ids, self.a_bytes, raw, last)
+        b = self.placed(self.b.encode(row), self.b_bytes, raw, last)
+        if a and b:
+            self.update(zip(words, self.align(a, b)))
+        elif len(words) == 1:
+            self[words[0]] = None
+        else:
+            self.learn_row(words[: len(words) // 2])
+            self.learn_row(words[len(words) // 2 :])
 
     @staticmethod
-    def placed(raw: list[bytes], encoded: list[tuple[list, list]], known: list[bytes], skipped: int) -> Tokens:
-        """Where tokens end, with the words' bytes put one after the other; ``skipped`` bytes of a word are in no span."""
-        ids, ends, sizes, start = [], [], [], 0
-        for text, (word_ids, spans) in zip(raw, encoded):
-            if text.isascii():
-                start += skipped
-                ends += [start + end for _, end in spans]
-                start -= skipped
-            else:  # a token may hold a part of a character
-                ends += accumulate((len(known[i]) for i in word_ids[1:]), initial=start + len(known[word_ids[0]]))
-            ids += word_ids
-            sizes.append(len(word_ids))
-            start += len(text)
-        return Tokens(np.array(ids), np.array(ends), np.cumsum([0, *sizes]))
+    def placed(ids: list[int], known: list[bytes], raw: bytes, last: np.ndarray) -> Tokens | None:
+        """Where tokens end; None unless they are the text's bytes and one ends with each word (at ``last``)."""
+        tokens = [known[i] for i in ids]
+        if b"".join(tokens) != raw:
+            return None
+        ends = np.cumsum(list(map(len, tokens)))
+        place = np.searchsorted(ends, last)
+        return Tokens(np.array(ids), ends, np.concatenate([[0], place + 1])) if (ends[place] == last).all() else None
 
     def align(self, a: Tokens, b: Tokens) -> Iterator[Word]:
         """Cut the tokens into groups wherever a token of each side ends."""
@@ -129,12 +130,14 @@ class Aligner(dict):
         order = np.empty(len(a.ids) + len(b.ids), dtype=np.int64)
         order[np.arange(len(a.ids)) + b_until[a_group]] = 2 * a.ids + a_last
         order[np.arange(len(b.ids)) + a_until[b_group]] = 2 * (len(self.a_bytes) + b.ids) + b_last
-        written = self.written[order].tolist()
-        groups = np.concatenate([[0], np.cumsum(a_last)])[a.first].tolist()
-        a_first, b_first = a.first.tolist(), b.first.tolist()
-        for n in range(len(groups) - 1):
-            (a0, a1), (b0, b1), (g0, g1) = a_first[n : n + 2], b_first[n : n + 2], groups[n : n + 2]
-            yield Word(a1 - a0, b1 - b0, g1 - g0, "".join(written[a0 + b0 : a1 + b1]), pairs[8 * g0 : 8 * g1])
+        text = "".join(self.written[order].tolist())
+        cuts = np.concatenate([[0], np.cumsum(self.written_chars[order])])[a.first + b.first].tolist()
+        groups = np.concatenate([[0], np.cumsum(a_last)])[a.first]
+        codes = (8 * groups).tolist()
+        return map(
+            Word, *(np.diff(n).tolist() for n in (a.first, b.first, groups)),
+            [text[i:j] for i, j in pairwise(cuts)], [pairs[i:j] for i, j in pairwise(codes)],
+        )
 
     def texts(self, texts: list[str | None]) -> list[list[Word] | None]:
         """The aligned words of each text; None for a text without tokens."""
@@ -154,7 +157,7 @@ class Aligner(dict):
             gc.enable()
         found = [list(map(self.__getitem__, words)) for words in split]
         for word in new:
-            if len(word) > 100:
+            if len(word) > _LONG_WORD:
                 del self[word]
         return [None if not words or None in words else words for words in found]
 

@@ -97,6 +97,35 @@ def test_alignment_matches_whole_texts(docs, rows):
     assert bag(token_alignment.alignment_report(docs, json, model)) == expected
 
 
+class Counting:
+    """A tokenizer that counts the texts it encodes."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode(self, text, **options):
+        self.texts += 1 if isinstance(text, str) else len(text)
+        return self.tokenizer.encode(text, **options)
+
+    def encode_batch(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch(texts, **options)
+
+
+def test_new_words_are_encoded_together():
+    files = file("byte_bpe_50k.json").decode(), file("piece_bpe_32k.model")
+    together, single = token_alignment.Aligner(*files), token_alignment.Aligner(*files)
+    together.a, together.b = Counting(together.a), Counting(together.b)
+    # Made-up words, some of which would share a token with the next word or don't come back from the piece model.
+    words = [f"{a}{n}{b}" for n in range(400) for a, b in (("river", ""), ("é", "日本"), (" ", "x"))]
+    words += ["end ", "end\n", " ", "\u3000", "a▁", "▁", "▁b", "ab" * 300]
+    together.learn(words)
+    for word in words:
+        single.learn([word])
+    assert together == single and together["a▁"] is None and len(together) == len(words)
+    assert max(together.a.texts, together.b.texts) < 30
+
+
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
